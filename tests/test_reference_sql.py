@@ -5,7 +5,7 @@ import os
 
 import pytest
 
-from tessera.plans import corpus, logs
+from tessera.plans import cases, corpus, logs
 from tests.compare import SQL_DIR, duck_rows, reference_sql, spark_rows
 
 JOBS = {}
