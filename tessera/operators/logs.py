@@ -81,7 +81,12 @@ def _floor_div_exact(y, n):
 def payload_stats(valid: DataFrame) -> DataFrame:
     """Per base URL: min, max, truncated mean floor(S/n) and truncated
     population variance floor(sum((x - mean)^2) / n), all exact."""
-    sizes = size_counts(valid)
+    return payload_stats_from_counts(size_counts(valid))
+
+
+def payload_stats_from_counts(sizes: DataFrame) -> DataFrame:
+    """Payload statistics from ``(base_url, bytes, c)`` size counts, which
+    merge by addition (so partial counts from many batches combine)."""
     per_url = sizes.groupBy("base_url").agg(
         F.sum("c").alias("n"),
         F.sum(F.col("c").cast("decimal(20,0)") * F.col("bytes").cast("decimal(20,0)")).alias("s"),

@@ -218,3 +218,57 @@ def answer_search_requests(spark: SparkSession, root: str) -> DataFrame:
     """Every request of every kind."""
     store, post = _postings(spark, root)
     return S.answer_requests(post, store, _requests(spark, root))
+
+
+def _labelled_tokens(spark, root) -> DataFrame:
+    """Tokens and labels of every usable tagger response."""
+    from tessera.operators.entities import usable_responses
+
+    usable = usable_responses(_responses(spark, root))
+    return (
+        usable.select("file_id", F.posexplode_outer("tokens").alias("pos", "t"))
+        .where(F.col("pos").isNotNull())
+        .select("file_id", "pos", F.col("t.originalText").alias("token"), F.col("t.ner").alias("label"))
+        .where(F.col("token").isNotNull() & F.col("label").isNotNull())
+    )
+
+
+def _held_out(df: DataFrame):
+    return F.pmod(F.col("file_id"), F.lit(10)) == 0
+
+
+def train_entity_tagger(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
+    """Learn a labeller from files whose id is not a multiple of ten and
+    label the tokens of the others. With ``model_path`` the model is saved."""
+    from tessera.operators import tagger_model as TM
+
+    toks = _labelled_tokens(spark, root)
+    model = TM.train(toks.where(~_held_out(toks)))
+    if model_path:
+        TM.save(model, model_path)
+        model = TM.load(spark, model_path)
+    held = toks.where(_held_out(toks))
+    return TM.predict(model, held).select("file_id", "pos", "token", F.col("predicted").alias("label"))
+
+
+def tagger_model_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Held-out accuracy and entity recall of the learned labeller."""
+    from tessera.operators import tagger_model as TM
+
+    toks = _labelled_tokens(spark, root)
+    model = TM.train(toks.where(~_held_out(toks)))
+    return TM.quality(TM.predict(model, toks.where(_held_out(toks))))
+
+
+def tag_entities_model(spark: SparkSession, root: str) -> DataFrame:
+    """Label the word tokens of every case sentence with the labeller
+    learned from all usable tagger responses."""
+    from tessera.functions.text import word_tokens
+    from tessera.operators import tagger_model as TM
+
+    model = TM.train(_labelled_tokens(spark, root))
+    sentences = C.case_sentences(_ok(spark, root))
+    toks = sentences.select(
+        "file_id", F.col("pos").alias("sentence_pos"), F.posexplode_outer(word_tokens("sentence")).alias("token_pos", "token")
+    ).where(F.col("token_pos").isNotNull())
+    return TM.predict(model, toks).select("file_id", "sentence_pos", "token_pos", "token", F.col("predicted").alias("label"))

@@ -5,11 +5,11 @@ import os
 
 import pytest
 
-from tessera.plans import cases, corpus, logs
+from tessera.plans import cases, corpus, logs, streams
 from tests.compare import SQL_DIR, duck_rows, reference_sql, spark_rows
 
 JOBS = {}
-for module in (corpus, logs):
+for module in (corpus, logs, streams):
     for name in dir(module):
         fn = getattr(module, name)
         if callable(fn) and getattr(fn, "__module__", "") == module.__name__ and not name.startswith("_"):
