@@ -22,8 +22,11 @@ from tessera.functions.logs import arrival_hour, hour_start, lateness_hours, log
 
 
 def dedup_log(log: DataFrame) -> DataFrame:
-    """One row per log_id (copies are identical, so any copy will do)."""
-    return log.dropDuplicates(["log_id"])
+    """One row per log_id. Copies of a record are identical rows, so a
+    distinct over the selected columns keeps one of each: a hash aggregate
+    with a map-side partial step, unlike a per-key ``first`` of strings,
+    which would sort."""
+    return log.distinct()
 
 
 def parse_access_log(log: DataFrame) -> DataFrame:
@@ -51,6 +54,17 @@ def valid_requests(log: DataFrame) -> DataFrame:
     )
 
 
+def parsed_requests(log: DataFrame) -> DataFrame:
+    """De-duplicated, parsed lines with ``bytes`` NULL when malformed.
+
+    The statistics below aggregate this with NULL-ignoring aggregates and
+    drop empty groups afterwards. A filter on ``bytes`` here would be
+    pushed down to the scan, ahead of any repartitioning, and evaluated
+    there with the whole parse inlined."""
+    parsed = with_bytes(parse_access_log(dedup_log(log.select("log_id", "source_file", "line", "request_ts"))))
+    return parsed.select("log_id", "base_url", "bytes", "request_ts", "source_file")
+
+
 def malformed_lines(log: DataFrame) -> DataFrame:
     """Non-empty lines that cannot be used, with the reason: ``no_fields``
     when no field is non-empty, else ``bad_size``."""
@@ -61,9 +75,10 @@ def malformed_lines(log: DataFrame) -> DataFrame:
     )
 
 
-def size_counts(valid: DataFrame) -> DataFrame:
-    """(base_url, bytes, c): the pre-aggregated form every statistic uses."""
-    return valid.groupBy("base_url", "bytes").agg(F.count(F.lit(1)).alias("c"))
+def size_counts(requests: DataFrame) -> DataFrame:
+    """(base_url, bytes, c) over the lines with a valid size: the
+    pre-aggregated form the statistics use."""
+    return requests.groupBy("base_url", "bytes").agg(F.count("bytes").alias("c")).where(F.col("c") > 0)
 
 
 def _floor_div_exact(y, n):
@@ -87,15 +102,19 @@ def payload_stats(valid: DataFrame) -> DataFrame:
 def payload_stats_from_counts(sizes: DataFrame) -> DataFrame:
     """Payload statistics from ``(base_url, bytes, c)`` size counts, which
     merge by addition (so partial counts from many batches combine)."""
-    per_url = sizes.groupBy("base_url").agg(
-        F.sum("c").alias("n"),
-        F.sum(F.col("c").cast("decimal(20,0)") * F.col("bytes").cast("decimal(20,0)")).alias("s"),
-        F.min("bytes").alias("min_bytes"),
-        F.max("bytes").alias("max_bytes"),
-    ).select("base_url", "n", "min_bytes", "max_bytes", F.expr("s div n").alias("mean_bytes"))
+    # Per-URL totals over the pre-aggregated rows as a window: one exchange
+    # by URL, which the final aggregate below reuses, and no self-join.
+    url = Window.partitionBy("base_url")
+    per_url = sizes.select(
+        "base_url", "bytes", "c",
+        F.sum("c").over(url).alias("n"),
+        F.sum(F.col("c").cast("decimal(20,0)") * F.col("bytes").cast("decimal(20,0)")).over(url).alias("s"),
+        F.min("bytes").over(url).alias("min_bytes"),
+        F.max("bytes").over(url).alias("max_bytes"),
+    ).withColumn("mean_bytes", F.expr("s div n"))
     d = (F.col("bytes") - F.col("mean_bytes")).cast("decimal(20,0)")
     q, r = _floor_div_exact((d * d).cast("decimal(38,0)"), F.col("n"))
-    parts = sizes.join(per_url, "base_url").select(
+    parts = per_url.select(
         "base_url", "n", "min_bytes", "max_bytes", "mean_bytes",
         (q * F.col("c").cast("decimal(20,0)")).cast("decimal(38,0)").alias("cq"),
         (r * F.col("c").cast("decimal(20,0)")).cast("decimal(38,0)").alias("cr"),
@@ -121,12 +140,12 @@ def format_stats_line(df: DataFrame) -> DataFrame:
     )
 
 
-def payload_totals(valid: DataFrame) -> DataFrame:
+def payload_totals(requests: DataFrame) -> DataFrame:
     """Per base URL: valid requests and exact total bytes."""
-    return valid.groupBy("base_url").agg(
-        F.count(F.lit(1)).alias("requests"),
+    return requests.groupBy("base_url").agg(
+        F.count("bytes").alias("requests"),
         F.sum(F.col("bytes").cast("decimal(38,0)")).cast("decimal(38,0)").alias("total_bytes"),
-    )
+    ).where(F.col("requests") > 0)
 
 
 def payload_sorted_sizes(valid: DataFrame) -> DataFrame:
@@ -149,11 +168,12 @@ def payload_stats_hourly(valid: DataFrame) -> DataFrame:
         valid.where(F.col("request_ts").isNotNull())
         .groupBy("base_url", hour_start("request_ts").alias("hour"))
         .agg(
-            F.count(F.lit(1)).alias("requests"),
+            F.count("bytes").alias("requests"),
             F.sum(F.col("bytes").cast("decimal(38,0)")).cast("decimal(38,0)").alias("total_bytes"),
             F.min("bytes").alias("min_bytes"),
             F.max("bytes").alias("max_bytes"),
         )
+        .where(F.col("requests") > 0)
     )
 
 
@@ -161,7 +181,9 @@ def payload_quantiles(valid: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Approximate median, p95 and p99 per URL (rank error at most n /
     ``accuracy``) with exact request counts."""
     pct = F.percentile_approx("bytes", [0.5, 0.95, 0.99], accuracy)
-    return valid.groupBy("base_url").agg(F.count(F.lit(1)).alias("requests"), pct.alias("p")).select(
+    return valid.groupBy("base_url").agg(F.count("bytes").alias("requests"), pct.alias("p")).where(
+        F.col("requests") > 0
+    ).select(
         "base_url", "requests",
         F.col("p")[0].alias("p50_bytes"), F.col("p")[1].alias("p95_bytes"), F.col("p")[2].alias("p99_bytes"),
     )

@@ -10,11 +10,11 @@ from tessera.operators import cases as C
 from tessera.operators import entities as E
 from tessera.operators import search as S
 from tessera.operators import store as ST
-from tessera.sources.tables import read_table
+from tessera.sources.tables import read_table, spread
 
 
 def _case_files(spark, root):
-    return read_table(spark, root, "case_files")
+    return spread(read_table(spark, root, "case_files"))
 
 
 def _parsed_selected(spark, root) -> DataFrame:
@@ -44,7 +44,7 @@ def _requests(spark, root) -> DataFrame:
 
 
 def _responses(spark, root) -> DataFrame:
-    return E.parse_responses(read_table(spark, root, "tagger_responses"))
+    return E.parse_responses(spread(read_table(spark, root, "tagger_responses")))
 
 
 def scan_xml_files(spark: SparkSession, root: str) -> DataFrame:

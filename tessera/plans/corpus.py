@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import ngrams
-from tessera.sources.tables import read_table
+from tessera.sources.tables import read_table, spread
 
 
 def _lines(spark: SparkSession, root: str) -> DataFrame:
-    return ngrams.corpus_lines(read_table(spark, root, "corpus_files").select("path", "content"))
+    return spread(ngrams.corpus_lines(read_table(spark, root, "corpus_files").select("path", "content")))
 
 
 def corpus_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -85,7 +85,7 @@ def ngram_report_lines(spark: SparkSession, root: str) -> DataFrame:
 
 def corpus_source_stats(spark: SparkSession, root: str) -> DataFrame:
     """Files, lines, blank lines, tokens and distinct tokens per source."""
-    return ngrams.corpus_source_stats(read_table(spark, root, "corpus_files").select("path", "content"))
+    return ngrams.corpus_source_stats(spread(read_table(spark, root, "corpus_files").select("path", "content")))
 
 
 def frequent_phrases(spark: SparkSession, root: str, min_support: int = 20) -> DataFrame:

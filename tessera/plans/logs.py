@@ -6,15 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import logs
-from tessera.sources.tables import read_table
+from tessera.sources.tables import read_table, spread
 
 
 def _log(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "access_log")
+    return spread(read_table(spark, root, "access_log"))
 
 
 def _valid(spark: SparkSession, root: str) -> DataFrame:
-    return logs.valid_requests(_log(spark, root))
+    return logs.parsed_requests(_log(spark, root))
 
 
 def payload_stats(spark: SparkSession, root: str) -> DataFrame:
