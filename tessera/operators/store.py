@@ -231,7 +231,7 @@ class CaseStore:
 
     def postings(self) -> DataFrame:
         v, _ = self._version()
-        return self.spark.read.parquet(f"{self.root}/postings/v={v}")
+        return self.spark.read.parquet(f"{self.root}/postings/v={v}").select("field", "term", "filename", "tf", "positions")
 
     def apply_batch(self, batch_id: int, batch_files: DataFrame) -> DataFrame:
         """Apply one batch of case files; returns its ingest report."""
@@ -258,7 +258,7 @@ class CaseStore:
         new_store = upsert(store, fresh)
         new_store.write.mode("overwrite").parquet(f"{self.root}/store/v={v + 1}")
         old_post = self.postings().join(fresh.select("filename"), "filename", "left_anti")
-        old_post.unionByName(build_postings(fresh)).write.mode("overwrite").parquet(f"{self.root}/postings/v={v + 1}")
+        old_post.unionByName(build_postings(fresh)).select("field", "term", "filename", "tf", "positions").write.mode("overwrite").parquet(f"{self.root}/postings/v={v + 1}")
         self.spark.createDataFrame([(v + 1, int(batch_id))], "v int, batch_id bigint").write.mode("overwrite").parquet(
             f"{self.root}/_applied/v={v + 1}")
         batch_loads.unpersist()

@@ -35,8 +35,14 @@ def _store(spark, root) -> DataFrame:
 
 
 def _postings(spark, root) -> tuple[DataFrame, DataFrame]:
-    store = _store(spark, root)
-    return store, S.postings(store)
+    """The store and its postings, each written once to the checkpoint
+    folder, so the searches that read them several times do not rebuild
+    them."""
+    from tessera.session import checkpoint_root
+
+    checkpoint_root(spark)
+    store = _store(spark, root).checkpoint()
+    return store, S.postings(store).checkpoint()
 
 
 def _requests(spark, root) -> DataFrame:
