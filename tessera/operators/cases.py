@@ -110,3 +110,8 @@ def case_catchphrases(cases: DataFrame) -> DataFrame:
 def body_text(cases: DataFrame) -> DataFrame:
     """All sentence text of a case as one string, sentences fused."""
     return cases.select("file_id", F.array_join("sentence", "").alias("body"))
+
+
+def rejected_files(parsed: DataFrame) -> DataFrame:
+    """Files set aside as not well-formed: file_id, path and content."""
+    return parsed.where(F.col("status") == "rejected").select("file_id", "batch_id", "path", "xml")

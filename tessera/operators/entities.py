@@ -229,3 +229,30 @@ def agreement(reference: DataFrame, predicted: DataFrame) -> DataFrame:
         ratio(F.col("tp"), F.col("tp") + F.col("fp")).cast("double").alias("precision"),
         ratio(F.col("tp"), F.col("tp") + F.col("fn")).cast("double").alias("recall"),
     )
+
+
+def tag_with_model(sentences: DataFrame, label_tokens) -> DataFrame:
+    """Label sentence tokens with a caller's model.
+
+    ``label_tokens(list_of_token_lists) -> list_of_label_lists`` is called
+    once per Arrow batch of sentences inside the tasks (``mapInPandas``), so
+    a model is loaded and applied per batch, never per row. Tokens are the
+    same word tokens dictionary tagging uses; the output has the same
+    columns: file_id, sentence_pos, token_pos, token, label.
+    """
+    import pandas as pd
+
+    toks = sentences.select("file_id", "sentence_pos", word_tokens("sentence").alias("tokens"))
+
+    def run(batches):
+        for pdf in batches:
+            token_lists = [list(t) for t in pdf["tokens"]]
+            labels = label_tokens(token_lists)
+            yield pd.DataFrame({"file_id": pdf["file_id"], "sentence_pos": pdf["sentence_pos"],
+                                "tokens": token_lists, "labels": [list(x) for x in labels]})
+
+    labelled = toks.mapInPandas(run, "file_id bigint, sentence_pos int, tokens array<string>, labels array<string>")
+    return labelled.select(
+        "file_id", "sentence_pos",
+        F.posexplode(F.arrays_zip(F.col("tokens").alias("token"), F.col("labels").alias("label"))).alias("token_pos", "z"),
+    ).select("file_id", "sentence_pos", "token_pos", F.col("z.token").alias("token"), F.col("z.label").alias("label"))

@@ -35,18 +35,27 @@ def tokenize_lines(lines: DataFrame, legacy: bool = False) -> DataFrame:
     return lines.select("path", "source", "line_no", tok.alias("tokens"))
 
 
+def _with_tokens(lines: DataFrame, *keep: str) -> DataFrame:
+    """Lines with their tokens as a column of its own. The n-gram builders
+    read the token array several times; as a separate column it is
+    computed once per line instead of once per read."""
+    return lines.select(*keep, tokenize_whitespace("line").alias("_t"))
+
+
 def ngram_occurrences(lines: DataFrame, n: int) -> DataFrame:
     """One row per n-gram occurrence: path, source, line_no, pos (1-based
     index of its first token), ngram."""
-    grams = word_ngrams(tokenize_whitespace("line"), n)
-    return lines.select("path", "source", "line_no", F.posexplode(grams).alias("p", "ngram")).select(
+    grams = word_ngrams(F.col("_t"), n)
+    return _with_tokens(lines, "path", "source", "line_no").select(
+        "path", "source", "line_no", F.posexplode(grams).alias("p", "ngram")
+    ).select(
         "path", "source", "line_no", (F.col("p") + 1).alias("pos"), "ngram"
     )
 
 
 def _grams(lines: DataFrame, n: int) -> DataFrame:
     """Occurrences with only the columns the aggregates need."""
-    return lines.select("source", F.explode(word_ngrams(tokenize_whitespace("line"), n)).alias("ngram"))
+    return _with_tokens(lines, "source").select("source", F.explode(word_ngrams(F.col("_t"), n)).alias("ngram"))
 
 
 def ngram_counts(lines: DataFrame, n: int = 2) -> DataFrame:
@@ -82,10 +91,10 @@ def ngram_index_multi(lines: DataFrame, ns=(1, 2, 3), min_support: int = 10) ->
 
     All lengths are generated in one pass and aggregated in one exchange
     keyed by (n, ngram)."""
-    toks = tokenize_whitespace("line")
+    toks = F.col("_t")
     per_n = F.array(*[F.struct(F.lit(k).alias("n"), word_ngrams(toks, k).alias("g")) for k in ns])
     occ = (
-        lines.select("source", F.explode(per_n).alias("s"))
+        _with_tokens(lines, "source").select("source", F.explode(per_n).alias("s"))
         .select("source", F.col("s.n").alias("n"), F.explode("s.g").alias("ngram"))
     )
     return (
@@ -165,9 +174,9 @@ def distinct_ngrams_approx(lines: DataFrame, ns=(1, 2, 3), rsd: float = 0.005) -
 
     With ``rsd=0.005`` the standard error is 0.5%, so a 2% bound holds with a
     wide margin; each task keeps one fixed-size sketch per n."""
-    toks = tokenize_whitespace("line")
+    toks = F.col("_t")
     per_n = F.array(*[F.struct(F.lit(k).alias("n"), word_ngrams(toks, k).alias("g")) for k in ns])
-    occ = lines.select(F.explode(per_n).alias("s")).select(F.col("s.n").alias("n"), F.explode("s.g").alias("ngram"))
+    occ = _with_tokens(lines).select(F.explode(per_n).alias("s")).select(F.col("s.n").alias("n"), F.explode("s.g").alias("ngram"))
     return occ.groupBy("n").agg(F.approx_count_distinct("ngram", rsd).cast("bigint").alias("distinct_est")).select(
         F.col("n").cast("int").alias("n"), "distinct_est"
     )

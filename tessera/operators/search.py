@@ -183,3 +183,9 @@ def answer_requests(post: DataFrame, store: DataFrame, requests: DataFrame) -> D
     )
     ranked = search_ranked(post, store, requests).join(kinds, "request_id").select("request_id", "kind", "filename", "rank", "score")
     return plain.unionByName(ranked)
+
+
+def write_answers(answers: DataFrame, path: str) -> None:
+    """Write search results clustered by request_id (hash-partitioned, each
+    request's rows together and ordered by rank, then file name)."""
+    answers.repartition("request_id").sortWithinPartitions("request_id", "rank", "filename").write.mode("error").parquet(path)

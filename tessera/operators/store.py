@@ -177,8 +177,8 @@ def catchphrase_counts(store: DataFrame) -> DataFrame:
 def sentence_ngrams(store: DataFrame, n: int = 2, min_support: int = 3) -> DataFrame:
     """N-gram index over the store's sentences; each sentence is a line."""
     occ = store.select("filename", F.explode("sentence").alias("s")).select(
-        "filename", F.explode(word_ngrams(tokenize_whitespace("s"), n)).alias("ngram")
-    )
+        "filename", tokenize_whitespace("s").alias("_t")
+    ).select("filename", F.explode(word_ngrams(F.col("_t"), n)).alias("ngram"))
     return (
         occ.groupBy("ngram")
         .agg(F.count(F.lit(1)).alias("occurrences"), F.array_sort(F.collect_set("filename")).alias("filenames"))

@@ -75,3 +75,20 @@ def test_xml_folder_selection(spark, folder):
     assert sorted(r.path for r in rows.collect()) == ["k1.xml"]
     parsed = cases.parse_cases(cases.select_case_files(rows)).collect()
     assert [(r.status, r.title, r.batch_id) for r in parsed] == [("ok", "A", 7)]
+
+
+def test_postings_and_answers_writers(spark, folder):
+    from tessera.operators import search
+
+    rows = spark.createDataFrame(
+        [("a.xml", "Vale won", "u", ["x y"], ["Vale won."], ["Vale"], [], [])],
+        "filename string, title string, austlii string, catchphrase array<string>, sentence array<string>, "
+        "person array<string>, location array<string>, organization array<string>")
+    post = search.postings(rows)
+    search.write_postings(post, f"{folder}/postings")
+    assert sorted(os.listdir(f"{folder}/postings"))[:2] == ["_SUCCESS", "field=austlii"]
+    back = spark.read.parquet(f"{folder}/postings")
+    assert back.where("field = 'sentence' AND term = 'vale'").first().positions == [0]
+    reqs = spark.createDataFrame([(1, "any", "vale", None, None)], "request_id bigint, kind string, query string, field string, top_k int")
+    search.write_answers(search.answer_requests(post, rows, reqs), f"{folder}/answers")
+    assert [r.filename for r in spark.read.parquet(f"{folder}/answers").collect()] == ["a.xml"]

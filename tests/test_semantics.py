@@ -212,3 +212,13 @@ def test_frequent_phrases_law(spark):
     lines = spark.createDataFrame([("p", i, "a b c a b c x") for i in range(3)], "path string, line_no bigint, line string")
     got = {(r.n, r.ngram): r.occurrences for r in frequent_phrases(lines, 6).collect()}
     assert got == {(1, "a"): 6, (1, "b"): 6, (1, "c"): 6, (2, "a b"): 6, (2, "b c"): 6, (3, "a b c"): 6}
+
+
+def test_model_hook_labels_per_batch(spark):
+    sentences = spark.createDataFrame([(1, 0, "Mira Vale sued Orbit."), (1, 1, "")], "file_id bigint, sentence_pos int, sentence string")
+
+    def capitalised(batch):
+        return [["PERSON" if t[:1].isupper() else "O" for t in toks] for toks in batch]
+
+    got = [(r.sentence_pos, r.token_pos, r.token, r.label) for r in entities.tag_with_model(sentences, capitalised).orderBy("token_pos").collect()]
+    assert got == [(0, 0, "Mira", "PERSON"), (0, 1, "Vale", "PERSON"), (0, 2, "sued", "O"), (0, 3, "Orbit", "PERSON")]
