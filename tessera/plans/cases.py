@@ -239,7 +239,8 @@ def _labelled_tokens(spark, root) -> DataFrame:
     )
 
 
-def _held_out(df: DataFrame):
+def _held_out():
+    """Files whose id is a multiple of ten are held out from training."""
     return F.pmod(F.col("file_id"), F.lit(10)) == 0
 
 
@@ -249,11 +250,11 @@ def train_entity_tagger(spark: SparkSession, root: str, model_path: str | None =
     from tessera.operators import tagger_model as TM
 
     toks = _labelled_tokens(spark, root)
-    model = TM.train(toks.where(~_held_out(toks)))
+    model = TM.train(toks.where(~_held_out()))
     if model_path:
         TM.save(model, model_path)
         model = TM.load(spark, model_path)
-    held = toks.where(_held_out(toks))
+    held = toks.where(_held_out())
     return TM.predict(model, held).select("file_id", "pos", "token", F.col("predicted").alias("label"))
 
 
@@ -262,8 +263,8 @@ def tagger_model_quality(spark: SparkSession, root: str) -> DataFrame:
     from tessera.operators import tagger_model as TM
 
     toks = _labelled_tokens(spark, root)
-    model = TM.train(toks.where(~_held_out(toks)))
-    return TM.quality(TM.predict(model, toks.where(_held_out(toks))))
+    model = TM.train(toks.where(~_held_out()))
+    return TM.quality(TM.predict(model, toks.where(_held_out())))
 
 
 def tag_entities_model(spark: SparkSession, root: str) -> DataFrame:
