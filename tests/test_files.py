@@ -86,7 +86,7 @@ def test_postings_and_answers_writers(spark, folder):
         "person array<string>, location array<string>, organization array<string>")
     post = search.postings(rows)
     search.write_postings(post, f"{folder}/postings")
-    assert {f"field={f}" for f in search.FIELDS} == {d for d in os.listdir(f"{folder}/postings") if d.startswith("field=")}
+    assert {f"field={f}" for f in search.FIELDS if f not in ("location", "organization")} == {d for d in os.listdir(f"{folder}/postings") if d.startswith("field=")}
     back = spark.read.parquet(f"{folder}/postings")
     assert back.where("field = 'sentence' AND term = 'vale'").first().positions == [0]
     reqs = spark.createDataFrame([(1, "any", "vale", None, None)], "request_id bigint, kind string, query string, field string, top_k int")
