@@ -189,56 +189,75 @@ def sentence_ngrams(store: DataFrame, n: int = 2, min_support: int = 3) -> DataF
 class CaseStore:
     """A case store kept as Parquet snapshots under one folder.
 
-    Layout: ``<root>/store/v=<k>`` (rows), ``<root>/postings/v=<k>`` (the
-    inverted index), ``<root>/rejected/batch_id=<b>`` (files set aside) and
-    ``<root>/reports/batch_id=<b>`` (per-file outcome). Snapshot ``k`` is
-    published by writing ``<root>/_applied/v=<k>`` last, holding the batch
-    id it applied; a crash before that leaves the previous snapshot current
-    and the batch is applied again on the next run. Batches are applied in
-    load order; :meth:`apply_pending` resumes at the first batch not
-    applied.
+    Each applied batch writes a new store snapshot and postings snapshot to
+    fresh folders (``store/v=<k>/attempt=<t>``, ``postings/...``), its
+    per-file report and its rejected files; then it publishes the version
+    by writing ``_applied/v=<k>``, which names those folders. Nothing is
+    overwritten or deleted: a crash before publishing leaves the previous
+    version current, and the batch is applied again on the next run into
+    new folders. Batches are applied in load order; :meth:`apply_pending`
+    resumes at the first batch not applied.
     """
 
+    POSTINGS_SCHEMA = "field string, term string, filename string, tf bigint, positions array<int>"
+    APPLIED_SCHEMA = "version int, batch_id bigint, store_path string, postings_path string"
+
     def __init__(self, spark: SparkSession, root: str, phrases: DataFrame):
         self.spark = spark
         self.root = root.rstrip("/")
         self.phrases = phrases
 
-    def _version(self):
+    def _applied(self):
         try:
-            applied = self.spark.read.parquet(f"{self.root}/_applied")
-        except Exception:
-            return None
-        row = applied.agg(F.max("v").alias("v")).first()
-        if row is None or row["v"] is None:
+            return self.spark.read.parquet(f"{self.root}/_applied").select("version", "batch_id", "store_path", "postings_path")
+        except Exception as exc:
+            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+                return None
+            raise
+
+    def _version(self):
+        applied = self._applied()
+        if applied is None:
             return None
-        last = applied.where(F.col("v") == row["v"]).first()
-        return int(last["v"]), int(last["batch_id"])
+        return applied.orderBy(F.col("version").desc()).first()
+
+    def _fresh(self, kind: str, key: str) -> str:
+        import time
+
+        return f"{self.root}/{kind}/{key}/attempt={time.time_ns()}"
+
+    def _publish(self, version: int, batch_id: int, store_path: str, postings_path: str) -> None:
+        self.spark.createDataFrame([(version, int(batch_id), store_path, postings_path)], self.APPLIED_SCHEMA) \
+            .write.mode("error").parquet(f"{self.root}/_applied/v={version}")
 
     def create(self) -> None:
         """Create an empty store if none exists; an existing one is kept."""
         if self._version() is None:
-            empty = self.spark.createDataFrame([], STORE_SCHEMA)
-            empty.write.mode("overwrite").parquet(f"{self.root}/store/v=0")
-            self.spark.createDataFrame([], "field string, term string, filename string, tf bigint, positions array<int>") \
-                .write.mode("overwrite").parquet(f"{self.root}/postings/v=0")
-            self.spark.createDataFrame([(0, -1)], "v int, batch_id bigint").write.mode("overwrite").parquet(
-                f"{self.root}/_applied/v=0")
+            store_path, postings_path = self._fresh("store", "v=0"), self._fresh("postings", "v=0")
+            self.spark.createDataFrame([], STORE_SCHEMA).write.mode("error").parquet(store_path)
+            self.spark.createDataFrame([], self.POSTINGS_SCHEMA).write.mode("error").parquet(postings_path)
+            self._publish(0, -1, store_path, postings_path)
 
     def current(self) -> DataFrame:
-        v, _ = self._version()
-        return self.spark.read.schema(STORE_SCHEMA).parquet(f"{self.root}/store/v={v}")
+        return self.spark.read.schema(STORE_SCHEMA).parquet(self._version()["store_path"])
 
     def postings(self) -> DataFrame:
-        v, _ = self._version()
-        return self.spark.read.parquet(f"{self.root}/postings/v={v}").select("field", "term", "filename", "tf", "positions")
+        return self.spark.read.schema(self.POSTINGS_SCHEMA).parquet(self._version()["postings_path"])
+
+    def reports(self) -> DataFrame:
+        """Per-file outcome of every applied batch (latest attempt each)."""
+        from tessera.streaming.common import read_parts
+
+        return read_parts(self.spark, self.root, "reports",
+                          T._parse_datatype_string("file_id bigint, batch_id bigint, filename string, status string"))
 
     def apply_batch(self, batch_id: int, batch_files: DataFrame) -> DataFrame:
         """Apply one batch of case files; returns its ingest report."""
         from tessera.operators.search import postings as build_postings
+        from tessera.streaming.common import write_part
 
         self.create()
-        v, _ = self._version()
+        ver = self._version()
         store = self.current()
         batch_loads = loads(batch_files).cache()
         known = store.select("filename", F.lit(True).alias("known"))
@@ -250,25 +269,25 @@ class CaseStore:
             .when(F.col("known").isNull() & (earlier_ok == 0), F.lit("created"))
             .otherwise(F.lit("updated")).alias("status"),
         )
-        report.write.mode("overwrite").parquet(f"{self.root}/reports/batch_id={batch_id}")
-        batch_loads.where(F.col("status") != "ok").select("file_id", "batch_id", "filename", "xml") \
-            .write.mode("overwrite").parquet(f"{self.root}/rejected/batch_id={batch_id}")
-        fresh = enrich(current_loads(batch_loads), self.phrases).select("filename", *STORE_FIELDS)
-        fresh = fresh.cache()
-        new_store = upsert(store, fresh)
-        new_store.write.mode("overwrite").parquet(f"{self.root}/store/v={v + 1}")
+        write_part(report, self.root, "reports", batch_id)
+        write_part(batch_loads.where(F.col("status") != "ok").select("file_id", "batch_id", "filename", "xml"),
+                   self.root, "rejected", batch_id)
+        fresh = enrich(current_loads(batch_loads), self.phrases).select("filename", *STORE_FIELDS).cache()
+        version = int(ver["version"]) + 1
+        store_path, postings_path = self._fresh("store", f"v={version}"), self._fresh("postings", f"v={version}")
+        upsert(store, fresh).write.mode("error").parquet(store_path)
         old_post = self.postings().join(fresh.select("filename"), "filename", "left_anti")
-        old_post.unionByName(build_postings(fresh)).select("field", "term", "filename", "tf", "positions").write.mode("overwrite").parquet(f"{self.root}/postings/v={v + 1}")
-        self.spark.createDataFrame([(v + 1, int(batch_id))], "v int, batch_id bigint").write.mode("overwrite").parquet(
-            f"{self.root}/_applied/v={v + 1}")
+        old_post.unionByName(build_postings(fresh)).select("field", "term", "filename", "tf", "positions") \
+            .write.mode("error").parquet(postings_path)
+        self._publish(version, batch_id, store_path, postings_path)
         batch_loads.unpersist()
         fresh.unpersist()
-        return self.spark.read.parquet(f"{self.root}/reports/batch_id={batch_id}")
+        return report
 
     def apply_pending(self, case_files: DataFrame) -> None:
-        """Apply, in load order, every batch after the last one applied."""
+        """Apply, in load order, every batch not applied yet."""
         self.create()
-        applied = self.spark.read.parquet(f"{self.root}/_applied").select("batch_id")
+        applied = self._applied().select("batch_id")
         order = (
             case_files.groupBy("batch_id").agg(F.min("loaded_at").alias("t"))
             .join(applied, "batch_id", "left_anti").orderBy("t", "batch_id")

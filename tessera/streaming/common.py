@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -18,19 +21,29 @@ def file_stream(spark: SparkSession, path: str, schema: T.StructType, glob: str
 
 
 def write_part(df: DataFrame, state_dir: str, part: str, batch_id: int) -> None:
-    """Write one batch's partial rows; a replayed batch overwrites itself."""
-    df.write.mode("overwrite").parquet(f"{state_dir.rstrip('/')}/{part}/batch_id={batch_id}")
+    """Write one batch's partial rows into a new attempt folder.
+
+    Nothing is overwritten or deleted: a batch replayed after a failure
+    writes a second, later attempt, and readers use only the latest
+    complete attempt of each batch (an interrupted write leaves no data
+    files outside Spark's hidden temporary folder)."""
+    attempt = time.time_ns()
+    df.write.mode("error").parquet(f"{state_dir.rstrip('/')}/{part}/batch_id={batch_id}/attempt={attempt}")
 
 
 def read_parts(spark: SparkSession, state_dir: str, part: str, schema: T.StructType) -> DataFrame:
-    """All partial rows written so far (empty before the first batch)."""
+    """All partial rows written so far, latest attempt of each batch
+    (empty before the first batch)."""
     path = f"{state_dir.rstrip('/')}/{part}"
+    full = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType()), T.StructField("attempt", T.LongType())])
     try:
-        return spark.read.schema(schema).parquet(path)
+        rows = spark.read.schema(full).option("basePath", path).parquet(path)
     except Exception as exc:
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
             return spark.createDataFrame([], schema)
         raise
+    latest = rows.groupBy("batch_id").agg(F.max("attempt").alias("attempt"))
+    return rows.join(F.broadcast(latest), ["batch_id", "attempt"], "left_semi").select(*[f.name for f in schema.fields])
 
 
 def run(query_builder, available_now: bool = True, timeout: float | None = None):

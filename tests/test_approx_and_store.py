@@ -180,6 +180,5 @@ def test_case_store_batches_are_idempotent_and_resume(spark, data_dir):
     before = spark_rows(cs.current())
     cs.apply_pending(files)
     assert spark_rows(cs.current()) == before
-    reports = spark.read.parquet(f"{folder}/store/reports")
-    assert spark_rows(reports.select("file_id", "batch_id", "filename", "status")) == spark_rows(
+    assert spark_rows(cs.reports()) == spark_rows(
         store.ingest_report(store.loads(files)))
