@@ -185,11 +185,13 @@ def distinct_ngrams_approx(lines: DataFrame, ns=(1, 2, 3), rsd: float = 0.005) -
 def frequent_phrases(lines: DataFrame, min_support: int = 20) -> DataFrame:
     """Every n-gram, for any n, occurring at least ``min_support`` times.
 
-    Grown level by level (Apriori): an (n+1)-gram occurrence at position p
-    exists only where frequent n-grams start at both p and p+1, so each
-    level joins the surviving occurrences with themselves shifted by one
-    instead of re-reading the corpus. Surviving occurrences shrink quickly
-    with n; each level is checkpointed so the plan does not grow with n.
+    Grown level by level (Apriori). Words and bigrams are counted straight
+    from the token arrays (a frequent bigram already implies two frequent
+    words). From then on an (n+1)-gram occurrence at position p exists only
+    where frequent n-grams start at both p and p+1, so each level joins the
+    surviving occurrences with themselves shifted by one instead of
+    re-reading the corpus. Surviving occurrences shrink quickly with n; each
+    level is checkpointed so the plan does not grow with n.
     Rows: n, ngram, occurrences.
     """
     from functools import reduce
@@ -197,20 +199,30 @@ def frequent_phrases(lines: DataFrame, min_support: int = 20) -> DataFrame:
     from tessera.session import checkpoint_root
 
     checkpoint_root(lines.sparkSession)
-    occ = lines.select(
-        "path", "line_no", F.posexplode(tokenize_whitespace("line")).alias("p", "gram")
-    )
+    toks = _with_tokens(lines, "path", "line_no")
     levels = []
-    n = 1
-    while True:
-        counts = (
+
+    def frequent(occ):
+        return (
             occ.groupBy("gram").agg(F.count(F.lit(1)).alias("occurrences"))
             .where(F.col("occurrences") >= F.lit(min_support))
             .checkpoint()
         )
+
+    def level(n, counts):
+        return counts.select(F.lit(n).cast("int").alias("n"), F.col("gram").alias("ngram"), "occurrences")
+
+    words = frequent(toks.select(F.explode(F.col("_t")).alias("gram")))
+    if words.isEmpty():
+        return lines.sparkSession.createDataFrame([], "n int, ngram string, occurrences bigint")
+    levels.append(level(1, words))
+    occ = toks.select("path", "line_no", F.posexplode(word_ngrams(F.col("_t"), 2)).alias("p", "gram"))
+    n = 2
+    while True:
+        counts = frequent(occ)
         if counts.isEmpty():
             break
-        levels.append(counts.select(F.lit(n).cast("int").alias("n"), F.col("gram").alias("ngram"), "occurrences"))
+        levels.append(level(n, counts))
         kept = occ.join(counts.select("gram"), "gram", "left_semi").checkpoint()
         a, b = kept.alias("a"), kept.alias("b")
         occ = a.join(
@@ -225,8 +237,6 @@ def frequent_phrases(lines: DataFrame, min_support: int = 20) -> DataFrame:
             F.concat(F.col("a.gram"), F.lit(" "), F.substring_index(F.col("b.gram"), " ", -1)).alias("gram"),
         )
         n += 1
-    if not levels:
-        return lines.sparkSession.createDataFrame([], "n int, ngram string, occurrences bigint")
     return reduce(lambda x, y: x.unionByName(y), levels)
 
 
