@@ -54,15 +54,19 @@ def valid_requests(log: DataFrame) -> DataFrame:
     )
 
 
-def parsed_requests(log: DataFrame) -> DataFrame:
-    """De-duplicated, parsed lines with ``bytes`` NULL when malformed.
-
-    The statistics below aggregate this with NULL-ignoring aggregates and
-    drop empty groups afterwards. A filter on ``bytes`` here would be
-    pushed down to the scan, ahead of any repartitioning, and evaluated
-    there with the whole parse inlined."""
-    parsed = with_bytes(parse_access_log(dedup_log(log.select("log_id", "source_file", "line", "request_ts"))))
-    return parsed.select("log_id", "base_url", "bytes", "request_ts", "source_file")
+def parsed_requests(log: DataFrame, keep=("request_ts", "source_file")) -> DataFrame:
+    """De-duplicated, parsed lines with ``bytes`` NULL when malformed, plus
+    the ``keep`` columns.
+
+    De-duplication is a distinct, which columns cannot be pruned through,
+    so only log_id, line and ``keep`` enter it. The statistics below
+    aggregate with NULL-ignoring aggregates and drop empty groups
+    afterwards: a filter on ``bytes`` here would be pushed down to the scan,
+    ahead of any repartitioning, and evaluated there with the whole parse
+    inlined."""
+    keep = list(keep)
+    parsed = with_bytes(parse_access_log(dedup_log(log.select("log_id", "line", *keep))))
+    return parsed.select("log_id", "base_url", "bytes", *keep)
 
 
 def malformed_lines(log: DataFrame) -> DataFrame:

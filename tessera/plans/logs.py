@@ -13,8 +13,8 @@ def _log(spark: SparkSession, root: str) -> DataFrame:
     return spread(read_table(spark, root, "access_log"))
 
 
-def _valid(spark: SparkSession, root: str) -> DataFrame:
-    return logs.parsed_requests(_log(spark, root))
+def _valid(spark: SparkSession, root: str, keep=()) -> DataFrame:
+    return logs.parsed_requests(_log(spark, root), keep)
 
 
 def payload_stats(spark: SparkSession, root: str) -> DataFrame:
@@ -76,7 +76,7 @@ def access_log_dedup(spark: SparkSession, root: str) -> DataFrame:
 
 def payload_stats_hourly(spark: SparkSession, root: str) -> DataFrame:
     """Requests, bytes and size range per URL and UTC request hour."""
-    return logs.payload_stats_hourly(_valid(spark, root))
+    return logs.payload_stats_hourly(_valid(spark, root, ("request_ts",)))
 
 
 def late_log_records(spark: SparkSession, root: str) -> DataFrame:
