@@ -37,7 +37,7 @@ def clean_dictionary(dictionary: DataFrame) -> DataFrame:
     )
 
 
-def tag_sentences(sentences: DataFrame, phrases: DataFrame, max_len: int | None = None) -> DataFrame:
+def tag_sentences(sentences: DataFrame, phrases: DataFrame, lengths=None) -> DataFrame:
     """Label every word token of every sentence.
 
     ``sentences``: (file_id, sentence_pos, sentence); ``phrases``: the
@@ -53,8 +53,9 @@ def tag_sentences(sentences: DataFrame, phrases: DataFrame, max_len: int | None
     once.
     """
     words = phrases.select("phrase", "label", F.size(F.split("phrase", " ")).alias("len"))
-    if max_len is None:
-        max_len = words.agg(F.max("len")).first()[0] or 0
+    if lengths is None:
+        # The distinct phrase lengths: a handful of small integers.
+        lengths = sorted(r[0] for r in words.select("len").distinct().collect())
     toks = word_tokens("sentence")
     sent = (
         sentences.select("file_id", "sentence_pos", toks.alias("tokens"))
@@ -62,8 +63,8 @@ def tag_sentences(sentences: DataFrame, phrases: DataFrame, max_len: int | None
         .withColumn("lw", F.transform("tokens", lambda t: F.lower(t)))
     )
     lowered = F.col("lw")
-    if max_len:
-        per_len = F.array(*[F.struct(F.lit(k).alias("len"), word_ngrams(lowered, k).alias("g")) for k in range(1, max_len + 1)])
+    if lengths:
+        per_len = F.array(*[F.struct(F.lit(k).alias("len"), word_ngrams(lowered, k).alias("g")) for k in lengths])
     else:
         per_len = F.array().cast("array<struct<len:int,g:array<string>>>")
     candidates = sent.select("file_id", "sentence_pos", F.explode(per_len).alias("s")).select(

@@ -140,18 +140,18 @@ def search_phrase(post: DataFrame, requests: DataFrame) -> DataFrame:
     return per.where(F.col("found") == F.col("m")).select("request_id", "filename").distinct()
 
 
-def field_lengths(store: DataFrame) -> DataFrame:
-    """dl per (filename, field) and per field N (store rows) and avgdl."""
-    return field_terms(store).select("filename", "field", "dl")
-
-
 def search_ranked(post: DataFrame, store: DataFrame, requests: DataFrame) -> DataFrame:
     """Top-k cases per ranked request by BM25 (k1 = 1.2, b = 0.75) per field;
     with no field given, a case's score is its best field's. Top-k uses a
     per-request window limit, which Spark applies before the sort."""
     terms = request_terms(requests, ["ranked"])
-    lengths = field_lengths(store)
-    field_stats = lengths.groupBy("field").agg(F.count(F.lit(1)).alias("N"), F.avg("dl").alias("avgdl"))
+    # Field lengths come from the postings (a field's length is the sum of
+    # its terms' tf); the mean is over all store rows, empty fields included.
+    n_rows = store.count()
+    lengths = post.groupBy("field", "filename").agg(F.sum("tf").alias("dl"))
+    field_stats = post.groupBy("field").agg(
+        F.lit(n_rows).cast("bigint").alias("N"), (F.sum("tf") / F.lit(max(n_rows, 1))).alias("avgdl")
+    )
     dfs = term_statistics(post).select("field", "term", "df")
     hits = _hits(post, terms, FIELDS)
     scored = (
