@@ -232,9 +232,9 @@ def late_records(log: DataFrame, min_hours: int = 2) -> DataFrame:
 def access_log_quality(log: DataFrame, late_hours: int = 2) -> DataFrame:
     """Per log file: rows, distinct records, copies, and per record the
     empty, malformed, untimed and late counts."""
-    records = log.groupBy("source_file", "log_id").agg(
-        F.count(F.lit(1)).alias("copies"), F.first("line").alias("line"), F.first("request_ts").alias("request_ts")
-    )
+    # Copies are identical rows, so grouping on the whole record counts them
+    # with a hash aggregate (a per-key first() of strings would sort).
+    records = log.groupBy("source_file", "log_id", "line", "request_ts").agg(F.count(F.lit(1)).alias("copies"))
     parsed = with_bytes(
         records.select("*", F.element_at(log_fields("line"), 1).alias("base_url"),
                        F.element_at(log_fields("line"), -1).alias("size_text"))

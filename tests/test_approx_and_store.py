@@ -182,3 +182,21 @@ def test_case_store_batches_are_idempotent_and_resume(spark, data_dir):
     assert spark_rows(cs.current()) == before
     assert spark_rows(cs.reports()) == spark_rows(
         store.ingest_report(store.loads(files)))
+
+
+def test_case_store_recovers_from_unpublished_batch(spark, data_dir):
+    import glob
+    import shutil
+
+    root = os.path.join(data_dir, "sf0.01")
+    files = read_table(spark, root, "case_files")
+    phrases = entities.clean_dictionary(read_table(spark, root, "entity_dictionary"))
+    folder = tempfile.mkdtemp(prefix="tessera-store-crash-")
+    cs = CaseStore(spark, f"{folder}/store", phrases)
+    cs.apply_pending(files)
+    # Undo the last publish marker, as if the run had stopped just before it.
+    last = sorted(glob.glob(f"{folder}/store/_applied/v=*"), key=lambda p: int(p.rsplit("=", 1)[1]))[-1]
+    shutil.rmtree(last)
+    cs.apply_pending(files)
+    assert spark_rows(cs.current()) == spark_rows(store.build_store(files, phrases))
+    assert spark_rows(cs.reports()) == spark_rows(store.ingest_report(store.loads(files)))
