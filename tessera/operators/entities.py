@@ -57,8 +57,12 @@ def tag_sentences(sentences: DataFrame, phrases: DataFrame, lengths=None) -> Dat
         # The distinct phrase lengths: a handful of small integers.
         lengths = sorted(r[0] for r in words.select("len").distinct().collect())
     toks = word_tokens("sentence")
+    # The keys are never NULL; saying so up front keeps the optimizer from
+    # adding the filter to only one branch, so both branches share one
+    # exchange (and one parse) instead of computing the sentences twice.
     sent = (
-        sentences.select("file_id", "sentence_pos", toks.alias("tokens"))
+        sentences.where(F.col("file_id").isNotNull() & F.col("sentence_pos").isNotNull())
+        .select("file_id", "sentence_pos", toks.alias("tokens"))
         .repartition("file_id", "sentence_pos")
         .withColumn("lw", F.transform("tokens", lambda t: F.lower(t)))
     )

@@ -99,14 +99,23 @@ def enrich(versions: DataFrame, phrases: DataFrame) -> DataFrame:
 
 def build_store(case_files: DataFrame, phrases: DataFrame) -> DataFrame:
     """The current store: one row per file name with a well-formed load."""
-    cur = current_loads(loads(case_files))
-    return enrich(cur, phrases).select("filename", *STORE_FIELDS)
+    return store_from_loads(loads(case_files), phrases)
+
+
+def store_from_loads(all_loads: DataFrame, phrases: DataFrame) -> DataFrame:
+    """The current store from already parsed loads."""
+    return enrich(current_loads(all_loads), phrases).select("filename", *STORE_FIELDS)
 
 
 def change_log(case_files: DataFrame, phrases: DataFrame) -> DataFrame:
     """For each well-formed load that replaced an earlier version: which
     stored fields differ from the version it replaced."""
-    ok = enrich(loads(case_files).where(F.col("status") == "ok"), phrases)
+    return change_log_from_loads(loads(case_files), phrases)
+
+
+def change_log_from_loads(all_loads: DataFrame, phrases: DataFrame) -> DataFrame:
+    """:func:`change_log` from already parsed loads."""
+    ok = enrich(all_loads.where(F.col("status") == "ok"), phrases)
     w = Window.partitionBy("filename").orderBy(*LOAD_ORDER)
     prev = F.lag(F.struct("file_id", *STORE_FIELDS)).over(w)
     with_prev = ok.select("file_id", "filename", *STORE_FIELDS, prev.alias("p")).where(F.col("p").isNotNull())

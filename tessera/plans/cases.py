@@ -17,9 +17,19 @@ def _case_files(spark, root):
     return spread(read_table(spark, root, "case_files"))
 
 
+def _loads(spark, root) -> DataFrame:
+    """Selected files parsed once and checkpointed: the parse runs in
+    parallel after the scan is spread, no status filter is pushed below it,
+    and every later branch of a plan reads the parsed rows instead of
+    parsing again."""
+    from tessera.session import checkpoint_root
+
+    checkpoint_root(spark)
+    return ST.loads(_case_files(spark, root)).checkpoint()
+
+
 def _parsed_selected(spark, root) -> DataFrame:
-    sel = C.select_case_files(_case_files(spark, root)).where("selected")
-    return C.parse_cases(sel)
+    return _loads(spark, root)
 
 
 def _ok(spark, root) -> DataFrame:
@@ -31,7 +41,7 @@ def _phrases(spark, root) -> DataFrame:
 
 
 def _store(spark, root) -> DataFrame:
-    return ST.build_store(_case_files(spark, root), _phrases(spark, root))
+    return ST.store_from_loads(_loads(spark, root), _phrases(spark, root))
 
 
 def _postings(spark, root) -> tuple[DataFrame, DataFrame]:
@@ -143,17 +153,17 @@ def index_cases(spark: SparkSession, root: str) -> DataFrame:
 
 def upsert_cases(spark: SparkSession, root: str) -> DataFrame:
     """Which load of each file name is current, with load counts."""
-    return ST.upsert_summary(ST.loads(_case_files(spark, root)))
+    return ST.upsert_summary(_loads(spark, root))
 
 
 def ingest_report(spark: SparkSession, root: str) -> DataFrame:
     """Created, updated or rejected, per selected load."""
-    return ST.ingest_report(ST.loads(_case_files(spark, root)))
+    return ST.ingest_report(_loads(spark, root))
 
 
 def case_change_log(spark: SparkSession, root: str) -> DataFrame:
     """Which stored fields each update changed."""
-    return ST.change_log(_case_files(spark, root), _phrases(spark, root))
+    return ST.change_log_from_loads(_loads(spark, root), _phrases(spark, root))
 
 
 def cases_to_json(spark: SparkSession, root: str) -> DataFrame:

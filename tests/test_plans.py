@@ -35,8 +35,8 @@ def test_default_paths_stay_in_the_jvm(spark, root):
 def test_scans_read_only_needed_columns(spark, root):
     p = plan(logs.payload_stats(spark, root))
     assert "request_ts" not in re.search(r"ReadSchema: (struct<[^>]*>)", p).group(1)
-    p = plan(cases.case_metadata(spark, root))
-    assert "ReadSchema: struct<file_id:bigint,path:string,xml:string>" in p
+    p = plan(cases.scan_xml_files(spark, root))
+    assert "ReadSchema: struct<file_id:bigint,batch_id:bigint,path:string>" in p
 
 
 def test_payload_stats_has_no_self_join(spark, root):
