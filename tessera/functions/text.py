@@ -40,7 +40,7 @@ def tokenize_whitespace(line) -> Column:
 
 
 def tokenize_legacy(line) -> Column:
-    """The original mapper's tokens: an empty line gives [""], a blank line
+    """Legacy tokens, kept for parity with older indexes: an empty line gives [""], a blank line
     gives [], otherwise trailing white space is ignored and leading white
     space yields a first empty token."""
     c = _col(line)

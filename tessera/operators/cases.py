@@ -85,7 +85,7 @@ def parse_cases(selected: DataFrame) -> DataFrame:
 
 
 def catchphrases_by_line(cases: DataFrame) -> DataFrame:
-    """Catchphrases as the original loader split them: the whole text of
+    """Catchphrases as older indexes hold them: the whole text of
     the first container cut at LF, empty pieces dropped, indentation kept."""
     raw = F.from_xml(F.col("xml"), CATCHPHRASE_TEXT_SCHEMA, XML_OPTIONS)["catchphrases"]
     text = F.regexp_replace(F.coalesce(raw, F.lit("")), INLINE_TAG, "")

@@ -29,8 +29,8 @@ def corpus_lines(files: DataFrame) -> DataFrame:
 
 
 def tokenize_lines(lines: DataFrame, legacy: bool = False) -> DataFrame:
-    """Tokens of each line, in order. ``legacy`` keeps the original mapper's
-    empty tokens."""
+    """Tokens of each line, in order. ``legacy`` keeps the empty
+    tokens of the legacy form."""
     tok = tokenize_legacy("line") if legacy else tokenize_whitespace("line")
     return lines.select("path", "source", "line_no", tok.alias("tokens"))
 

@@ -172,7 +172,7 @@ def cases_to_json(spark: SparkSession, root: str) -> DataFrame:
 
 
 def cases_legacy_lists(spark: SparkSession, root: str) -> DataFrame:
-    """List fields in the original quoted-list text form."""
+    """List fields in the legacy quoted-list text form."""
     return ST.legacy_lists(_store(spark, root))
 
 

@@ -24,7 +24,7 @@ def tokenize_lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def tokenize_lines_legacy(spark: SparkSession, root: str) -> DataFrame:
-    """Tokens as the original mapper cut them, empty tokens included."""
+    """Tokens in the legacy form, empty tokens included."""
     return ngrams.tokenize_lines(_lines(spark, root), legacy=True)
 
 
