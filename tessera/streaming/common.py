@@ -28,22 +28,71 @@ def write_part(df: DataFrame, state_dir: str, part: str, batch_id: int) -> None:
     complete attempt of each batch (an interrupted write leaves no data
     files outside Spark's hidden temporary folder)."""
     attempt = time.time_ns()
-    df.write.mode("error").parquet(f"{state_dir.rstrip('/')}/{part}/batch_id={batch_id}/attempt={attempt}")
+    df.write.mode("error").parquet(f"{state_dir.rstrip('/')}/{part}/batch={batch_id}/attempt={attempt}")
 
 
-def read_parts(spark: SparkSession, state_dir: str, part: str, schema: T.StructType) -> DataFrame:
-    """All partial rows written so far, latest attempt of each batch
-    (empty before the first batch)."""
+def _missing(exc: Exception) -> bool:
+    return "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc)
+
+
+def _latest_base(spark: SparkSession, state_dir: str, part: str):
+    """(upto, path) of the newest compacted base of ``part``, or None."""
+    path = f"{state_dir.rstrip('/')}/{part}_base"
+    try:
+        bases = spark.read.parquet(f"{path}/_published").select("upto", "attempt", "path")
+    except Exception as exc:
+        if _missing(exc):
+            return None
+        raise
+    row = bases.orderBy(F.col("upto").desc(), F.col("attempt").desc()).first()
+    return (int(row["upto"]), row["path"]) if row else None
+
+
+def _batch_parts(spark: SparkSession, state_dir: str, part: str, schema: T.StructType, after: int | None) -> DataFrame:
     path = f"{state_dir.rstrip('/')}/{part}"
-    full = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType()), T.StructField("attempt", T.LongType())])
+    full = T.StructType(list(schema.fields) + [T.StructField("batch", T.LongType()), T.StructField("attempt", T.LongType())])
     try:
         rows = spark.read.schema(full).option("basePath", path).parquet(path)
     except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return spark.createDataFrame([], schema)
+        if _missing(exc):
+            return spark.createDataFrame([], full)
         raise
-    latest = rows.groupBy("batch_id").agg(F.max("attempt").alias("attempt"))
-    return rows.join(F.broadcast(latest), ["batch_id", "attempt"], "left_semi").select(*[f.name for f in schema.fields])
+    if after is not None:
+        rows = rows.where(F.col("batch") > after)
+    latest = rows.groupBy("batch").agg(F.max("attempt").alias("attempt"))
+    return rows.join(F.broadcast(latest), ["batch", "attempt"], "left_semi")
+
+
+def read_parts(spark: SparkSession, state_dir: str, part: str, schema: T.StructType) -> DataFrame:
+    """All partial rows so far: the newest compacted base, if any, plus the
+    latest attempt of each batch written after it (empty before the first
+    batch)."""
+    base = _latest_base(spark, state_dir, part)
+    rows = _batch_parts(spark, state_dir, part, schema, base[0] if base else None).select(*[f.name for f in schema.fields])
+    if base:
+        rows = spark.read.schema(schema).parquet(base[1]).unionByName(rows)
+    return rows
+
+
+def compact(spark: SparkSession, state_dir: str, part: str, schema: T.StructType, merge) -> int | None:
+    """Fold every partial of ``part`` written so far into one new base with
+    ``merge`` (a DataFrame -> DataFrame aggregate that partials combine
+    under), so later reads start from it. Write-once: the base goes to a new
+    folder and is published by a marker written last; nothing is deleted.
+    Returns the last batch id folded in."""
+    base = _latest_base(spark, state_dir, part)
+    batches = _batch_parts(spark, state_dir, part, schema, base[0] if base else None)
+    upto_row = batches.agg(F.max("batch")).first()[0]
+    if upto_row is None:
+        return base[0] if base else None
+    upto = int(upto_row)
+    rows = read_parts(spark, state_dir, part, schema)
+    attempt = time.time_ns()
+    out = f"{state_dir.rstrip('/')}/{part}_base/upto={upto}/attempt={attempt}"
+    merge(rows).select(*[f.name for f in schema.fields]).write.mode("error").parquet(out)
+    spark.createDataFrame([(upto, attempt, out)], "upto bigint, attempt bigint, path string").write.mode("error").parquet(
+        f"{state_dir.rstrip('/')}/{part}_base/_published/marker={upto}-{attempt}")
+    return upto
 
 
 def run(query_builder, available_now: bool = True, timeout: float | None = None):

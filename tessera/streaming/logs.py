@@ -57,6 +57,14 @@ def start_stats(spark: SparkSession, source: str, state_dir: str, checkpoint: st
     return run(log.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint), available_now)
 
 
+def compact_stats(spark: SparkSession, state_dir: str):
+    """Fold the size-count partials so far into one base."""
+    from tessera.streaming.common import compact
+
+    return compact(spark, state_dir, "sizes", SIZE_COUNTS,
+                   lambda df: df.groupBy("base_url", "bytes").agg(F.sum("c").cast("bigint").alias("c")))
+
+
 def published_stats(spark: SparkSession, state_dir: str) -> DataFrame:
     """Exact statistics over everything processed so far."""
     parts = read_parts(spark, state_dir, "sizes", SIZE_COUNTS)

@@ -28,6 +28,14 @@ def start(spark: SparkSession, source: str, state_dir: str, checkpoint: str, n:
     return run(files.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint), available_now)
 
 
+def compact_state(spark: SparkSession, state_dir: str):
+    """Fold the partials so far into one (n-gram, source, count) base."""
+    from tessera.streaming.common import compact
+
+    return compact(spark, state_dir, "partials", PARTIAL,
+                   lambda df: df.groupBy("ngram", "source").agg(F.sum("occurrences").cast("bigint").alias("occurrences")))
+
+
 def published(spark: SparkSession, state_dir: str, min_support: int = 1) -> DataFrame:
     """The index over everything processed so far."""
     parts = read_parts(spark, state_dir, "partials", PARTIAL)

@@ -61,6 +61,7 @@ def test_ngram_stream_equals_batch(spark, root, work):
     deliver(parts[:2], src)
     ngram_stream.start(spark, src, state, ckpt, max_files_per_trigger=1)
     drop_last_commit(ckpt)
+    assert ngram_stream.compact_state(spark, state) == 1
     deliver(parts[2:], src)
     ngram_stream.start(spark, src, state, ckpt, max_files_per_trigger=1)
     lines = ngrams.corpus_lines(read_table(spark, root, "corpus_files"))
@@ -76,6 +77,7 @@ def test_payload_streams_equal_batch(spark, root, work):
     log_stream.start_stats(spark, src, state, ckpt, max_files_per_trigger=1)
     log_stream.start_hourly(spark, src, hstate, hckpt, max_files_per_trigger=1)
     drop_last_commit(ckpt)
+    log_stream.compact_stats(spark, state)
     deliver(parts[2:], src)
     shutil.copy(parts[0], f"{src}/again-0.parquet")
     log_stream.start_stats(spark, src, state, ckpt, max_files_per_trigger=1)
