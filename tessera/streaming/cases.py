@@ -48,6 +48,19 @@ def start(spark: SparkSession, source: str, state_dir: str, checkpoint: str, phr
     return run(files.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint), available_now)
 
 
+def compact_versions(spark: SparkSession, state_dir: str):
+    """Fold the versions written so far into one base holding each file
+    name's latest version."""
+    from tessera.streaming.common import compact
+
+    def latest(df):
+        return df.groupBy("filename").agg(
+            F.max_by(F.struct(*[f.name for f in VERSIONS.fields]), F.struct(*LOAD_ORDER)).alias("r")
+        ).select("r.*")
+
+    return compact(spark, state_dir, "versions", VERSIONS, latest)
+
+
 def published(spark: SparkSession, state_dir: str) -> DataFrame:
     """The current store after every batch processed so far."""
     versions = read_parts(spark, state_dir, "versions", VERSIONS)

@@ -95,6 +95,14 @@ def start_hourly(spark: SparkSession, source: str, state_dir: str, checkpoint: s
     return run(log.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint), available_now)
 
 
+def compact_hourly(spark: SparkSession, state_dir: str):
+    """Fold the hourly partials so far into one base."""
+    from tessera.streaming.common import compact
+
+    return compact(spark, state_dir, "hourly", HOURLY, lambda df: df.groupBy("base_url", "window_start").agg(
+        F.sum("requests").cast("bigint").alias("requests"), F.sum("total_bytes").cast("decimal(38,0)").alias("total_bytes")))
+
+
 def published_hourly(spark: SparkSession, state_dir: str) -> DataFrame:
     parts = read_parts(spark, state_dir, "hourly", HOURLY)
     return parts.groupBy("base_url", "window_start").agg(

@@ -76,6 +76,7 @@ def test_payload_streams_equal_batch(spark, root, work):
     deliver(parts[:2], src)
     log_stream.start_stats(spark, src, state, ckpt, max_files_per_trigger=1)
     log_stream.start_hourly(spark, src, hstate, hckpt, max_files_per_trigger=1)
+    log_stream.compact_hourly(spark, hstate)
     drop_last_commit(ckpt)
     log_stream.compact_stats(spark, state)
     deliver(parts[2:], src)
@@ -106,6 +107,7 @@ def test_case_stream_equals_batch_in_any_order(spark, root, work):
     half = len(files) // 2
     deliver(files[:half], src)
     case_stream.start(spark, src, state, ckpt, phrases, max_files_per_trigger=1)
+    case_stream.compact_versions(spark, state)
     deliver(files[half:], src)
     case_stream.start(spark, src, state, ckpt, phrases, max_files_per_trigger=1)
     want = store.build_store(read_table(spark, root, "case_files"), phrases)
