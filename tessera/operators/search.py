@@ -166,7 +166,12 @@ def search_ranked(post: DataFrame, store: DataFrame, requests: DataFrame) -> Dat
     per_field = scored.groupBy("request_id", "top_k", "filename", "field").agg(F.sum(part).alias("score"))
     best = per_field.groupBy("request_id", "top_k", "filename").agg(F.max("score").alias("score")).where(F.col("score") > 0)
     w = Window.partitionBy("request_id").orderBy(F.col("score").desc(), F.col("filename").asc())
-    ranked = best.withColumn("rank", F.row_number().over(w))
+    # A literal bound (the largest top_k asked for) lets Spark keep only that
+    # many rows per request in each task before the window's shuffle, so a
+    # request matching most of the store never sorts all its matches in one
+    # task; the per-request top_k then cuts further.
+    max_k = requests.where(F.col("kind") == "ranked").agg(F.max("top_k")).first()[0] or 0
+    ranked = best.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= F.lit(int(max_k)))
     return ranked.where(F.col("top_k").isNotNull() & (F.col("rank") <= F.col("top_k"))).select(
         "request_id", F.col("rank").cast("int").alias("rank"), "filename", F.col("score").cast("double").alias("score")
     )
