@@ -39,8 +39,9 @@ CACHED_WORDS = 1_000_000
 # Words that address the reader in English, German, French and Spanish.
 ADDRESS = frozenset("you your yours yourself u ur du dich dir dein deine ihr euch tu te toi ton ta tes vous votre vos tú ti tus usted ustedes vosotros".split())
 DISGUISE = str.maketrans("013457@$!|", "oieastasil")
-INSULT, ADDRESSES, CAPITALS, DISGUISED = 1, 2, 4, 8
-FEATURES = ["density", "found", "variety", "near_address", "address", "capitals", "disguised", "exclamations", "punctuation", "words"]
+# Kinds of words; higher bits hold how typical a word is of toxic texts.
+INSULT, ADDRESSES, CAPITALS, DISGUISED, STRENGTH = 1, 2, 4, 8, 16
+FEATURES = ["density", "weighted", "strongest", "found", "variety", "near_address", "address", "capitals", "disguised", "exclamations", "punctuation", "words"]
 
 
 def plain(word: bytes) -> tuple[str, bool]:
@@ -63,14 +64,16 @@ def beginnings(word: str) -> list[str]:
 class TextFeatures:
     """Computes the features of texts; knows each word's kind after one look."""
 
-    def __init__(self, lexicon: list[str]):
-        self.lexicon = frozenset(lexicon)
+    def __init__(self, lexicon: dict[str, float]):
+        self.lexicon = lexicon
         self.kinds: dict[bytes, int] = {}
 
     def kind(self, word: bytes) -> int:
         text, disguised = plain(word)
+        strength = max(self.lexicon.get(b, 0) for b in beginnings(text))
         return (
-            INSULT * (not self.lexicon.isdisjoint(beginnings(text)))
+            STRENGTH * round(10 * strength)
+            + INSULT * (strength > 0)
             + ADDRESSES * (text in ADDRESS)
             + CAPITALS * (len(text) > 1 and word.isupper())
             + DISGUISED * disguised
@@ -82,15 +85,18 @@ class TextFeatures:
             self.kinds = {}
         for w in set(words).difference(self.kinds):
             self.kinds[w] = self.kind(w)
-        kinds = np.fromiter(map(self.kinds.__getitem__, words), dtype=np.uint8, count=len(words))
+        kinds = np.fromiter(map(self.kinds.__getitem__, words), dtype=np.int32, count=len(words))
         n = max(1, len(words))
         insults, address = np.flatnonzero(kinds & INSULT), np.flatnonzero(kinds & ADDRESSES)
         after = np.searchsorted(address, insults)
         bounds = np.concatenate([[-1000], address, [len(words) + 1000]])
         near = np.minimum(insults - bounds[after], bounds[after + 1] - insults) <= 5
         marks = sum(text.count(c) for c in (b",", b".", b"?", b";", b":", b"*", b"#", b"$"))
+        strengths = kinds[insults] // STRENGTH
         return [
             1000 * len(insults) / n,
+            100 * float(strengths.sum()) / n,
+            float(strengths.max(initial=0)),
             float(len(insults)),
             float(len({plain(words[i])[0] for i in insults[:1000]})),
             1000 * float(near.sum()) / n,
@@ -103,7 +109,7 @@ class TextFeatures:
         ]
 
 
-def features(docs: DataFrame, lexicon: list[str]) -> DataFrame:
+def features(docs: DataFrame, lexicon: dict[str, float]) -> DataFrame:
     """``docs`` with feature columns in place of the column ``text``."""
     kept = [f for f in docs.schema.fields if f.name != "text"]
 
@@ -116,9 +122,9 @@ def features(docs: DataFrame, lexicon: list[str]) -> DataFrame:
     return docs.mapInArrow(run, T.StructType([*kept, *[T.StructField(f, T.DoubleType()) for f in FEATURES]]))
 
 
-def learn_lexicons(labelled: DataFrame) -> tuple[list[str], list[str], list[str]]:
+def learn_lexicons(labelled: DataFrame) -> tuple[dict[str, float], ...]:
     """Word beginnings typical of toxic texts in ``labelled`` (text, label,
-    half): those learned from half 0, from half 1, and from both."""
+    half), and how much they are: those learned from half 0, from half 1, and from both."""
 
     def run(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in rows:
@@ -131,15 +137,16 @@ def learn_lexicons(labelled: DataFrame) -> tuple[list[str], list[str], list[str]
     stems = labelled.select("text", "label", "half").mapInArrow(run, "stem string, kind int")
     counts = stems.groupBy("stem").agg(*[F.count_if(F.col("kind") == k).alias(f"n{k}") for k in range(4)])
 
-    def typical(halves: tuple[int, ...]) -> Column:
+    def strength(halves: tuple[int, ...]) -> Column:
         toxic, other = (sum((F.col(f"n{2 * h + label}") for h in halves), F.lit(0)) for label in (1, 0))
         all_toxic, all_other = (sum(sizes.get((h, label), 0) for h in halves) for label in (1, 0))
         ratio = (toxic + 0.5) / (all_toxic + 1) / ((other + 0.5) / (all_other + 1))
-        return (toxic >= max(2, MIN_SHARE * all_toxic)) & (ratio >= MIN_RATIO)
+        return F.when((toxic >= max(2, MIN_SHARE * all_toxic)) & (ratio >= MIN_RATIO), F.ln(ratio))
 
-    chosen = counts.select("stem", (F.col("n1") + F.col("n3")).alias("toxic"), *[typical(h).alias(f"in{i}") for i, h in enumerate([(0,), (1,), (0, 1)])])
-    rows = chosen.filter("in0 or in1 or in2").orderBy(F.desc("toxic"), "stem").limit(LEXICON_SIZE).collect()
-    return tuple([r["stem"] for r in rows if r[f"in{i}"]] for i in range(3))
+    strengths = [strength(h).alias(f"s{i}") for i, h in enumerate([(0,), (1,), (0, 1)])]
+    typical = counts.select("stem", (F.col("n1") + F.col("n3")).alias("toxic"), *strengths).filter("coalesce(s0, s1, s2) is not null")
+    rows = typical.orderBy(F.desc("toxic"), "stem").limit(LEXICON_SIZE).collect()
+    return tuple({r["stem"]: r[f"s{i}"] for r in rows if r[f"s{i}"]} for i in range(3))
 
 
 @dataclass
@@ -147,7 +154,7 @@ class ToxicityModel:
     """A fitted lexicon, trees and calibration; ``trees`` is None if the labels
     named one class only, and then every score is ``rate``."""
 
-    lexicon: list[str]
+    lexicon: dict[str, float]
     trees: PipelineModel | None
     calibration: IsotonicRegressionModel | None
     rate: float
@@ -187,7 +194,7 @@ def train(labelled: DataFrame, key: str = "doc_id", text: str = "text", label: s
     trees = Pipeline(
         stages=[
             VectorAssembler(inputCols=FEATURES, outputCol="features"),
-            GBTClassifier(labelCol="label", featuresCol="features", maxDepth=3, maxIter=12, stepSize=0.3, seed=7),
+            GBTClassifier(labelCol="label", featuresCol="features", maxDepth=4, maxIter=20, stepSize=0.3, seed=7),
         ]
     ).fit(fit)
     calibration = IsotonicRegression(featuresCol="margin", labelCol="label").fit(_margins(trees.transform(check)))
