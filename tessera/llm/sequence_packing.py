@@ -17,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.common import durable, text_bytes
+from tessera.llm.common import durable
 from tessera.llm.tokens import encoder
 
 LENGTH = 2048
@@ -32,22 +32,13 @@ def _encoded(docs: DataFrame, key: str, text: str, tokenizer: str, end_id: int)
         enc, part, place = encoder(tokenizer), TaskContext.get().partitionId(), 0
         end = np.array([end_id], dtype=enc.dtype).tobytes()
         for b in rows:
-            texts = text_bytes(b.column("text"))
-            for at in range(0, len(texts), 2000):
-                ids = [i + end for i in enc.encode(texts[at : at + 2000])]
-                sizes = np.array([len(i) // enc.dtype.itemsize for i in ids], dtype=np.int64)
-                places = place + np.cumsum(sizes) - sizes
-                place += int(sizes.sum())
-                yield pa.record_batch(
-                    [
-                        b.column("key").slice(at, len(ids)),
-                        pa.array(np.full(len(ids), part, dtype=np.int32)),
-                        pa.array(places),
-                        pa.array(sizes),
-                        pa.array(ids, pa.binary()),
-                    ],
-                    names=["key", "part", "place", "size", "ids"],
-                )
+            ids = [i + end for i in enc.encode(b.column("text"))]
+            sizes = np.array([len(i) // enc.dtype.itemsize for i in ids], dtype=np.int64)
+            places = place + np.cumsum(sizes) - sizes
+            place += int(sizes.sum())
+            parts = np.full(len(ids), part, dtype=np.int32)
+            columns = [b.column("key"), pa.array(parts), pa.array(places), pa.array(sizes), pa.array(ids, pa.binary())]
+            yield pa.record_batch(columns, names=["key", "part", "place", "size", "ids"])
 
     source = docs.select(F.col(key).cast("long").alias("key"), F.col(text).cast("string").alias("text"))
     return source.mapInArrow(run, "key long, part int, place long, size long, ids binary")

@@ -20,7 +20,6 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.common import text_bytes
 from tessera.llm.tokens import encoder
 from tessera.session import scratch_folder
 
@@ -135,14 +134,12 @@ def write_tokens(
             return pa.record_batch([pa.array([v], f.type) for v, f in zip(row, SHARD, strict=True)], schema=SHARD)
 
         for b in rows:
-            names, texts = b.column("key").to_pylist(), text_bytes(b.column("text"))
-            for at in range(0, len(texts), 500):
-                for k, i in zip(names[at : at + 500], enc.encode(texts[at : at + 500]), strict=True):
-                    keys.append(k)
-                    ids.append(i + end)
-                    held += len(i)
-                    if held >= shard_bytes:
-                        yield flush()
+            for k, i in zip(b.column("key").to_pylist(), enc.encode(b.column("text")), strict=True):
+                keys.append(k)
+                ids.append(i + end)
+                held += len(i)
+                if held >= shard_bytes:
+                    yield flush()
         if keys:
             yield flush()
 

@@ -10,14 +10,19 @@ from __future__ import annotations
 
 import json
 import os
-import re
+from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-CACHED_PIECES = 400_000
+CACHED_PIECES = 600_000
+CACHED_WORDS = 1_000_000
+# Marks that end a word; both kinds of tokenizer cut before a run of them.
+MARKS = b".,;:!?%&$*#|"
 # A space between white space: there, the pieces of a byte-level text depend on each other.
-INNER_SPACE = re.compile(r"\s \s")
+INNER_SPACE = r"[\s\pZ\x0B\x1C-\x1F\x{85}] [\s\pZ\x0B\x1C-\x1F\x{85}]"
 
 
 class TextEncoder:
@@ -32,39 +37,72 @@ class TextEncoder:
         with open(path, encoding="utf-8") as file:
             steps = json.load(file)
         self.drops_space = '"invert": true' in json.dumps(steps["pre_tokenizer"])
-        self.special = [t["content"].encode() for t in steps.get("added_tokens") or []]
+        self.special = [t["content"] for t in steps.get("added_tokens") or []]
         self.known: dict[bytes, bytes] = {}
+        self.words: dict[bytes, bytes] = {}
 
-    def _encode(self, texts: list[bytes]) -> list[bytes]:
+    def _whole(self, texts: list[bytes]) -> list[bytes]:
+        """Ids straight from the tokenizer."""
         plain = [t.decode("utf-8", "replace") for t in texts]
         found = self.tokenizer.encode_batch(plain, add_special_tokens=False)
         return [np.array(e.ids, dtype=self.dtype).tobytes() for e in found]
 
-    def pieces(self, text: bytes) -> list[bytes]:
-        """The text cut where the tokenizer always cuts; one piece if unsure."""
+    def _learn(self, new: set[bytes]) -> dict[bytes, bytes]:
+        """Ids of new pieces. Words of Latin letters are looked up without the
+        marks that follow them, and in lower case if the tokenizer lowers it."""
+        if len(self.words) > CACHED_WORDS:
+            self.words = {}
+        parts = {}
+        for piece in new:
+            word = piece.rstrip(MARKS)
+            plain = word.decode("utf-8", "replace")
+            if plain.lstrip(" ").isalpha() and max(plain) < "\u0180" and "\u0130" not in plain:
+                parts[piece] = (plain.lower().encode() if self.drops_space else word, piece[len(word) :])
+            else:
+                parts[piece] = (piece, b"")
+        fresh = list({p for pair in parts.values() for p in pair if p}.difference(self.words))
+        self.words.update(zip(fresh, self._whole(fresh), strict=True))
+        found = {piece: self.words[word] + (self.words[marks] if marks else b"") for piece, (word, marks) in parts.items() if word}
+        for p in fresh:
+            if len(p) > 200:
+                del self.words[p]
+        return found | {piece: b"" for piece, (word, _) in parts.items() if not word}
+
+    def _piece_ids(self, pieces: pa.Array, before: bytes) -> pa.Array:
+        """The ids of each piece, with ``before`` in front of it. Each different
+        piece is looked up once."""
+        coded = pieces.dictionary_encode()
+        different = [before + p for p in coded.dictionary.cast(pa.binary()).to_pylist()]
+        ids = list(map(self.known.get, different))
+        gaps = [i for i, x in enumerate(ids) if x is None]
+        learned = self._learn({different[i] for i in gaps})
+        for i in gaps:
+            ids[i] = learned[different[i]]
+        if len(self.known) > CACHED_PIECES:
+            self.known = {}
+        self.known.update((p, i) for p, i in learned.items() if len(p) <= 200)
+        return pa.array(ids, pa.binary()).take(coded.indices)
+
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        """The ids of each text; none for null."""
+        texts = pc.fill_null(texts, "")
+        cut = pc.ascii_split_whitespace(texts) if self.drops_space else pc.split_pattern(texts, " ")
+        ids = self._piece_ids(cut.flatten(), b"" if self.drops_space else b" ")
+        ends = np.frombuffer(ids.buffers()[1], dtype=np.int32)[ids.offset :]
+        data = memoryview(ids.buffers()[2] or b"")
+        bounds = cut.offsets.to_numpy() - cut.offsets[0].as_py()
         if self.drops_space:
-            return text.split()
-        if any(s in text for s in self.special) or INNER_SPACE.search(text.decode("utf-8", "replace")):
-            return [text]
-        first, *rest = text.split(b" ")
-        return [first, *[b" " + p for p in rest]]
-
-    def encode(self, texts: list[bytes]) -> list[bytes]:
-        """The ids of each text."""
-        out: list[bytes] = []
-        cut = [self.pieces(t) for t in texts]
-        for at in range(0, len(cut), 256):
-            part = cut[at : at + 256]
-            new = set().union(*part).difference(self.known)
-            if len(self.known) + len(new) > CACHED_PIECES:
-                self.known = {}
-                new = set().union(*part)
-            fresh = list(new)
-            self.known.update(zip(fresh, self._encode(fresh), strict=True))
-            out += [b"".join(map(self.known.__getitem__, p)) for p in part]
-            for p in fresh:
-                if len(p) > 200:
-                    del self.known[p]
+            return [bytes(data[a:b]) for a, b in pairwise(ends[bounds].tolist())]
+        # The first piece of a text has no space before it.
+        first = self._piece_ids(pc.list_element(cut, 0), b"").to_pylist() if len(cut) else []
+        rest = zip(first, ends[bounds[:-1] + 1].tolist(), ends[bounds[1:]].tolist(), strict=True)
+        out = [f + bytes(data[a:b]) for f, a, b in rest]
+        unsure = pc.match_substring_regex(texts, INNER_SPACE)
+        for mark in self.special:
+            unsure = pc.or_(unsure, pc.match_substring(texts, mark))
+        at = np.flatnonzero(unsure.to_numpy(zero_copy_only=False))
+        for i, whole in zip(at, self._whole([texts[int(i)].as_py().encode() for i in at]), strict=True):
+            out[i] = whole
         return out
 
 
