@@ -30,6 +30,7 @@ from tessera.llm.common import carried, durable, text_bytes
 # Bounds of the labelled sample and of the lexicon.
 LABELLED_DOCUMENTS = 20_000
 LEXICON_SIZE = 5_000
+SAMPLE_TASKS = 8
 # A word beginning joins the lexicon if this share of toxic texts holds it, and toxic texts this many times as often as others.
 MIN_SHARE = 0.01
 MIN_RATIO = 10.0
@@ -183,7 +184,7 @@ def train(labelled: DataFrame, key: str = "doc_id", text: str = "text", label: s
     total = rows.count()
     draw = F.pmod(F.xxhash64("key", F.lit("toxicity")), F.lit(1_000_000)) * F.lit(total / 1e6 / limit)
     halves = F.pmod(F.xxhash64("text"), F.lit(2)).cast("int")
-    sample = durable(rows.filter(draw < 1).dropDuplicates(["text"]).withColumn("half", halves))
+    sample = durable(rows.filter(draw < 1).dropDuplicates(["text"]).withColumn("half", halves).coalesce(SAMPLE_TASKS))
     rate = sample.agg(F.avg("label")).first()[0] or 0.0
     first, second, lexicon = learn_lexicons(sample)
     rest = sample.withColumn("checks", F.pmod(F.xxhash64("text", F.lit(1)), F.lit(10)) < 3).drop("key")
