@@ -32,7 +32,7 @@ from tessera.llm.common import block_count, carried, text_bytes, with_row
 WINDOW = 35
 PERIOD = 21
 COVER = (0, 1, 4, 14, 16)
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 10 << 20
 # Odd multipliers of the two rolling hashes of a window.
 BASES = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
 
@@ -85,10 +85,10 @@ class Block:
         return np.flatnonzero((np.cumsum(marks[:-1]) > 0) & (self.left >= self.window))
 
     def windows(self, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Two signed hashes of the whole window from each start."""
+        """Signed hashes, 64 and 32 bits long, of the whole window from each start."""
         first = self.rolling(self.hashes, BASES[0], self.window, starts)
         second = self.rolling(_mixed(self.hashes), BASES[1], self.window, starts)
-        return first.view(np.int64), second.view(np.int64)
+        return first.view(np.int64), (second >> np.uint64(32)).astype(np.uint32).view(np.int32)
 
     def covered(self, starts: np.ndarray) -> np.ndarray:
         """Marks the words of the windows from ``starts``."""
@@ -147,8 +147,8 @@ def remove_repeats(
     def cut(group: pa.Table, shared: pa.Table) -> pa.Table:
         b = Block(text_bytes(group["text"]), window)
         starts = np.flatnonzero(b.left >= window)
-        first, second = b.windows(starts)
-        starts = starts[np.isin(first, shared["first"].to_numpy()) & np.isin(second, shared["second"].to_numpy())]
+        hashes = b.rolling(b.hashes, BASES[0], window, starts).view(np.int64)
+        starts = starts[np.isin(hashes, shared["first"].to_numpy())]
         gone = b.covered(starts)
         kept, removed = [], []
         for words, end, size in zip(b.words, b.ends, b.sizes, strict=True):
@@ -169,9 +169,9 @@ def remove_repeats(
     found = by_block.applyInArrow(anchors, "block int, anchor long, again boolean")
     shared = _elsewhere(found, ["anchor"])
     found = by_block.cogroup(shared.groupBy("block")).applyInArrow(
-        windows, "block int, first long, second long, again boolean"
+        windows, "block int, first long, second int, again boolean"
     )
-    shared = _elsewhere(found, ["first", "second"])
+    shared = _elsewhere(found, ["first", "second"]).select("block", "first")
     return by_block.cogroup(shared.groupBy("block")).applyInArrow(
         cut, with_row(dealt, "n_words long, n_removed long, kept string, kept_sha256 string")
     )
