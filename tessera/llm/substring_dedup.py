@@ -32,7 +32,7 @@ from tessera.llm.common import block_count, carried, text_bytes, with_row
 WINDOW = 35
 PERIOD = 21
 COVER = (0, 1, 4, 14, 16)
-BLOCK_BYTES = 10 << 20
+BLOCK_BYTES = 6 << 20
 # Odd multipliers of the two rolling hashes of a window.
 BASES = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
 
@@ -48,12 +48,11 @@ class Block:
 
     def __init__(self, texts: list[bytes], window: int):
         self.window = window
-        self.words = [t.split() for t in texts]
-        self.sizes = np.array([len(w) for w in self.words], dtype=np.int64)
+        hashes = [np.fromiter(map(xxhash.xxh3_64_intdigest, t.split()), dtype=np.uint64) for t in texts]
+        self.sizes = np.array([len(h) for h in hashes], dtype=np.int64)
         self.ends = np.cumsum(self.sizes)
-        n = int(self.sizes.sum())
-        digests = (xxhash.xxh3_64_intdigest(w) for words in self.words for w in words)
-        self.hashes = np.fromiter(digests, dtype=np.uint64, count=n)
+        self.hashes = np.concatenate([np.zeros(0, np.uint64), *hashes])
+        n = len(self.hashes)
         self.at = np.arange(n) - np.repeat(self.ends - self.sizes, self.sizes)
         self.left = np.repeat(self.sizes, self.sizes) - self.at
 
@@ -145,14 +144,15 @@ def remove_repeats(
         return _table({"block": block, "first": first[at], "second": second[at], "again": ~new[at + 1]})
 
     def cut(group: pa.Table, shared: pa.Table) -> pa.Table:
-        b = Block(text_bytes(group["text"]), window)
+        texts = text_bytes(group["text"])
+        b = Block(texts, window)
         starts = np.flatnonzero(b.left >= window)
         hashes = b.rolling(b.hashes, BASES[0], window, starts).view(np.int64)
         starts = starts[np.isin(hashes, shared["first"].to_numpy())]
         gone = b.covered(starts)
         kept, removed = [], []
-        for words, end, size in zip(b.words, b.ends, b.sizes, strict=True):
-            lost = gone[end - size : end]
+        for body, end, size in zip(texts, b.ends, b.sizes, strict=True):
+            words, lost = body.split(), gone[end - size : end]
             removed.append(int(lost.sum()))
             kept.append(b" ".join(words if not removed[-1] else [w for w, x in zip(words, lost, strict=True) if not x]))
         return pa.table(

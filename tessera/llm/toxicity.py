@@ -36,7 +36,7 @@ MIN_SHARE = 0.01
 MIN_RATIO = 10.0
 BEGINNINGS = (4, 5, 6, 7, 8)
 THRESHOLD = 0.3
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 400_000
 # Words that address the reader in English, German, French and Spanish.
 ADDRESS = frozenset("you your yours yourself u ur du dich dir dein deine ihr euch tu te toi ton ta tes vous votre vos tú ti tus usted ustedes vosotros".split())
 DISGUISE = str.maketrans("013457@$!|", "oieastasil")
