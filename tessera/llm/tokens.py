@@ -17,8 +17,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-CACHED_PIECES = 600_000
-CACHED_WORDS = 1_000_000
+CACHED_PIECES = 400_000
+CACHED_WORDS = 600_000
+# Texts encoded at a time.
+TEXTS = 3_000
 # Marks that end a word; both kinds of tokenizer cut before a run of them.
 MARKS = b".,;:!?%&$*#|"
 # A space between white space: there, the pieces of a byte-level text depend on each other.
@@ -85,6 +87,9 @@ class TextEncoder:
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         """The ids of each text; none for null."""
+        return [i for at in range(0, len(texts), TEXTS) for i in self._some(texts.slice(at, TEXTS))]
+
+    def _some(self, texts: pa.Array) -> list[bytes]:
         texts = pc.fill_null(texts, "")
         cut = pc.ascii_split_whitespace(texts) if self.drops_space else pc.split_pattern(texts, " ")
         ids = self._piece_ids(cut.flatten(), b"" if self.drops_space else b" ")
