@@ -2,40 +2,42 @@
 
 A case file holds one ``<case>`` root with ``name`` (title), ``AustLII``
 (source URL), ``catchphrases/catchphrase*`` and ``sentences/sentence*``.
-Parsing is Spark's own ``from_xml`` under a declared schema; a file that is
-not a single well-formed ``<case>`` document is rejected, never fatal.
+A standard XML parser reads the files, batch by batch; a file that is not a
+single well-formed ``<case>`` document is rejected, never fatal.
 """
 
 from __future__ import annotations
 
+from xml.etree import ElementTree
+
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.functions.text import base_name, strip_control_chars
 
-CASE_SCHEMA = T.StructType([
-    T.StructField("name", T.StringType()),
-    T.StructField("AustLII", T.StringType()),
-    T.StructField("catchphrases", T.StructType([T.StructField("catchphrase", T.ArrayType(T.StringType()))])),
-    T.StructField("sentences", T.StructType([T.StructField("sentence", T.ArrayType(T.StringType()))])),
-    T.StructField("_corrupt_record", T.StringType()),
+PARSED = T.StructType([
+    T.StructField("status", T.StringType()),
+    T.StructField("title", T.StringType()),
+    T.StructField("austlii", T.StringType()),
+    T.StructField("catchphrase", T.ArrayType(T.StringType())),
+    T.StructField("sentence", T.ArrayType(T.StringType())),
 ])
 
-# The catchphrases container read as one raw text, for line-based splitting.
-CATCHPHRASE_TEXT_SCHEMA = T.StructType([
-    T.StructField("catchphrases", T.StringType()),
-    T.StructField("_corrupt_record", T.StringType()),
-])
 
-XML_OPTIONS = {"ignoreSurroundingSpaces": "false", "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}
+def _root(xml: str | None) -> ElementTree.Element | None:
+    """The root of a well-formed ``<case>`` document, else None."""
+    try:
+        root = ElementTree.fromstring(xml or "")
+    except (ElementTree.ParseError, ValueError):
+        return None
+    return root if root.tag == "case" else None
+
 
-# Prolog, comments and a document type may precede the root; only white
-# space and comments may follow it.
-_MISC = r"(?:\s|<!--(?:(?!-->).)*-->|<\?(?:(?!\?>).)*\?>)*"
-ROOT_IS_CASE = r"(?s)\A(?:\s|<\?(?:(?!\?>).)*\?>|<!--(?:(?!-->).)*-->|<!DOCTYPE[^>]*>)*<case(?:\s[^>]*)?>"
-ENDS_AFTER_ROOT = r"(?s)(?:</case\s*>|<case(?:\s[^>]*)?/>)" + _MISC + r"\z"
-INLINE_TAG = r"<[^>]*>"
+def _text(element: ElementTree.Element | None) -> str:
+    """All text inside an element, that of inline markup included."""
+    return "" if element is None else "".join(element.itertext())
 
 
 def select_case_files(case_files: DataFrame) -> DataFrame:
@@ -46,50 +48,42 @@ def select_case_files(case_files: DataFrame) -> DataFrame:
     return case_files.select("*", base_name("path").alias("filename"), selected.alias("selected"))
 
 
-def well_formed(xml) -> F.Column:
-    """Structural checks ``from_xml`` does not make: the root is ``case``,
-    it occurs once, and nothing but comments follows it."""
-    x = F.col(xml) if isinstance(xml, str) else xml
-    return x.rlike(ROOT_IS_CASE) & x.rlike(ENDS_AFTER_ROOT) & (F.size(F.split(x, r"<case[\s>/]")) == 2)
-
-
 def parse_cases(selected: DataFrame) -> DataFrame:
     """Typed fields of each selected file. Adds status ('ok' or 'rejected')
     and title, austlii, catchphrase, sentence (NULL when rejected).
 
-    Sentences keep the text of inline markup and lose characters below
+    Texts keep the text of inline markup; sentences lose characters below
     U+0020; empty catchphrases are dropped; a missing container is []."""
-    c = F.from_xml(F.col("xml"), CASE_SCHEMA, XML_OPTIONS)
-    parsed = selected.withColumn("_c", c)
-    ok = F.col("_c").isNotNull() & F.col("_c._corrupt_record").isNull() & well_formed("xml")
-    catch = F.filter(
-        F.coalesce(F.col("_c.catchphrases.catchphrase"), F.array().cast("array<string>")),
-        lambda x: x.isNotNull() & (x != ""),
-    )
-    sent = F.transform(
-        F.coalesce(F.col("_c.sentences.sentence"), F.array().cast("array<string>")),
-        lambda s: strip_control_chars(F.regexp_replace(F.coalesce(s, F.lit("")), INLINE_TAG, "")),
-    )
 
-    def when_ok(v):
-        return F.when(F.col("status") == "ok", v)
+    def fields(xml: str | None) -> tuple:
+        root = _root(xml)
+        if root is None:
+            return "rejected", None, None, None, None
+        phrases = [_text(e) for e in root.iterfind("catchphrases/catchphrase")]
+        return "ok", _text(root.find("name")), _text(root.find("AustLII")), [p for p in phrases if p], [
+            _text(e) for e in root.iterfind("sentences/sentence")]
 
-    return (
-        parsed.withColumn("status", F.when(ok, F.lit("ok")).otherwise(F.lit("rejected")))
-        .withColumn("title", when_ok(F.coalesce(F.col("_c.name"), F.lit(""))))
-        .withColumn("austlii", when_ok(F.coalesce(F.col("_c.AustLII"), F.lit(""))))
-        .withColumn("catchphrase", when_ok(catch))
-        .withColumn("sentence", when_ok(sent))
-        .drop("_c")
-    )
+    @F.pandas_udf(PARSED)
+    def parse(xml: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([fields(x) for x in xml], columns=PARSED.names, dtype=object)
+
+    # Not repeated where a status filter is pushed down.
+    parsed = selected.withColumn("_c", parse.asNondeterministic()("xml"))
+    columns = {f: F.col(f"_c.{f}") for f in PARSED.names}
+    columns["sentence"] = F.transform("_c.sentence", strip_control_chars)
+    return parsed.withColumns(columns).drop("_c")
 
 
 def catchphrases_by_line(cases: DataFrame) -> DataFrame:
     """Catchphrases as older indexes hold them: the whole text of
     the first container cut at LF, empty pieces dropped, indentation kept."""
-    raw = F.from_xml(F.col("xml"), CATCHPHRASE_TEXT_SCHEMA, XML_OPTIONS)["catchphrases"]
-    text = F.regexp_replace(F.coalesce(raw, F.lit("")), INLINE_TAG, "")
-    return cases.select("*", F.filter(F.split(text, "\n", -1), lambda x: x != "").alias("catchphrase_lines"))
+
+    @F.pandas_udf("string")
+    def container(xml: pd.Series) -> pd.Series:
+        roots = map(_root, xml)
+        return pd.Series(["" if r is None else _text(r.find("catchphrases")) for r in roots], dtype=object)
+
+    return cases.select("*", F.filter(F.split(container("xml"), "\n", -1), lambda x: x != "").alias("catchphrase_lines"))
 
 
 def case_sentences(cases: DataFrame) -> DataFrame:

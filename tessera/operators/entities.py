@@ -135,11 +135,14 @@ RESPONSE_SCHEMA = T.StructType([
 
 
 def parse_responses(responses: DataFrame) -> DataFrame:
-    """Adds ``valid`` (the response is a JSON object) and ``tokens``: all
+    """Adds ``valid`` (the response is one valid JSON value) and ``tokens``: all
     token objects of all sentences in order (NULL when not valid)."""
+    # The parser stops after the first value; inside brackets it has to read on.
+    whole = F.try_parse_json(F.concat(F.lit("["), F.col("response"), F.lit("]")))
+    one = whole.isNotNull() & F.try_variant_get(whole, "$[1]", "variant").isNull()
+    valid = F.coalesce(F.try_parse_json("response").isNotNull() & one, F.lit(False))
     j = F.from_json(F.col("response"), RESPONSE_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt_record"})
     with_j = responses.withColumn("_j", j)
-    valid = F.col("_j").isNotNull() & F.col("_j._corrupt_record").isNull()
     toks = F.flatten(F.transform(F.coalesce(F.col("_j.sentences"), F.array()), lambda s: F.coalesce(s["tokens"], F.array())))
     return with_j.select(
         *[c for c in responses.columns], valid.alias("valid"), F.when(valid, toks).alias("tokens")

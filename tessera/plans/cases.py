@@ -17,19 +17,17 @@ def _case_files(spark, root):
     return spread(read_table(spark, root, "case_files"))
 
 
+def _parsed_selected(spark, root) -> DataFrame:
+    return ST.loads(_case_files(spark, root))
+
+
 def _loads(spark, root) -> DataFrame:
-    """Selected files parsed once and checkpointed: the parse runs in
-    parallel after the scan is spread, no status filter is pushed below it,
-    and every later branch of a plan reads the parsed rows instead of
-    parsing again."""
+    """Selected files parsed once and checkpointed, without the raw XML, for
+    jobs with several branches over them."""
     from tessera.session import checkpoint_root
 
     checkpoint_root(spark)
-    return ST.loads(_case_files(spark, root)).checkpoint()
-
-
-def _parsed_selected(spark, root) -> DataFrame:
-    return _loads(spark, root)
+    return _parsed_selected(spark, root).drop("xml").checkpoint()
 
 
 def _ok(spark, root) -> DataFrame:
@@ -153,12 +151,12 @@ def index_cases(spark: SparkSession, root: str) -> DataFrame:
 
 def upsert_cases(spark: SparkSession, root: str) -> DataFrame:
     """Which load of each file name is current, with load counts."""
-    return ST.upsert_summary(_loads(spark, root))
+    return ST.upsert_summary(_parsed_selected(spark, root))
 
 
 def ingest_report(spark: SparkSession, root: str) -> DataFrame:
     """Created, updated or rejected, per selected load."""
-    return ST.ingest_report(_loads(spark, root))
+    return ST.ingest_report(_parsed_selected(spark, root))
 
 
 def case_change_log(spark: SparkSession, root: str) -> DataFrame:

@@ -75,7 +75,7 @@ def write_ngram_report(index: DataFrame, path: str) -> None:
 
 def write_stats_report(stats: DataFrame, path: str) -> None:
     """One headerless text file of ``url,minB,maxB,meanB,varianceB`` lines."""
-    format_stats_line(stats).withColumnRenamed("report_line", "value").coalesce(1).write.mode("error").text(path)
+    format_stats_line(stats).withColumnRenamed("report_line", "value").repartition(1).write.mode("error").text(path)
 
 
 def write_json_lines(df: DataFrame, path: str, doc_col: str = "doc") -> None:

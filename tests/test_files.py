@@ -48,21 +48,21 @@ def test_ngram_report_from_text_folder(spark, folder):
 def test_stats_report_from_log_folder(spark, folder):
     logdir = os.path.join(folder, "logs")
     os.makedirs(logdir)
-    # Made-up log lines with mixed line endings, as raw files may hold them.
-    write(f"{logdir}/access.log",
-          "http://a.example,/x,GET,231KB\n\r\nhttp://a.example,/y,GET,21KB\nhttp://b.example,/z,GET,3B\r\n"
-          "http://b.example,/z,GET,238B\n\r\nhttp://c.example,/q,GET,431MB\nhttp://c.example,/q,GET,29MB\n"
-          "http://c.example,/q,GET,32MB")
+    # Made-up log lines with mixed line endings and blank lines, as raw files may hold them.
+    sizes = {"http://north.test": [5, 7, 7, 900], "http://south.test": [64 << 10, 3 << 20]}
+    named = ["5B", "7B", "7B", "900B"], ["64KB", "3MB"]
+    lines = [f"{url},/page,GET,{size}" for url, group in zip(sizes, named) for size in group]
+    write(f"{logdir}/access.log", lines[0] + "\n\r\n" + "\r\n".join(lines[1:4]) + "\n" + "\r\n\r\n".join(lines[4:]))
     stats = logs.payload_stats(logs.parsed_requests(files.read_log_lines(spark, logdir)))
     out = os.path.join(folder, "report")
     files.write_stats_report(stats, out)
     part = [f for f in os.listdir(out) if f.startswith("part-")]
     got = sorted("".join(open(os.path.join(out, f)).read() for f in part).splitlines())
-    assert got == [
-        "http://a.example,21504B,236544B,129024B,11560550400B",
-        "http://b.example,3B,238B,120B,13806B",
-        "http://c.example,30408704B,451936256B,171966464B,39193191483703296B",
-    ]
+    want = []
+    for url, s in sizes.items():
+        mean = sum(s) // len(s)
+        want.append(f"{url},{min(s)}B,{max(s)}B,{mean}B,{sum((x - mean) ** 2 for x in s) // len(s)}B")
+    assert got == want
 
 
 def test_xml_folder_selection(spark, folder):
@@ -92,3 +92,38 @@ def test_postings_and_answers_writers(spark, folder):
     reqs = spark.createDataFrame([(1, "any", "vale", None, None)], "request_id bigint, kind string, query string, field string, top_k int")
     search.write_answers(search.answer_requests(post, rows, reqs), f"{folder}/answers")
     assert [r.filename for r in spark.read.parquet(f"{folder}/answers").collect()] == ["a.xml"]
+
+
+def test_xml_text_as_a_standard_parser_reads_it(spark):
+    """Cases made up to hold markup, entities and structure that are easy to misread."""
+    def case(body):
+        return f"<case>{body}</case>"
+
+    good = {
+        case("<sentences><sentence>if a &lt; b and c &gt; d then</sentence></sentences>"): ("", "if a < b and c > d then"),
+        case("<name>A <i>v</i> B</name><sentences><sentence><![CDATA[x <y> z]]></sentence></sentences>"): ("A v B", "x <y> z"),
+        case("<name>N</name>") + "\n" * 100_000: ("N", None),
+        "\ufeff" + case("<name>N</name>"): ("N", None),
+        case("<!-- <case x --><name>N</name><case/>"): ("N", None),
+        '<!DOCTYPE case [<!ENTITY co "Co &amp; Sons">]>' + case("<name>&co;</name>"): ("Co & Sons", None),
+    }
+    bad = ["", None, case("a & b"), case("") + " junk </case>", "<cases/>", "<case>"]
+    rows = [(i, x) for i, x in enumerate([*good, *bad])]
+    parsed = cases.parse_cases(spark.createDataFrame(rows, "file_id long, xml string")).orderBy("file_id").collect()
+    assert [(r.title, r.sentence[0] if r.sentence else None) for r in parsed[: len(good)]] == list(good.values())
+    assert {r.status for r in parsed[: len(good)]} == {"ok"}
+    assert {r.status for r in parsed[len(good) :]} == {"rejected"}
+    first = case("<catchphrases>a &lt;b&gt;\n<catchphrase>c</catchphrase></catchphrases><catchphrases>z</catchphrases>")
+    by_line = cases.catchphrases_by_line(spark.createDataFrame([(first,)], "xml string")).first()
+    assert by_line.catchphrase_lines == ["a <b>", "c"]
+
+
+def test_json_validity(spark):
+    from tessera.operators.entities import parse_responses
+
+    valid = ['{"sentences":[]}', "[]", "42", '{"sentences":{}}', " {} "]
+    invalid = ["", '{"a":1} junk', "{'a':1}", '{"a":NaN}', '{"a":', "1,2", None]
+    rows = spark.createDataFrame([(i, x) for i, x in enumerate(valid + invalid)], "response_id int, response string")
+    got = parse_responses(rows).orderBy("response_id").collect()
+    assert [r.valid for r in got] == [True] * len(valid) + [False] * len(invalid)
+    assert [r.tokens for r in got] == [[]] * len(valid) + [None] * len(invalid)
