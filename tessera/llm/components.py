@@ -24,7 +24,7 @@ def components(links: DataFrame) -> DataFrame:
     while True:
         state = tree.agg(F.count("*"), F.sum(F.xxhash64("node", "root").cast("decimal(38,0)"))).first()
         if state == before or not state[0]:
-            return tree
+            return tree.union(tree.select("root", "root")).distinct()
         before = state
         tree = durable(_smaller(_larger(tree)))
 
