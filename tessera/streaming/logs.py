@@ -1,11 +1,8 @@
 """Payload statistics kept current as access-log lines arrive.
 
 Re-delivered copies are dropped with streaming de-duplication on log_id, so
-a copy arriving in a later batch is still removed. By default the seen ids
-are kept for the life of the query (exact; use the RocksDB state store for
-large logs). With ``dedup_within`` the ids are kept only within an
-event-time watermark on the arrival hour, which bounds state when copies
-are known to arrive within that delay.
+a copy arriving in a later batch is still removed. The seen ids are kept for
+the life of the query; use the RocksDB state store for large logs.
 """
 
 from __future__ import annotations
@@ -14,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tessera.functions.logs import arrival_hour, hour_start, lateness_hours
-from tessera.operators.logs import payload_stats_from_counts, size_counts, valid_requests
+from tessera.functions.logs import hour_start, lateness_hours
+from tessera.operators.logs import malformed_lines, payload_stats_from_counts, size_counts, valid_requests
 from tessera.sources.tables import ACCESS_LOG
 from tessera.streaming.common import file_stream, read_parts, run, write_part
 
@@ -33,26 +30,21 @@ HOURLY = T.StructType([
 ])
 
 
-def _deduplicated(spark, source, glob, max_files_per_trigger, dedup_within):
-    log = file_stream(spark, source, ACCESS_LOG, glob, max_files_per_trigger)
-    if dedup_within:
-        return (
-            log.withColumn("_arrival", F.coalesce(arrival_hour("source_file"), F.col("request_ts")))
-            .withWatermark("_arrival", dedup_within)
-            .dropDuplicatesWithinWatermark(["log_id"])
-            .drop("_arrival")
-        )
-    return log.dropDuplicates(["log_id"])
+def _deduplicated(spark, source, glob, max_files_per_trigger):
+    return file_stream(spark, source, ACCESS_LOG, glob, max_files_per_trigger).dropDuplicates(["log_id"])
 
 
 def start_stats(spark: SparkSession, source: str, state_dir: str, checkpoint: str, glob: str | None = None,
-                max_files_per_trigger: int | None = None, dedup_within: str | None = None, available_now: bool = True):
-    """Per batch, write (base_url, bytes, count) of its new valid lines."""
-    log = _deduplicated(spark, source, glob, max_files_per_trigger, dedup_within)
+                max_files_per_trigger: int | None = None, available_now: bool = True):
+    """Per batch, write (base_url, bytes, count) of its new valid lines, and
+    the malformed lines to the ``malformed`` side output."""
+    log = _deduplicated(spark, source, glob, max_files_per_trigger)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        parsed = valid_requests(batch)
-        write_part(size_counts(parsed), state_dir, "sizes", batch_id)
+        batch = batch.persist()
+        write_part(malformed_lines(batch), state_dir, "malformed", batch_id)
+        write_part(size_counts(valid_requests(batch)), state_dir, "sizes", batch_id)
+        batch.unpersist()
 
     return run(log.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint), available_now)
 
@@ -72,13 +64,13 @@ def published_stats(spark: SparkSession, state_dir: str) -> DataFrame:
 
 
 def start_hourly(spark: SparkSession, source: str, state_dir: str, checkpoint: str, max_late_hours: int = 6,
-                 glob: str | None = None, max_files_per_trigger: int | None = None, dedup_within: str | None = None,
+                 glob: str | None = None, max_files_per_trigger: int | None = None,
                  available_now: bool = True):
     """Per batch, write hourly (url, hour) totals of lines at most
     ``max_late_hours`` late, and the later lines to the ``late`` side output.
     Lateness is a property of each row (request hour against the hour its
     log file names), so the split does not depend on arrival order."""
-    log = _deduplicated(spark, source, glob, max_files_per_trigger, dedup_within)
+    log = _deduplicated(spark, source, glob, max_files_per_trigger)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         batch = batch.withColumn("lateness_hours", lateness_hours("request_ts", "source_file")).persist()

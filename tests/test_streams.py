@@ -114,3 +114,19 @@ def test_case_stream_equals_batch_in_any_order(spark, root, work):
     assert spark_rows(case_stream.published(spark, state)) == spark_rows(want)
     reported = {r.file_id for r in case_stream.reports(spark, state).collect()}
     assert reported == {r.file_id for r in store.loads(read_table(spark, root, "case_files")).collect()}
+
+
+def test_stream_jobs_read_tables_stored_as_folders(spark, sf001, work):
+    from tessera.plans import corpus, streams
+    from tessera.plans import logs as log_jobs
+
+    for name, key in (("corpus_files", "path"), ("access_log", "log_id")):
+        split_table(sf001, name, key, 3, f"{work}/{name}.parquet")
+    assert spark_rows(streams.ngram_index_stream(spark, work)) == spark_rows(corpus.ngram_index(spark, sf001))
+    assert spark_rows(streams.payload_stats_stream(spark, work)) == spark_rows(log_jobs.payload_stats(spark, sf001))
+
+
+def test_malformed_lines_are_set_aside(spark, sf001, work):
+    log_stream.start_stats(spark, f"{sf001}/access_log.parquet", f"{work}/state", f"{work}/ckpt")
+    aside = spark.read.parquet(f"{work}/state/malformed")
+    assert aside.count() == logs.malformed_lines(logs.dedup_log(read_table(spark, sf001, "access_log"))).count() > 0
