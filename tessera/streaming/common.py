@@ -11,7 +11,12 @@ from pyspark.sql import types as T
 
 def file_stream(spark: SparkSession, path: str, schema: T.StructType, glob: str | None = None,
                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """A stream of the rows of Parquet files appearing under ``path``."""
+    """A stream of the rows of Parquet files appearing under ``path``, or of
+    the one file at ``path``."""
+    at = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = at.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    if files.exists(at) and files.getFileStatus(at).isFile():
+        path, glob = at.getParent().toString(), at.getName()
     reader = spark.readStream.schema(schema)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
