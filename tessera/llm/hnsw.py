@@ -23,6 +23,8 @@ QUERY_BLOCK = 512
 LINKS = 12
 BUILD_WIDTH = 60
 SEARCH_WIDTH = 100
+# Nodes that a query visits at a time.
+STEP_NODES = 4
 
 
 class Graph:
@@ -118,12 +120,48 @@ class Graph:
             row[:] = -1
             row[: len(kept)] = kept
 
-    def search(self, query: np.ndarray, width: int) -> list[int]:
-        """Near nodes, nearest first."""
-        enter = [0]
+    def _search_layer_together(self, queries: np.ndarray, enter: np.ndarray, width: int, level: int) -> tuple[np.ndarray, np.ndarray]:
+        """Up to ``width`` near nodes of one layer for each query, nearest first,
+        and their distances, infinite where there are fewer. All queries take
+        each step together, and visit their ``STEP_NODES`` nearest open nodes."""
+        points, layer = self.points, self.layers[level]
+        n, every = len(layer), np.arange(len(queries))
+        nodes = np.zeros((len(queries), width), dtype=np.int64)
+        away = np.full((len(queries), width), np.inf, dtype=np.float32)
+        still_open = np.zeros((len(queries), width), dtype=bool)
+        nodes[:, 0], still_open[:, 0] = enter, True
+        away[:, 0] = -np.einsum("ij,ij->i", points[enter], queries)
+        seen = np.zeros(len(queries) * n, dtype=bool)
+        seen[every * n + enter] = True
+        while still_open.any():
+            # Nodes are sorted by distance, so the first open ones are the nearest.
+            row, place = np.nonzero(still_open & (np.cumsum(still_open, axis=1) <= STEP_NODES))
+            still_open[row, place] = False
+            near = layer[nodes[row, place]]
+            met = (row[:, None] * n + near)[near >= 0]
+            met = np.unique(met[~seen[met]])
+            seen[met] = True
+            row, near = np.divmod(met, n)
+            far = -np.einsum("ij,ij->i", points[near], queries[row])
+            closer = far < away[row, -1]
+            row, near, far = row[closer], near[closer], far[closer]
+            counts = np.bincount(row, minlength=len(queries))
+            place = width + np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
+            more = ((0, 0), (0, int(counts.max())))
+            nodes, still_open = np.pad(nodes, more), np.pad(still_open, more)
+            away = np.pad(away, more, constant_values=np.inf)
+            nodes[row, place], away[row, place], still_open[row, place] = near, far, True
+            order = np.argsort(away, axis=1, kind="stable")[:, :width]
+            nodes, away, still_open = (np.take_along_axis(x, order, axis=1) for x in (nodes, away, still_open))
+        return nodes, away
+
+    def search(self, queries: np.ndarray, width: int) -> list[np.ndarray]:
+        """Near nodes of each query, nearest first."""
+        enter = np.zeros(len(queries), dtype=np.int64)
         for level in range(len(self.layers) - 1, 0, -1):
-            enter = [i for _, i in self.search_layer(query, enter, 1, level)]
-        return [i for _, i in self.search_layer(query, enter, width, 0)]
+            enter = self._search_layer_together(queries, enter, 1, level)[0][:, 0]
+        nodes, away = self._search_layer_together(queries, enter, width, 0)
+        return [row[np.isfinite(d)] for row, d in zip(nodes, away, strict=True)]
 
 
 def _padded(vectors: np.ndarray) -> np.ndarray:
@@ -172,8 +210,8 @@ def _search_shard(k: int, width: int):
             flat = flat[size * links :]
         graph = Graph(_padded(points), layers)
         out: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
-        for key, query in zip(keys, queries, strict=True):
-            found = np.array(graph.search(np.append(query, 0).astype(np.float32), width))
+        reached = graph.search(np.column_stack([queries, np.zeros(len(queries))]).astype(np.float32), width)
+        for key, query, found in zip(keys, queries, reached, strict=True):
             scores = (points[found] * query).sum(axis=1)
             # Each node gives its smallest ids: k, and one more for the query's own.
             near = [ids[(ends[i - 1] if i else 0) : ends[i]][: k + 1] for i in found]
