@@ -194,6 +194,12 @@ def sentence_ngrams(store: DataFrame, n: int = 2, min_support: int = 3) -> DataF
         .where(F.col("occurrences") >= min_support)
     )
 
+# Store rows with the place of their load in the load order.
+VERSION_SCHEMA = T.StructType(
+    [T.StructField("loaded_at", T.TimestampType()), T.StructField("batch_id", T.LongType()),
+     T.StructField("file_id", T.LongType())] + list(STORE_SCHEMA.fields)
+)
+
 
 class CaseStore:
     """A case store kept as Parquet snapshots under one folder.
@@ -204,8 +210,9 @@ class CaseStore:
     by writing ``_applied/v=<k>``, which names those folders. Nothing is
     overwritten or deleted: a crash before publishing leaves the previous
     version current, and the batch is applied again on the next run into
-    new folders. Batches are applied in load order; :meth:`apply_pending`
-    resumes at the first batch not applied.
+    new folders. Batches may be applied in any order: a load never replaces
+    one that comes later in the load order. :meth:`apply_pending` applies
+    the batches not applied yet.
     """
 
     POSTINGS_SCHEMA = "field string, term string, filename string, tf bigint, positions array<int>"
@@ -243,7 +250,7 @@ class CaseStore:
         """Create an empty store if none exists; an existing one is kept."""
         if self._version() is None:
             store_path, postings_path = self._fresh("store", "v=0"), self._fresh("postings", "v=0")
-            self.spark.createDataFrame([], STORE_SCHEMA).write.mode("error").parquet(store_path)
+            self.spark.createDataFrame([], VERSION_SCHEMA).write.mode("error").parquet(store_path)
             self.spark.createDataFrame([], self.POSTINGS_SCHEMA).write.mode("error").parquet(postings_path)
             self._publish(0, -1, store_path, postings_path)
 
@@ -267,7 +274,7 @@ class CaseStore:
 
         self.create()
         ver = self._version()
-        store = self.current()
+        store = self.spark.read.schema(VERSION_SCHEMA).parquet(ver["store_path"])
         batch_loads = loads(batch_files).cache()
         known = store.select("filename", F.lit(True).alias("known"))
         w = Window.partitionBy("filename").orderBy(*LOAD_ORDER).rowsBetween(Window.unboundedPreceding, -1)
@@ -281,7 +288,10 @@ class CaseStore:
         write_part(report, self.root, "reports", batch_id)
         write_part(batch_loads.where(F.col("status") != "ok").select("file_id", "batch_id", "filename", "xml"),
                    self.root, "rejected", batch_id)
-        fresh = enrich(current_loads(batch_loads), self.phrases).select("filename", *STORE_FIELDS).cache()
+        stored = store.select("filename", F.struct(*LOAD_ORDER).alias("stored"))
+        newer = F.col("stored").isNull() | (F.struct(*LOAD_ORDER) > F.col("stored"))
+        latest = current_loads(batch_loads).join(stored, "filename", "left").where(newer).drop("stored")
+        fresh = enrich(latest, self.phrases).select(VERSION_SCHEMA.names).cache()
         version = int(ver["version"]) + 1
         store_path, postings_path = self._fresh("store", f"v={version}"), self._fresh("postings", f"v={version}")
         upsert(store, fresh).write.mode("error").parquet(store_path)

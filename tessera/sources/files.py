@@ -15,17 +15,23 @@ from tessera.operators.ngrams import format_ngram_line
 from tessera.operators.logs import format_stats_line
 
 
+def _decoded(field: str) -> F.Column:
+    """A file's name or path, which ``_metadata`` holds percent-encoded."""
+    return F.url_decode(F.replace(F.col(f"_metadata.{field}"), F.lit("+"), F.lit("%2B")))
+
+
 def _decoded_name() -> F.Column:
-    """The file's base name; ``_metadata.file_name`` is percent-encoded."""
-    return F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+    """The file's base name."""
+    return _decoded("file_name")
 
 
 def read_text_files(spark: SparkSession, folder: str, glob: str | None = None, recursive: bool = False) -> DataFrame:
-    """Whole text files as ``(path, content)``; path is the base name."""
-    reader = spark.read.option("wholetext", "true").option("recursiveFileLookup", str(recursive).lower())
+    """Whole text files as ``(path, content)``; files of the same name
+    in different folders keep different paths."""
+    reader = spark.read.option("recursiveFileLookup", str(recursive).lower())
     if glob:
         reader = reader.option("pathGlobFilter", glob)
-    return reader.text(folder).select(_decoded_name().alias("path"), F.col("value").alias("content"))
+    return reader.text(folder, wholetext=True).select(_decoded("file_path").alias("path"), F.col("value").alias("content"))
 
 
 def read_text_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -51,8 +57,8 @@ def read_xml_folder(spark: SparkSession, folder: str, batch_id: int = 0) -> Data
     '.xml' names directly in the folder are read (Spark skips names starting
     with '_' or '.'). An empty file yields no row."""
     raw = (
-        spark.read.option("wholetext", "true").option("pathGlobFilter", "*.xml")
-        .option("recursiveFileLookup", "false").text(folder)
+        spark.read.option("pathGlobFilter", "*.xml")
+        .option("recursiveFileLookup", "false").text(folder, wholetext=True)
     )
     return raw.select(
         F.xxhash64(F.col("_metadata.file_path")).alias("file_id"),

@@ -13,15 +13,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tessera.operators.store import LOAD_ORDER, STORE_FIELDS, STORE_SCHEMA, current_loads, enrich, loads
+from tessera.operators.store import LOAD_ORDER, STORE_FIELDS, VERSION_SCHEMA, current_loads, enrich, loads
 from tessera.sources.tables import CASE_FILES
 from tessera.streaming.common import file_stream, read_parts, run, write_part
 
-VERSIONS = T.StructType(
-    [T.StructField("loaded_at", T.TimestampType()), T.StructField("batch_id", T.LongType()),
-     T.StructField("file_id", T.LongType())] + list(STORE_SCHEMA.fields)
-)
-
 
 def start(spark: SparkSession, source: str, state_dir: str, checkpoint: str, phrases: DataFrame,
           glob: str | None = None, max_files_per_trigger: int | None = None, available_now: bool = True):
@@ -29,7 +24,8 @@ def start(spark: SparkSession, source: str, state_dir: str, checkpoint: str, phr
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         lds = loads(batch).persist()
-        known = read_parts(spark, state_dir, "versions", VERSIONS).select("filename").distinct().withColumn("known", F.lit(True))
+        earlier = read_parts(spark, state_dir, "versions", VERSION_SCHEMA, before=batch_id)
+        known = earlier.select("filename").distinct().withColumn("known", F.lit(True))
         w = Window.partitionBy("filename").orderBy(*LOAD_ORDER).rowsBetween(Window.unboundedPreceding, -1)
         earlier_ok = F.coalesce(F.sum(F.when(F.col("status") == "ok", 1).otherwise(0)).over(w), F.lit(0))
         report = lds.join(known, "filename", "left").select(
@@ -41,7 +37,7 @@ def start(spark: SparkSession, source: str, state_dir: str, checkpoint: str, phr
         write_part(report, state_dir, "reports", batch_id)
         write_part(lds.where(F.col("status") != "ok").select("file_id", "batch_id", "filename", "xml"),
                    state_dir, "rejected", batch_id)
-        versions = enrich(current_loads(lds), phrases).select(*[f.name for f in VERSIONS.fields])
+        versions = enrich(current_loads(lds), phrases).select(*[f.name for f in VERSION_SCHEMA.fields])
         write_part(versions, state_dir, "versions", batch_id)
         lds.unpersist()
 
@@ -55,15 +51,15 @@ def compact_versions(spark: SparkSession, state_dir: str):
 
     def latest(df):
         return df.groupBy("filename").agg(
-            F.max_by(F.struct(*[f.name for f in VERSIONS.fields]), F.struct(*LOAD_ORDER)).alias("r")
+            F.max_by(F.struct(*[f.name for f in VERSION_SCHEMA.fields]), F.struct(*LOAD_ORDER)).alias("r")
         ).select("r.*")
 
-    return compact(spark, state_dir, "versions", VERSIONS, latest)
+    return compact(spark, state_dir, "versions", VERSION_SCHEMA, latest)
 
 
 def published(spark: SparkSession, state_dir: str) -> DataFrame:
     """The current store after every batch processed so far."""
-    versions = read_parts(spark, state_dir, "versions", VERSIONS)
+    versions = read_parts(spark, state_dir, "versions", VERSION_SCHEMA)
     return versions.groupBy("filename").agg(
         F.max_by(F.struct(*STORE_FIELDS), F.struct(*LOAD_ORDER)).alias("r")
     ).select("filename", *[F.col(f"r.{f}").alias(f) for f in STORE_FIELDS])

@@ -68,12 +68,18 @@ def _batch_parts(spark: SparkSession, state_dir: str, part: str, schema: T.Struc
     return rows.join(F.broadcast(latest), ["batch", "attempt"], "left_semi")
 
 
-def read_parts(spark: SparkSession, state_dir: str, part: str, schema: T.StructType) -> DataFrame:
+def read_parts(spark: SparkSession, state_dir: str, part: str, schema: T.StructType, before: int | None = None) -> DataFrame:
     """All partial rows so far: the newest compacted base, if any, plus the
     latest attempt of each batch written after it (empty before the first
-    batch)."""
+    batch). With ``before``, only batches earlier than that one count, so a
+    batch that is replayed does not see its own first attempt."""
     base = _latest_base(spark, state_dir, part)
-    rows = _batch_parts(spark, state_dir, part, schema, base[0] if base else None).select(*[f.name for f in schema.fields])
+    if base and before is not None and base[0] >= before:
+        base = None  # the parts folded into it are all still there
+    rows = _batch_parts(spark, state_dir, part, schema, base[0] if base else None)
+    if before is not None:
+        rows = rows.where(F.col("batch") < before)
+    rows = rows.select(*[f.name for f in schema.fields])
     if base:
         rows = spark.read.schema(schema).parquet(base[1]).unionByName(rows)
     return rows

@@ -200,3 +200,21 @@ def test_case_store_recovers_from_unpublished_batch(spark, data_dir):
     cs.apply_pending(files)
     assert spark_rows(cs.current()) == spark_rows(store.build_store(files, phrases))
     assert spark_rows(cs.reports()) == spark_rows(store.ingest_report(store.loads(files)))
+
+
+def test_case_store_keeps_later_loads_when_batches_arrive_out_of_order(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.001")
+    files = read_table(spark, root, "case_files").drop("batch_id", "loaded_at")
+    phrases = entities.clean_dictionary(read_table(spark, root, "entity_dictionary"))
+    # Every case comes again a day later, with another title.
+    first = files.selectExpr("*", "1L as batch_id", "timestamp'2024-01-01' as loaded_at")
+    again = files.selectExpr("* except (file_id, xml)", "file_id + 1000000 as file_id", "replace(xml, '<name>', '<name>Re ') as xml",
+                             "2L as batch_id", "timestamp'2024-01-02' as loaded_at")
+    both = first.unionByName(again)
+    cs = CaseStore(spark, f"{tempfile.mkdtemp(prefix='tessera-store-order-')}/store", phrases)
+    cs.apply_batch(2, again)
+    cs.apply_batch(1, first)
+    want = store.build_store(both, phrases)
+    assert want.where("title like 'Re %'").count() > 0
+    assert spark_rows(cs.current()) == spark_rows(want)
+    assert spark_rows(cs.postings()) == spark_rows(search.postings(want))

@@ -41,6 +41,10 @@ def test_ngram_report_from_text_folder(spark, folder):
         files.write_ngram_report(ngrams.ngram_index(lines, 2, 1), out)
     assert [r.ngram for r in ngrams.ngram_index(lines, 2, 3).collect()] == ["red fox"]
     assert ngrams.ngram_index(lines, 2, 4).count() == 0
+    os.makedirs(f"{corpus}/more + more")
+    write(f"{corpus}/more + more/a.txt", "red fox")
+    paths = [r.path for r in files.read_text_files(spark, corpus, recursive=True).where("path like '%/a.txt'").collect()]
+    assert sorted(p.split("/corpus/")[1] for p in paths) == ["a.txt", "more + more/a.txt"]
     by_line = files.read_text_lines(spark, corpus)
     assert by_line.where("source = 'c.txt'").count() == 3
 
@@ -127,3 +131,11 @@ def test_json_validity(spark):
     got = parse_responses(rows).orderBy("response_id").collect()
     assert [r.valid for r in got] == [True] * len(valid) + [False] * len(invalid)
     assert [r.tokens for r in got] == [[]] * len(valid) + [None] * len(invalid)
+
+
+def test_xml_case_of_many_lines_is_one_row(spark, folder):
+    drop = os.path.join(folder, "xml-drop")
+    os.makedirs(drop)
+    xml = "<case>\n<name>A v B</name>\n<sentences>\n<sentence id='s0'>One\nline.</sentence>\n</sentences>\n</case>\n"
+    write(f"{drop}/1.xml", xml)
+    assert [(r.path, r.xml) for r in files.read_xml_folder(spark, drop).collect()] == [("1.xml", xml)]

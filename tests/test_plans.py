@@ -23,7 +23,7 @@ def test_ngram_index_has_one_aggregate_exchange(spark, root):
     p = plan(corpus.ngram_index(spark, root))
     assert len(re.findall(r"Exchange hashpartitioning\(ngram", p)) == 1
     assert "partial_collect_set" in p and "partial_count" in p
-    assert "ReadSchema: struct<path:string,content:string>" in corpus.ngram_index(spark, root)._jdf.queryExecution().toString() or "content" in p
+    assert "ReadSchema: struct<path:string,content:string>" in p
 
 
 def test_default_paths_stay_in_the_jvm(spark, root):

@@ -116,6 +116,20 @@ def test_case_stream_equals_batch_in_any_order(spark, root, work):
     assert reported == {r.file_id for r in store.loads(read_table(spark, root, "case_files")).collect()}
 
 
+def test_case_reports_survive_a_replayed_batch(spark, sf001, work):
+    phrases = entities.clean_dictionary(read_table(spark, sf001, "entity_dictionary"))
+    table = read_table(spark, sf001, "case_files")
+    src, state, ckpt = f"{work}/replay-src", f"{work}/replay-state", f"{work}/replay-ckpt"
+    table.coalesce(1).write.parquet(src)
+    case_stream.start(spark, src, state, ckpt, phrases)
+    # Without its commit, the stream runs the batch again, as after a crash.
+    for name in glob.glob(f"{ckpt}/commits/*") + glob.glob(f"{ckpt}/commits/.*.crc"):
+        os.remove(name)
+    case_stream.start(spark, src, state, ckpt, phrases)
+    assert len(glob.glob(f"{state}/reports/batch=0/attempt=*")) == 2
+    assert spark_rows(case_stream.reports(spark, state)) == spark_rows(store.ingest_report(store.loads(table)))
+
+
 def test_stream_jobs_read_tables_stored_as_folders(spark, sf001, work):
     from tessera.plans import corpus, streams
     from tessera.plans import logs as log_jobs
