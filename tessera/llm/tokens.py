@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import os
+from array import array
 from itertools import pairwise
 
 import numpy as np
@@ -17,12 +18,15 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-CACHED_PIECES = 400_000
-CACHED_WORDS = 600_000
+CACHED_WORDS = 300_000
+# Words given to the tokenizer at a time; its results take far more memory than the ids.
+NEW_WORDS = 20_000
 # Texts encoded at a time.
 TEXTS = 3_000
 # Marks that end a word; both kinds of tokenizer cut before a run of them.
-MARKS = b".,;:!?%&$*#|"
+MARKS = ".,;:!?%&$*#|"
+# Latin letters whose lower case is one letter as well.
+LETTERS = "".join(c for c in map(chr, range(0x180)) if c.isalpha() and len(c.lower()) == 1)
 # A space between white space: there, the pieces of a byte-level text depend on each other.
 INNER_SPACE = r"[\s\pZ\x0B\x1C-\x1F\x{85}] [\s\pZ\x0B\x1C-\x1F\x{85}]"
 
@@ -39,67 +43,63 @@ class TextEncoder:
         with open(path, encoding="utf-8") as file:
             steps = json.load(file)
         self.drops_space = '"invert": true' in json.dumps(steps["pre_tokenizer"])
+        self.lowers = '"Lowercase"' in json.dumps(steps["normalizer"])
         self.special = [t["content"] for t in steps.get("added_tokens") or []]
         self.known: dict[bytes, bytes] = {}
-        self.words: dict[bytes, bytes] = {}
 
     def _whole(self, texts: list[bytes]) -> list[bytes]:
         """Ids straight from the tokenizer."""
-        plain = [t.decode("utf-8", "replace") for t in texts]
-        found = self.tokenizer.encode_batch(plain, add_special_tokens=False)
-        return [np.array(e.ids, dtype=self.dtype).tobytes() for e in found]
-
-    def _learn(self, new: set[bytes]) -> dict[bytes, bytes]:
-        """Ids of new pieces. Words of Latin letters are looked up without the
-        marks that follow them, and in lower case if the tokenizer lowers it."""
-        if len(self.words) > CACHED_WORDS:
-            self.words = {}
-        parts = {}
-        for piece in new:
-            word = piece.rstrip(MARKS)
-            plain = word.decode("utf-8", "replace")
-            if plain.lstrip(" ").isalpha() and max(plain) < "\u0180" and "\u0130" not in plain:
-                parts[piece] = (plain.lower().encode() if self.drops_space else word, piece[len(word) :])
-            else:
-                parts[piece] = (piece, b"")
-        fresh = list({p for pair in parts.values() for p in pair if p}.difference(self.words))
-        self.words.update(zip(fresh, self._whole(fresh), strict=True))
-        found = {piece: self.words[word] + (self.words[marks] if marks else b"") for piece, (word, marks) in parts.items() if word}
-        for p in fresh:
-            if len(p) > 200:
-                del self.words[p]
-        return found | {piece: b"" for piece, (word, _) in parts.items() if not word}
-
-    def _piece_ids(self, pieces: pa.Array, before: bytes) -> pa.Array:
-        """The ids of each piece, with ``before`` in front of it. Each different
-        piece is looked up once."""
-        coded = pieces.dictionary_encode()
-        different = [before + p for p in coded.dictionary.cast(pa.binary()).to_pylist()]
+        code, out = "H" if self.dtype.itemsize == 2 else "I", []
+        for at in range(0, len(texts), NEW_WORDS):
+            plain = [t.decode("utf-8", "replace") for t in texts[at : at + NEW_WORDS]]
+            found = self.tokenizer.encode_batch_fast(plain, add_special_tokens=False)
+            out += [array(code, e.ids).tobytes() for e in found]
+        return out
+
+    def _word_ids(self, words: pa.Array) -> pa.Array:
+        """The ids of each word. Each different one is looked up once."""
+        coded = words.dictionary_encode()
+        different = coded.dictionary.cast(pa.binary()).to_pylist()
         ids = list(map(self.known.get, different))
         gaps = [i for i, x in enumerate(ids) if x is None]
-        learned = self._learn({different[i] for i in gaps})
-        for i in gaps:
-            ids[i] = learned[different[i]]
-        if len(self.known) > CACHED_PIECES:
+        new = [different[i] for i in gaps]
+        learned = self._whole(new)
+        for i, x in zip(gaps, learned, strict=True):
+            ids[i] = x
+        if len(self.known) + len(new) > CACHED_WORDS:
             self.known = {}
-        self.known.update((p, i) for p, i in learned.items() if len(p) <= 200)
+        self.known.update((w, x) for w, x in zip(new, learned, strict=True) if len(w) <= 200)
         return pa.array(ids, pa.binary()).take(coded.indices)
 
+    def _piece_ids(self, pieces: pa.Array, before: str) -> pa.Array:
+        """The ids of each piece, with ``before`` in front of it. Words of Latin
+        letters are looked up without the marks that follow them, and in lower
+        case if the tokenizer lowers it."""
+        coded = pieces.dictionary_encode()
+        whole = coded.dictionary
+        word, marks = pc.ascii_rtrim(whole, MARKS), pc.utf8_ltrim(whole, LETTERS)
+        plain = pc.and_(pc.equal(pc.utf8_ltrim(word, LETTERS), ""), pc.not_equal(word, ""))
+        word = pc.if_else(plain, pc.utf8_lower(word) if self.lowers else word, whole)
+        ids = self._word_ids(pc.binary_join_element_wise(before, word, ""))
+        return pc.binary_join_element_wise(ids, self._word_ids(pc.if_else(plain, marks, "")), b"").take(coded.indices)
+
     def encode(self, texts: pa.Array) -> list[bytes]:
         """The ids of each text; none for null."""
-        return [i for at in range(0, len(texts), TEXTS) for i in self._some(texts.slice(at, TEXTS))]
+        out = [i for at in range(0, len(texts), TEXTS) for i in self._some(texts.slice(at, TEXTS))]
+        pa.default_memory_pool().release_unused()  # workers stay after their task
+        return out
 
     def _some(self, texts: pa.Array) -> list[bytes]:
         texts = pc.fill_null(texts, "")
         cut = pc.ascii_split_whitespace(texts) if self.drops_space else pc.split_pattern(texts, " ")
-        ids = self._piece_ids(cut.flatten(), b"" if self.drops_space else b" ")
+        ids = self._piece_ids(cut.flatten(), "" if self.drops_space else " ")
         ends = np.frombuffer(ids.buffers()[1], dtype=np.int32)[ids.offset :]
         data = memoryview(ids.buffers()[2] or b"")
         bounds = cut.offsets.to_numpy() - cut.offsets[0].as_py()
         if self.drops_space:
             return [bytes(data[a:b]) for a, b in pairwise(ends[bounds].tolist())]
         # The first piece of a text has no space before it.
-        first = self._piece_ids(pc.list_element(cut, 0), b"").to_pylist() if len(cut) else []
+        first = self._piece_ids(pc.list_element(cut, 0), "").to_pylist() if len(cut) else []
         rest = zip(first, ends[bounds[:-1] + 1].tolist(), ends[bounds[1:]].tolist(), strict=True)
         out = [f + bytes(data[a:b]) for f, a, b in rest]
         unsure = pc.match_substring_regex(texts, INNER_SPACE)

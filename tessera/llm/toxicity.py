@@ -119,6 +119,7 @@ def features(docs: DataFrame, lexicon: dict[str, float]) -> DataFrame:
         for b in rows:
             found = np.array([made.row(t) for t in text_bytes(b.column("text"))]).reshape(-1, len(FEATURES))
             yield pa.record_batch([*[b.column(f.name) for f in kept], *map(pa.array, found.T)], names=[*[f.name for f in kept], *FEATURES])
+        pa.default_memory_pool().release_unused()  # workers stay after their task
 
     return docs.mapInArrow(run, T.StructType([*kept, *[T.StructField(f, T.DoubleType()) for f in FEATURES]]))
 
