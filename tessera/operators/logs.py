@@ -2,20 +2,20 @@
 
 Input: ``(log_id, source_file, line, request_ts)``. Rows sharing a log_id are
 re-deliveries of one record and count once. Every aggregate is exact:
-byte sums are decimal(38,0), and the truncated variance is computed from
-per-row centred squares split into quotient and remainder so no
-intermediate exceeds 38 digits.
+byte sums are decimal(38,0), and squares are summed in halves of 32 bits and
+divided piece by piece, so no intermediate exceeds 38 digits.
 
 Scale notes: de-duplication is one exchange hashed on log_id (uniform,
-whatever the URL skew). Statistics first pre-aggregate to
-``(base_url, bytes, count)`` with a map-side partial step, so a URL holding a
-third of all rows becomes one row per distinct size before any exchange
+whatever the URL skew). Statistics are sums with a map-side partial step, so
+a URL holding a third of all rows becomes one row per task before the exchange
 keyed by URL.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from decimal import Decimal
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.logs import arrival_hour, hour_start, lateness_hours, log_fields, size_to_bytes, size_unit
@@ -80,14 +80,14 @@ def malformed_lines(log: DataFrame) -> DataFrame:
 
 
 def size_counts(requests: DataFrame) -> DataFrame:
-    """(base_url, bytes, c) over the lines with a valid size: the
-    pre-aggregated form the statistics use."""
+    """(base_url, bytes, c) over the lines with a valid size; counts of
+    several batches merge by addition."""
     return requests.groupBy("base_url", "bytes").agg(F.count("bytes").alias("c")).where(F.col("c") > 0)
 
 
 def _floor_div_exact(y, n):
-    """(floor(y / n), y mod n) for a non-negative decimal(38,0) ``y`` and a
-    positive count ``n``, exact: a double estimate of the quotient is
+    """(floor(y / n), y mod n) for a decimal(38,0) ``y`` and a positive
+    count ``n``, exact: a double estimate of the quotient is
     corrected with an exact decimal remainder."""
     nd = n.cast("decimal(20,0)")
     q0 = (y.cast("double") / n.cast("double")).cast("decimal(38,0)")
@@ -100,37 +100,47 @@ def _floor_div_exact(y, n):
 def payload_stats(valid: DataFrame) -> DataFrame:
     """Per base URL: min, max, truncated mean floor(S/n) and truncated
     population variance floor(sum((x - mean)^2) / n), all exact."""
-    return payload_stats_from_counts(size_counts(valid))
+    return _statistics(valid, F.when(F.col("bytes").isNotNull(), 1))
 
 
 def payload_stats_from_counts(sizes: DataFrame) -> DataFrame:
     """Payload statistics from ``(base_url, bytes, c)`` size counts, which
     merge by addition (so partial counts from many batches combine)."""
-    # Per-URL totals over the pre-aggregated rows as a window: one exchange
-    # by URL, which the final aggregate below reuses, and no self-join.
-    url = Window.partitionBy("base_url")
-    per_url = sizes.select(
-        "base_url", "bytes", "c",
-        F.sum("c").over(url).alias("n"),
-        F.sum(F.col("c").cast("decimal(20,0)") * F.col("bytes").cast("decimal(20,0)")).over(url).alias("s"),
-        F.min("bytes").over(url).alias("min_bytes"),
-        F.max("bytes").over(url).alias("max_bytes"),
-    ).withColumn("mean_bytes", F.expr("s div n"))
-    d = (F.col("bytes") - F.col("mean_bytes")).cast("decimal(20,0)")
-    q, r = _floor_div_exact((d * d).cast("decimal(38,0)"), F.col("n"))
-    parts = per_url.select(
-        "base_url", "n", "min_bytes", "max_bytes", "mean_bytes",
-        (q * F.col("c").cast("decimal(20,0)")).cast("decimal(38,0)").alias("cq"),
-        (r * F.col("c").cast("decimal(20,0)")).cast("decimal(38,0)").alias("cr"),
-    )
-    agg = parts.groupBy("base_url").agg(
-        F.first("n").alias("n"), F.first("min_bytes").alias("min_bytes"), F.first("max_bytes").alias("max_bytes"),
-        F.first("mean_bytes").alias("mean_bytes"), F.sum("cq").alias("sq"), F.sum("cr").alias("sr"),
-    )
-    carry, _ = _floor_div_exact(F.col("sr"), F.col("n"))
-    return agg.select(
-        "base_url", "min_bytes", "max_bytes", F.col("mean_bytes").cast("bigint").alias("mean_bytes"),
-        (F.col("sq") + carry).cast("decimal(38,0)").alias("variance"),
+    return _statistics(sizes, F.col("c"))
+
+
+def _statistics(rows: DataFrame, times: Column) -> DataFrame:
+    """Payload statistics of ``rows``, each counted ``times`` times.
+
+    One aggregate sums the sizes x and the products of their halves, where
+    x = high * 2^32 + low. With S = n * mean + r, the variance is
+    floor((sum(x^2) - 2 * mean * r) / n) - mean^2, worked out on one row per URL.
+    """
+    c = times.cast("decimal(20,0)")
+    high = F.shiftright("bytes", 32).cast("decimal(10,0)")
+    low = F.col("bytes").bitwiseAND(F.lit(0xFFFFFFFF)).cast("decimal(10,0)")
+
+    def total(value: Column) -> Column:
+        return F.sum((value * c).cast("decimal(38,0)")).cast("decimal(38,0)")
+
+    sums = rows.groupBy("base_url").agg(
+        F.sum(times).cast("bigint").alias("n"), F.min("bytes").alias("min_bytes"), F.max("bytes").alias("max_bytes"),
+        total(F.col("bytes").cast("decimal(19,0)")).alias("s"),
+        total(high * high).alias("hh"), total(high * low).alias("hl"), total(low * low).alias("ll"),
+    ).where(F.col("n") > 0)
+    parts = sums.select("base_url", "n", "min_bytes", "max_bytes", "ll", *[
+        part.alias(f"{name}_{kind}")
+        for name in ("s", "hh", "hl")
+        for kind, part in zip("qr", _floor_div_exact(F.col(name), F.col("n")), strict=True)
+    ])
+    unit_hh, unit_hl = F.lit(Decimal(1 << 64)), F.lit(Decimal(1 << 33))
+    mean = F.col("s_q").cast("decimal(19,0)")
+    rest = F.col("hh_r") * unit_hh + F.col("hl_r") * unit_hl + F.col("ll") - mean * F.col("s_r") * 2
+    quotient, _ = _floor_div_exact(rest.cast("decimal(38,0)"), F.col("n"))
+    variance = F.col("hh_q") * unit_hh + F.col("hl_q") * unit_hl + quotient - mean * mean
+    return parts.select(
+        "base_url", "min_bytes", "max_bytes", mean.cast("bigint").alias("mean_bytes"),
+        variance.cast("decimal(38,0)").alias("variance"),
     )
 
 

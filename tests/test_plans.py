@@ -39,7 +39,8 @@ def test_scans_read_only_needed_columns(spark, root):
     assert "ReadSchema: struct<file_id:bigint,batch_id:bigint,path:string>" in p
 
 
-def test_payload_stats_has_no_self_join(spark, root):
+def test_payload_stats_is_one_partial_aggregate(spark, root):
     p = plan(logs.payload_stats(spark, root))
-    assert "Join" not in p
-    assert "Window" in p
+    assert "Join" not in p and "Window" not in p
+    assert "partial_sum" in p
+    assert len(re.findall(r"Exchange hashpartitioning\(base_url", p)) == 1
