@@ -47,6 +47,7 @@ class Block:
     """The words of some documents, one after another, with rolling hashes."""
 
     def __init__(self, texts: list[bytes], window: int):
+        pa.default_memory_pool().release_unused()  # what the block before this one left
         self.window = window
         hashes = [np.fromiter(map(xxhash.xxh3_64_intdigest, t.split()), dtype=np.uint64) for t in texts]
         self.sizes = np.array([len(h) for h in hashes], dtype=np.int64)
@@ -62,11 +63,15 @@ class Block:
             return np.zeros(0, dtype=np.uint64)
         powers = np.full(len(hashes), base, dtype=np.uint64)
         powers[0] = 1
-        powers = np.multiply.accumulate(powers)
-        sums = np.concatenate([np.zeros(1, np.uint64), np.add.accumulate(hashes * powers)])
-        back = np.full(len(hashes), pow(base, -1, 1 << 64), dtype=np.uint64)
-        back[0] = 1
-        return (sums[starts + width] - sums[starts]) * np.multiply.accumulate(back)[starts]
+        np.multiply.accumulate(powers, out=powers)
+        powers *= hashes
+        np.add.accumulate(powers, out=powers)
+        # The sum up to the word before each start is that of none for the first.
+        found = powers[starts + width - 1] - np.where(starts > 0, powers[starts - 1], np.uint64(0))
+        powers[:] = pow(base, -1, 1 << 64)
+        powers[0] = 1
+        np.multiply.accumulate(powers, out=powers)
+        return found * powers[starts]
 
     def anchors(self) -> tuple[np.ndarray, np.ndarray]:
         """Start positions and signed hashes of the anchors."""
