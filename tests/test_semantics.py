@@ -222,3 +222,12 @@ def test_model_hook_labels_per_batch(spark):
 
     got = [(r.sentence_pos, r.token_pos, r.token, r.label) for r in entities.tag_with_model(sentences, capitalised).orderBy("token_pos").collect()]
     assert got == [(0, 0, "Mira", "PERSON"), (0, 1, "Vale", "PERSON"), (0, 2, "sued", "O"), (0, 3, "Orbit", "PERSON")]
+
+
+def test_payload_stats_of_the_largest_sizes(spark):
+    top = 2**63 - 1
+    groups = {"same": [top] * 7, "ends": [0, top], "uneven": [0, top, top], "near": [top - i for i in range(50)]}
+    rows = [(url, x) for url, sizes in groups.items() for x in sizes] + [("malformed", None)]
+    got = {r[0]: (r[3], int(r[4])) for r in logs.payload_stats(spark.createDataFrame(rows, "base_url string, bytes long")).collect()}
+    means = {url: sum(sizes) // len(sizes) for url, sizes in groups.items()}
+    assert got == {url: (m, sum((x - m) ** 2 for x in groups[url]) // len(groups[url])) for url, m in means.items()}
