@@ -3,7 +3,8 @@
 Equal texts form a group that stays in one shard. Groups enter by decreasing
 size, each into the shard whose remaining capacity fits it most tightly. A
 search over capacities finds the smallest one that needs no more shards than
-wanted, so the shards come out nearly equal.
+wanted, so the shards come out nearly equal. Groups too large for that get
+shards of their own first.
 
 Millions of small groups need not be placed one by one. Groups under a small
 fraction of the corpus are first dealt by hash into a fixed number of bundles,
@@ -14,6 +15,7 @@ whatever the corpus.
 from __future__ import annotations
 
 from bisect import bisect_left, insort
+from heapq import heapreplace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -76,11 +78,19 @@ def best_fit_decreasing(sizes: list[int], capacity: int) -> list[int]:
     return out
 
 
-def balanced(sizes: list[int], shards: int) -> list[int]:
+def emptiest_first(sizes: list[int], shards: int) -> list[int]:
+    """A shard for each size, given in decreasing order: the one that holds least."""
+    loads, out = [(0, s) for s in range(shards)], []
+    for size in sizes:
+        load, shard = loads[0]
+        heapreplace(loads, (load + size, shard))
+        out.append(shard)
+    return out
+
+
+def smallest_capacity(sizes: list[int], shards: int) -> list[int]:
     """A shard below ``shards`` for each size, given in decreasing order, with
     the smallest capacity that best-fit-decreasing packing can do with."""
-    if not sizes:
-        return []
     low, high = max(sizes[0], -(-sum(sizes) // shards)), sizes[0] + -(-sum(sizes) // shards)
     best = best_fit_decreasing(sizes, high)
     while low < high:
@@ -93,6 +103,32 @@ def balanced(sizes: list[int], shards: int) -> list[int]:
     return best
 
 
+def balanced(sizes: list[int], shards: int) -> list[int]:
+    """A shard below ``shards`` for each size, given in decreasing order, with
+    sums as equal as whole sizes allow.
+
+    Sizes above an even share of what is left get shards of their own. If the
+    others cannot be split evenly, a capacity that fits them leaves shards
+    empty; then each goes to the emptiest shard instead.
+    """
+    alone, left = 0, sum(sizes)
+    while alone < len(sizes) and sizes[alone] * (shards - alone) > left:
+        left -= sizes[alone]
+        alone += 1
+    rest, free = sizes[alone:], shards - alone
+    if not rest:
+        return list(range(alone))
+
+    def unevenness(placed: list[int]) -> int:
+        loads = [0] * free
+        for size, shard in zip(rest, placed, strict=True):
+            loads[shard] += size
+        return sum(load * load for load in loads)
+
+    best = min(smallest_capacity(rest, free), emptiest_first(rest, free), key=unevenness)
+    return [*range(alone), *[alone + s for s in best]]
+
+
 def _bundle(group: Column) -> Column:
     return F.pmod(group, F.lit(BUNDLES))
 

@@ -160,6 +160,25 @@ def test_sharding(docs, texts, empty):
     assert bin_packing.best_fit_decreasing([6, 5, 4, 3, 2], 10) == [0, 1, 0, 1, 1]
 
 
+def test_shards_beside_large_groups(spark):
+    """A third of all bytes are copies of one text."""
+    copies = spark.range(1000).selectExpr("id doc_id", "repeat('x', 99) text")
+    others = spark.range(1000, 3000).selectExpr("id doc_id", "lpad(id, 99, 'y') text")
+    loads = {r.shard: r["sum(size)"] for r in bin_packing.shard_documents(copies.union(others)).groupBy("shard").sum("size").collect()}
+    assert sorted(loads) == list(range(16)) and max(loads.values()) == 100_000
+    rest = sorted(loads.values())[:-1]
+    assert rest[-1] <= 1.05 * sum(rest) / 15 and rest[0] >= 0.95 * sum(rest) / 15
+
+
+@pytest.mark.parametrize(("large", "spread"), [([], 1.01), ([50_000], 1.01), ([50_000, 9_000, 9_000], 1.01), ([900] * 17, 2)])
+def test_no_shard_stays_empty(large, spread):
+    sizes, loads = large + [10] * 200, [0] * 16
+    for size, shard in zip(sizes, bin_packing.balanced(sizes, 16), strict=True):
+        loads[shard] += size
+    shared = [load for load in loads if load not in large]
+    assert min(loads) > 0 and max(shared) <= spread * min(shared) + 10
+
+
 @pytest.fixture(scope="module")
 def vectors(spark):
     rng = np.random.default_rng(3)
