@@ -216,6 +216,22 @@ def test_bit_sliced_search(vectors):
     assert bit_sliced.search_top(df.limit(0), df.limit(0)).count() == 0
 
 
+def test_bit_sliced_search_with_large_components(spark):
+    """Some vectors are a million times longer than others."""
+    rng = np.random.default_rng(4)
+    rows = [(i, (rng.normal(size=6) * 2.0 ** (i % 21)).tolist()) for i in range(200)]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    points = {i: [int(np.floor(256 * x)) for x in v] for i, v in rows}
+    found = defaultdict(list)
+    for r in bit_sliced.search_top(df, df.filter("vec_id % 10 = 0")).orderBy("query_id", "rank").collect():
+        found[r.query_id].append((-r.score, r.vec_id))
+    want = {q: [(-sum(a * b for a, b in zip(p, points[q], strict=True)), i) for i, p in points.items() if i != q] for q in range(0, 200, 10)}
+    assert found == {q: sorted(scores)[:5] for q, scores in want.items()}
+    too_large = spark.createDataFrame([(1, [2.0**40]), (2, [2.0**10])], df.schema)
+    with pytest.raises(Exception, match="OverflowError"):
+        bit_sliced.search_top(too_large, too_large).collect()
+
+
 def test_language_of_held_out_texts(spark, sf001, docs, empty):
     truth = {r.doc_id: r.lang for r in spark.read.parquet(os.path.join(sf001, "documents.parquet")).collect()}
     rows = [r for r in queries.identify_languages(spark, sf001).collect() if r.held_out]
