@@ -69,14 +69,17 @@ def read_xml_folder(spark: SparkSession, folder: str, batch_id: int = 0) -> Data
     )
 
 
-def write_ngram_report(index: DataFrame, path: str) -> None:
-    """One text file of report lines sorted by n-gram; fails if ``path``
-    exists. The global sort is a range exchange, so each task writes a
-    sorted slice; a single output file takes one final task."""
+def write_ngram_report(index: DataFrame, path: str, single_file: bool = True) -> None:
+    """Report lines sorted by n-gram, as text; fails if ``path`` exists.
+
+    A single file is sorted and written by one task, which suits small
+    reports. Otherwise each task sorts and writes a slice, and the files in
+    order of their names make up the report."""
     lines = index.select(
         "ngram", format_ngram_line(F.col("ngram"), F.col("occurrences"), F.col("sources")).alias("value")
     )
-    lines.orderBy("ngram").coalesce(1).select("value").write.mode("error").text(path)
+    ordered = lines.orderBy("ngram")
+    (ordered.coalesce(1) if single_file else ordered).select("value").write.mode("error").text(path)
 
 
 def write_stats_report(stats: DataFrame, path: str) -> None:

@@ -49,6 +49,24 @@ def test_ngram_report_from_text_folder(spark, folder):
     assert by_line.where("source = 'c.txt'").count() == 3
 
 
+@pytest.fixture()
+def small_partitions(spark):
+    """Keeps small partitions apart that Spark would otherwise merge."""
+    name = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "false")
+    yield
+    spark.conf.set(name, before)
+
+
+def test_ngram_report_in_many_files(spark, folder, small_partitions):
+    index = spark.range(500).selectExpr("concat('w', id) ngram", "id occurrences", "array('a.txt') sources")
+    files.write_ngram_report(index, f"{folder}/report", single_file=False)
+    parts = sorted(f for f in os.listdir(f"{folder}/report") if f.startswith("part-"))
+    found = [line.split("\t")[0] for f in parts for line in open(f"{folder}/report/{f}", encoding="utf-8")]
+    assert len(parts) > 1 and found == sorted(f"w{i}" for i in range(500))
+
+
 def test_stats_report_from_log_folder(spark, folder):
     logdir = os.path.join(folder, "logs")
     os.makedirs(logdir)
