@@ -77,8 +77,10 @@ def postings(store: DataFrame) -> DataFrame:
 
 
 def write_postings(post: DataFrame, path: str) -> None:
-    """Write postings partitioned by field, sorted by term within files."""
-    post.repartition("field").sortWithinPartitions("term", "filename").write.partitionBy("field").parquet(path)
+    """Write postings partitioned by field, sorted by term within files. Tasks
+    take ranges of postings, so many share a large field or a common term."""
+    order = ["field", "term", "filename"]
+    post.repartitionByRange(*order).sortWithinPartitions(*order).write.partitionBy("field").parquet(path)
 
 
 def term_statistics(post: DataFrame) -> DataFrame:

@@ -67,6 +67,15 @@ def test_ngram_report_in_many_files(spark, folder, small_partitions):
     assert len(parts) > 1 and found == sorted(f"w{i}" for i in range(500))
 
 
+def test_many_tasks_write_one_field(spark, folder, small_partitions):
+    from tessera.operators import search
+
+    post = spark.range(500).selectExpr("'sentence' field", "'the' term", "concat(id, '.xml') filename", "1L tf", "array(0) positions")
+    search.write_postings(post, f"{folder}/postings")
+    assert len([f for f in os.listdir(f"{folder}/postings/field=sentence") if f.startswith("part-")]) > 1
+    assert spark.read.parquet(f"{folder}/postings").count() == 500
+
+
 def test_stats_report_from_log_folder(spark, folder):
     logdir = os.path.join(folder, "logs")
     os.makedirs(logdir)
