@@ -144,6 +144,16 @@ def test_source_mix(docs, texts, empty):
     assert source_mix.share_out([10, 100, 100], [3, 1, 2], 315, 2) == [20, 295 / 3, 590 / 3]
 
 
+def test_source_mix_with_weights(spark):
+    """Weights 1, 3 and 1000: the last are certain, the others share the rest."""
+    docs = spark.range(8000).selectExpr("id doc_id", "concat('word ', id) text", "if(id < 4000, 'a', null) source", "element_at(array(1, 3, 1, 3, 1, 3, 1, 1000), int(id % 8) + 1) weight")
+    rows = source_mix.mix(docs, carry=("doc_id", "weight"), share=0.5, weights=(1.0,), weight="weight").collect()
+    for source in ("a", None):
+        taken = Counter(r.row.weight for r in rows if r.source == source and r.copies == 1)
+        assert sum(taken.values()) == 2000 and taken[1000] == 500
+        assert abs(taken[1] - 2000 * 1500 / 6500) < 80 and abs(taken[3] - 1500 * 4500 / 6500) < 80
+
+
 def test_sharding(docs, texts, empty):
     rows = bin_packing.shard_documents(docs, shards=4).collect()
     assert Counter(r.key for r in rows) == Counter(k for k, _ in texts)
