@@ -99,7 +99,7 @@ class TextFeatures:
             100 * float(strengths.sum()) / n,
             float(strengths.max(initial=0)),
             float(len(insults)),
-            float(len({plain(words[i])[0] for i in insults[:1000]})),
+            float(len({plain(w)[0] for w in {words[i] for i in insults}})),
             1000 * float(near.sum()) / n,
             len(address) / n,
             float((kinds & CAPITALS > 0).sum()) / n,

@@ -253,6 +253,12 @@ def test_language_of_held_out_texts(spark, sf001, docs, empty):
     assert language_id.identify(empty, models).count() == 0
 
 
+def test_variety_counts_insults_of_the_whole_text():
+    """Made-up text; the insults are placeholders."""
+    row = toxicity.TextFeatures({"zzgrub.": 1.0, "qqslop.": 1.0}).row(b"zzgrub " * 1000 + b"qqslop")
+    assert row[toxicity.FEATURES.index("variety")] == 2
+
+
 def test_toxicity_of_held_out_texts(spark, docs, empty):
     """Made-up texts; the insults are placeholders."""
     rng = random.Random(1)
