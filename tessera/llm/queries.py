@@ -8,14 +8,13 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import bin_packing, bit_sliced, hnsw, language_id, sequence_packing, simhash, source_mix, substring_dedup, token_store, toxicity
+from tessera.llm import bin_packing, bit_sliced, hnsw, html_text, language_id, sequence_packing, simhash, source_mix, substring_dedup, token_store, toxicity
 from tessera.llm.tokens import tokenizer_file
 
 LANGUAGE_FOLDS, LANGUAGE_TEST = 5, 0
 TOXICITY_FOLDS, TOXICITY_TEST = 4, 2
 
 
-
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(root, f"{name}.parquet"))
 
@@ -96,3 +95,8 @@ def top_products(spark: SparkSession, root: str) -> DataFrame:
     """The 5 vectors with the largest quantised products for every fiftieth vector."""
     vectors = _table(spark, root, "embeddings")
     return bit_sliced.search_top(vectors, vectors.filter("vec_id % 50 = 0"), k=5)
+
+
+def extract_main_text(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of each web page."""
+    return html_text.extract(_table(spark, root, "pages")).select("row.page_id", "row.url", "text", "n_chars")
