@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tessera.functions.text import word_ngrams, word_tokens
+from tessera.functions.text import WORD_TOKEN, word_ngrams, word_tokens
 from tessera.operators.common import broadcast_if_small
 
 # Entity labels in priority order: a phrase with several labels takes the
@@ -134,18 +134,21 @@ RESPONSE_SCHEMA = T.StructType([
 ])
 
 
+# Nothing but strict JSON is valid.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
 def parse_responses(responses: DataFrame) -> DataFrame:
-    """Adds ``valid`` (the response is one valid JSON value) and ``tokens``: all
-    token objects of all sentences in order (NULL when not valid)."""
-    # The parser stops after the first value; inside brackets it has to read on.
-    whole = F.try_parse_json(F.concat(F.lit("["), F.col("response"), F.lit("]")))
-    one = whole.isNotNull() & F.try_variant_get(whole, "$[1]", "variant").isNull()
-    valid = F.coalesce(F.try_parse_json("response").isNotNull() & one, F.lit(False))
+    """Adds ``valid`` (the response is one valid JSON value), ``sentences`` (the
+    token objects of each sentence) and ``tokens`` (those of all sentences in order),
+    both NULL when not valid."""
+    # The parser stops after the first value; inside brackets it has to read on to the mark.
+    whole = F.from_json(F.concat(F.lit("["), F.col("response"), F.lit(',"\\u0002"]')), "array<string>", STRICT_JSON)
+    valid = F.coalesce((F.size(whole) == 2) & (F.get(whole, F.lit(1)) == "\x02"), F.lit(False))
     j = F.from_json(F.col("response"), RESPONSE_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt_record"})
-    with_j = responses.withColumn("_j", j)
-    toks = F.flatten(F.transform(F.coalesce(F.col("_j.sentences"), F.array()), lambda s: F.coalesce(s["tokens"], F.array())))
-    return with_j.select(
-        *[c for c in responses.columns], valid.alias("valid"), F.when(valid, toks).alias("tokens")
+    sentences = F.transform(F.coalesce(F.col("_j.sentences"), F.array()), lambda s: F.coalesce(s["tokens"], F.array()))
+    return responses.withColumn("_j", j).select(
+        *responses.columns, valid.alias("valid"), F.when(valid, sentences).alias("sentences"), F.when(valid, F.flatten(sentences)).alias("tokens")
     )
 
 
@@ -157,11 +160,20 @@ def flatten_annotations(parsed: DataFrame) -> DataFrame:
     ).where(F.col("pos").isNotNull()).select("response_id", "file_id", "pos", F.col("t.originalText").alias("token"), F.col("t.ner").alias("label"))
 
 
-def usable_responses(parsed: DataFrame) -> DataFrame:
-    """Per file_id, its latest valid response (ties by larger response_id)."""
+def usable_responses(parsed: DataFrame, content: str = "tokens") -> DataFrame:
+    """Per file_id, its latest valid response (ties by larger response_id), with its
+    ``tokens`` or ``sentences``."""
     return parsed.where("valid").groupBy("file_id").agg(
-        F.max_by(F.struct("response_id", "tokens"), F.struct("tagged_at", "response_id")).alias("r")
-    ).select("file_id", F.col("r.response_id").alias("response_id"), F.col("r.tokens").alias("tokens"))
+        F.max_by(F.struct("response_id", content), F.struct("tagged_at", "response_id")).alias("r")
+    ).select("file_id", "r.*")
+
+
+def labelled_sentences(usable: DataFrame) -> DataFrame:
+    """(file_id, words, labels) per sentence of each usable response that has
+    ``sentences``. Tokens that are no words, such as full stops, are left out."""
+    words = F.filter("s", lambda t: t["originalText"].rlike(rf"\A(?:{WORD_TOKEN})\z"))
+    rows = usable.select("file_id", F.explode_outer("sentences").alias("s")).where(F.col("s").isNotNull()).select("file_id", words.alias("w"))
+    return rows.select("file_id", F.col("w.originalText").alias("words"), F.col("w.ner").alias("labels"))
 
 
 def _entity_type(label):

@@ -18,7 +18,11 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.functions.logs import arrival_hour, hour_start, lateness_hours, log_fields, size_to_bytes, size_unit
+from tessera.functions.logs import HOUR_MICROS, arrival_hour, hour_start, lateness_hours, log_fields, size_to_bytes, size_unit
+from tessera.operators.common import broadcast_if_small
+
+# Parts that a URL's requests are dealt to where its statistics are too many to broadcast.
+URL_PARTS = 32
 
 
 def dedup_log(log: DataFrame) -> DataFrame:
@@ -262,3 +266,48 @@ def access_log_quality(log: DataFrame, late_hours: int = 2) -> DataFrame:
         flag(F.col("request_ts").isNull()).alias("null_request_ts"),
         flag(lateness_hours("request_ts", "source_file") >= late_hours).alias("late_records"),
     )
+
+
+def payload_outliers(valid: DataFrame) -> DataFrame:
+    """Requests whose payload is more than three standard deviations from the mean of
+    their base URL: log_id, base_url, request_ts, bytes, mean_bytes, variance.
+
+    Statistics go to the requests as a broadcast if they are few. Otherwise both
+    sides are dealt by URL and a part of the log id, so a hot URL spreads out."""
+    stats = payload_stats(valid).select("base_url", "mean_bytes", "variance")
+    small = broadcast_if_small(stats)
+    requests, on = valid.where(F.col("bytes").isNotNull()), ["base_url"]
+    if small is stats:
+        requests = requests.withColumn("part", F.pmod("log_id", F.lit(URL_PARTS)))
+        small, on = stats.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(URL_PARTS - 1)))), ["base_url", "part"]
+    joined = requests.join(small, on)
+    return joined.where(_beyond_three_deviations(F.col("bytes"), F.col("mean_bytes"), F.col("variance"))).select(
+        "log_id", "base_url", "request_ts", "bytes", "mean_bytes", "variance"
+    )
+
+
+def _beyond_three_deviations(x: Column, mean: Column, variance: Column) -> Column:
+    """(x - mean)^2 > 9 * variance, exact although 9 * variance may exceed 38 digits.
+
+    With |x - mean| = 3q + r that is 6qr + r^2 > 9 * (variance - q^2). The left side
+    has at most 20 digits, so larger differences on the right need not be exact."""
+    distance = F.abs(x - mean)
+    r = distance % 3
+    q = F.call_function("div", distance, F.lit(3)).cast("decimal(19,0)")
+    r = r.cast("decimal(1,0)")
+    gap = F.greatest(F.least((variance - q * q).cast("decimal(38,0)"), F.lit(Decimal(10**21))), F.lit(Decimal(-1)))
+    return q * r * 6 + r * r > gap.cast("decimal(22,0)") * 9
+
+
+def collector_gaps(log: DataFrame) -> DataFrame:
+    """Per edge server, each longest run of hours without a log file between its first
+    and last one: edge, gap_start, gap_end (the next delivered hour), missing_hours.
+
+    Hours are made distinct first, so a window holds an edge's hours, not its lines."""
+    edge = F.regexp_extract("source_file", r"\A(edge-[0-9]{2})/[^/]*/[^/]*\z", 1)
+    hours = log.select(edge.alias("edge"), arrival_hour("source_file").alias("hour")).where((F.col("edge") != "") & F.col("hour").isNotNull())
+    following = F.lead("hour").over(Window.partitionBy("edge").orderBy("hour"))
+    start = F.timestamp_micros(F.unix_micros("hour") + F.lit(HOUR_MICROS))
+    missing = F.call_function("div", F.unix_micros("gap_end") - F.unix_micros("gap_start"), F.lit(HOUR_MICROS))
+    gaps = hours.distinct().select("edge", start.alias("gap_start"), following.alias("gap_end"))
+    return gaps.where(F.col("gap_end") > F.col("gap_start")).withColumn("missing_hours", missing)

@@ -276,14 +276,12 @@ def tagger_model_quality(spark: SparkSession, root: str) -> DataFrame:
 
 
 def tag_entities_model(spark: SparkSession, root: str) -> DataFrame:
-    """Label the word tokens of every case sentence with the labeller
-    learned from all usable tagger responses."""
+    """Label the word tokens of every case sentence by word and context, as learned
+    from the tagger responses to files whose id is not a multiple of ten."""
     from tessera.functions.text import word_tokens
-    from tessera.operators import tagger_model as TM
+    from tessera.operators import context_tagger
 
-    model = TM.train(_labelled_tokens(spark, root))
-    sentences = C.case_sentences(_ok(spark, root))
-    toks = sentences.select(
-        "file_id", F.col("pos").alias("sentence_pos"), F.posexplode_outer(word_tokens("sentence")).alias("token_pos", "token")
-    ).where(F.col("token_pos").isNotNull())
-    return TM.predict(model, toks).select("file_id", "sentence_pos", "token_pos", "token", F.col("predicted").alias("label"))
+    responses = _responses(spark, root).where(~_held_out())
+    model = context_tagger.train(E.labelled_sentences(E.usable_responses(responses, "sentences")))
+    sentences = C.case_sentences(_ok(spark, root)).select("file_id", F.col("pos").alias("sentence_pos"), word_tokens("sentence").alias("words"))
+    return context_tagger.label_words(sentences, model)

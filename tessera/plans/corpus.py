@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators import ngrams
+from tessera.operators import associations, ngrams
 from tessera.sources.tables import read_table, spread
 
 
@@ -103,3 +103,13 @@ def distinct_ngrams_approx(spark: SparkSession, root: str) -> DataFrame:
     return ngrams.distinct_ngrams_approx(_lines(spark, root), (1, 2, 3))
 
 
+
+
+def corpus_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """Word pairs far more frequent than chance would make them."""
+    return associations.collocations(ngrams.ngram_counts(_lines(spark, root), 2))
+
+
+def corpus_keyphrases(spark: SparkSession, root: str) -> DataFrame:
+    """The ten bigrams that set each file apart from the others."""
+    return associations.keyphrases(_lines(spark, root))

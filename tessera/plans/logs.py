@@ -102,3 +102,13 @@ def payload_top_urls(spark: SparkSession, root: str) -> DataFrame:
 def access_log_quality(spark: SparkSession, root: str) -> DataFrame:
     """Copies, empty, malformed, untimed and late records per log file."""
     return logs.access_log_quality(_log(spark, root))
+
+
+def payload_outliers(spark: SparkSession, root: str) -> DataFrame:
+    """Requests far larger or smaller than what their URL normally sends."""
+    return logs.payload_outliers(_valid(spark, root, ("request_ts",)))
+
+
+def collector_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Hours for which an edge server delivered no log."""
+    return logs.collector_gaps(read_table(spark, root, "access_log"))
