@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators import associations, ngrams
-from tessera.sources.tables import read_table, spread
+from tessera.operators import associations, ngrams, similar_files
+from tessera.sources.tables import read_table, spread, table_path
 
 
 def _lines(spark: SparkSession, root: str) -> DataFrame:
@@ -113,3 +113,12 @@ def corpus_collocations(spark: SparkSession, root: str) -> DataFrame:
 def corpus_keyphrases(spark: SparkSession, root: str) -> DataFrame:
     """The ten bigrams that set each file apart from the others."""
     return associations.keyphrases(_lines(spark, root))
+
+
+def ngram_source_cooccurrence(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of near-duplicate files among the corpus files and the documents, by the
+    bigrams they share."""
+    files = read_table(spark, root, "corpus_files").select(F.concat(F.lit("corpus_files/"), "path").alias("source"), "content")
+    texts = spark.read.parquet(table_path(root, "documents"))
+    texts = texts.select(F.concat(F.lit("documents/"), F.col("doc_id").cast("string")).alias("source"), F.col("text").alias("content"))
+    return similar_files.similar_pairs(spread(files.unionByName(texts)))
