@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tessera.functions.text import WORD_TOKEN, word_ngrams, word_tokens
+from tessera.functions.text import WORD_TOKEN, word_tokens
 from tessera.operators.common import broadcast_if_small
 
 # Entity labels in priority order: a phrase with several labels takes the
@@ -37,7 +37,7 @@ def clean_dictionary(dictionary: DataFrame) -> DataFrame:
     )
 
 
-def tag_sentences(sentences: DataFrame, phrases: DataFrame, lengths=None) -> DataFrame:
+def tag_sentences(sentences: DataFrame, phrases: DataFrame) -> DataFrame:
     """Label every word token of every sentence.
 
     ``sentences``: (file_id, sentence_pos, sentence); ``phrases``: the
@@ -47,15 +47,14 @@ def tag_sentences(sentences: DataFrame, phrases: DataFrame, lengths=None) -> Dat
     label and all others 'O'. Rows: file_id, sentence_pos, token_pos,
     token, label.
 
-    Sentences are hash-partitioned once by (file_id, sentence_pos); the
-    candidate runs, the broadcast join, the per-sentence aggregate and the
-    join back all reuse that partitioning, so the text crosses the network
-    once.
+    Phrases are found by their first word and then confirmed by the words after
+    it. Sentences are hash-partitioned once by (file_id, sentence_pos); the
+    look-up, the per-sentence aggregate and the join back all reuse that
+    partitioning, so the text crosses the network once.
     """
-    words = phrases.select("phrase", "label", F.size(F.split("phrase", " ")).alias("len"))
-    if lengths is None:
-        # The distinct phrase lengths: a handful of small integers.
-        lengths = sorted(r[0] for r in words.select("len").distinct().collect())
+    words = F.split("phrase", " ")
+    known = phrases.select("label", F.size(words).alias("len"), F.get(words, F.lit(0)).alias("word"), words.alias("phrase"))
+    longest = known.agg(F.max("len")).first()[0] or 1
     toks = word_tokens("sentence")
     # The keys are never NULL; saying so up front keeps the optimizer from
     # adding the filter to only one branch, so both branches share one
@@ -64,17 +63,13 @@ def tag_sentences(sentences: DataFrame, phrases: DataFrame, lengths=None) -> Dat
         sentences.where(F.col("file_id").isNotNull() & F.col("sentence_pos").isNotNull())
         .select("file_id", "sentence_pos", toks.alias("tokens"))
         .repartition("file_id", "sentence_pos")
-        .withColumn("lw", F.transform("tokens", lambda t: F.lower(t)))
     )
-    lowered = F.col("lw")
-    if lengths:
-        per_len = F.array(*[F.struct(F.lit(k).alias("len"), word_ngrams(lowered, k).alias("g")) for k in lengths])
-    else:
-        per_len = F.array().cast("array<struct<len:int,g:array<string>>>")
-    candidates = sent.select("file_id", "sentence_pos", F.explode(per_len).alias("s")).select(
-        "file_id", "sentence_pos", F.col("s.len").alias("len"), F.posexplode("s.g").alias("start", "phrase")
-    )
-    matches = candidates.join(broadcast_if_small(words.select("phrase", "label", "len")), ["phrase", "len"])
+    lowered = sent.select("file_id", "sentence_pos", F.transform("tokens", lambda t: F.lower(t)).alias("lw"))
+    # posexplode_outer: a plain explode adds a size filter to this branch alone,
+    # which would end the sharing.
+    starts = lowered.select("file_id", "sentence_pos", "lw", F.posexplode_outer("lw").alias("start", "word")).select(
+        "file_id", "sentence_pos", "start", "word", F.slice("lw", F.col("start") + 1, longest).alias("ahead"))
+    matches = starts.join(broadcast_if_small(known), "word").where(F.slice("ahead", 1, F.col("len")) == F.col("phrase"))
     chosen = matches.groupBy("file_id", "sentence_pos").agg(
         F.array_sort(F.collect_list(F.struct((-F.col("len")).alias("neg_len"), "start", "len", "label"))).alias("m")
     ).select(

@@ -28,52 +28,32 @@ def _terms(text):
     return F.regexp_extract_all(F.lower(text), F.lit(WORD_TOKEN), 0)
 
 
-def field_terms(store: DataFrame) -> DataFrame:
-    """Per (filename, field): the field's terms with their positions.
-    Tokens of an item are numbered consecutively; the next non-empty item
-    starts ``ITEM_GAP + 1`` after the previous item's last token."""
+def field_terms(store: DataFrame, key: str = "filename") -> DataFrame:
+    """One row per token of every field: (key, field, pos, term).
+
+    Each item that holds a token is followed by ``ITEM_GAP`` empty places in one flat
+    array, so a token's position is its place there, and no offsets are summed."""
     items = F.array(*[
         F.struct(F.lit(f).alias("field"), (F.col(f) if f in LIST_FIELDS else F.array(F.col(f))).alias("items"))
         for f in FIELDS
     ])
-    per_field = store.select("filename", F.explode(items).alias("x")).select(
-        "filename", F.col("x.field").alias("field"),
-        F.transform(F.coalesce("x.items", F.array().cast("array<string>")), lambda it: _terms(F.coalesce(it, F.lit("")))).alias("toks"),
-    )
-    sizes = F.transform("toks", lambda t: F.size(t))
-    # Start of item i: tokens before it plus a gap for each non-empty item before it.
-    starts = F.transform(
-        sizes,
-        lambda _, i: F.aggregate(
-            F.slice(sizes, 1, i), F.lit(0),
-            lambda acc, s: acc + s + F.when(s > 0, F.lit(ITEM_GAP)).otherwise(F.lit(0)),
-        ),
-    )
-    flat = F.flatten(F.transform(
-        "toks",
-        lambda t, i: F.transform(t, lambda term, j: F.struct(term.alias("term"), (F.element_at(F.col("_starts"), i + 1) + j).alias("pos"))),
-    ))
-    # The offsets are read inside a nested lambda; naming them twice in the
-    # projection keeps the optimizer from inlining (and recomputing) them
-    # once per token.
-    return per_field.withColumn("_starts", starts).select(
-        "filename", "field", F.aggregate(sizes, F.lit(0), lambda a, s: a + s).alias("dl"),
-        F.when(F.size("_starts") >= 0, flat).alias("terms"),
-    )
+    rows = store.select(F.col(key).alias("_key"), F.explode(items).alias("x"))
+    tokens = F.transform(F.coalesce("x.items", F.array().cast("array<string>")), lambda it: _terms(F.coalesce(it, F.lit(""))))
+    gap = F.array_repeat(F.lit(None).cast("string"), ITEM_GAP)
+    flat = F.flatten(F.transform(F.filter(tokens, lambda t: F.size(t) > 0), lambda t: F.concat(t, gap)))
+    # posexplode_outer: a plain explode of a computed column makes the optimizer add a
+    # size filter that evaluates the whole expression again.
+    return rows.select(F.col("_key").alias(key), F.col("x.field").alias("field"), F.posexplode_outer(flat).alias("pos", "term")).where(F.col("term").isNotNull())
 
 
-def postings(store: DataFrame) -> DataFrame:
-    """Rows (field, term, filename, tf, positions). All rows of one key come
-    from one store row, so the map-side partial aggregate already completes
-    each key before the exchange."""
-    # explode_outer: a plain explode of a computed column makes the optimizer
-    # add a size filter that re-evaluates the whole term expression.
-    occ = field_terms(store).select("filename", "field", F.explode_outer("terms").alias("t")).where(
-        F.col("t").isNotNull()
-    ).select("field", F.col("t.term").alias("term"), "filename", F.col("t.pos").alias("pos"))
-    return occ.groupBy("field", "term", "filename").agg(
-        F.count(F.lit(1)).alias("tf"), F.array_sort(F.collect_list("pos")).alias("positions")
-    )
+def postings(store: DataFrame, key: str = "filename", only: DataFrame | None = None) -> DataFrame:
+    """Rows (field, term, key, tf, positions), of the terms in ``only`` if given. All
+    rows of one key come from one store row, so the map-side partial aggregate already
+    completes each key before the exchange."""
+    occ = field_terms(store, key)
+    if only is not None:
+        occ = occ.join(broadcast_if_small(only.select("term").distinct()), "term", "left_semi")
+    return occ.groupBy("field", "term", key).agg(F.count(F.lit(1)).alias("tf"), F.array_sort(F.collect_list("pos")).alias("positions"))
 
 
 def write_postings(post: DataFrame, path: str) -> None:
@@ -101,19 +81,15 @@ def request_terms(requests: DataFrame, kinds, ordered: bool = False) -> DataFram
     return req.select("request_id", "kind", "field", "top_k", F.size(d).alias("m"), F.explode(d).alias("term"))
 
 
-def _field_ok(req_field, post_field, allowed):
-    allowed_lit = F.array(*[F.lit(f) for f in allowed])
-    return F.when(req_field.isNull(), F.array_contains(allowed_lit, post_field)).otherwise(
-        (req_field == post_field) & F.array_contains(allowed_lit, req_field)
-    )
+def _searched(allowed):
+    """Whether a request asks for the field of a posting; no field means all ``allowed``."""
+    post_field, asked = F.col("field"), F.col("req_field")
+    return post_field.isin(list(allowed)) & F.coalesce(asked == post_field, F.lit(True))
 
 
 def _hits(post: DataFrame, terms: DataFrame, allowed) -> DataFrame:
-    t = broadcast_if_small(terms)
-    return post.join(t, "term").where(_field_ok(t["field"], post["field"], allowed)).select(
-        post["field"].alias("field"), "term", "filename", "tf", "positions",
-        "request_id", "kind", t["field"].alias("req_field"), "m", "top_k", *(["k"] if "k" in terms.columns else [])
-    )
+    asked = broadcast_if_small(terms.withColumnRenamed("field", "req_field"))
+    return post.join(asked, "term").where(_searched(allowed))
 
 
 def search_terms(post: DataFrame, requests: DataFrame) -> DataFrame:
@@ -142,31 +118,34 @@ def search_phrase(post: DataFrame, requests: DataFrame) -> DataFrame:
     return per.where(F.col("found") == F.col("m")).select("request_id", "filename").distinct()
 
 
-def search_ranked(post: DataFrame, store: DataFrame, requests: DataFrame) -> DataFrame:
-    """Top-k cases per ranked request by BM25 (k1 = 1.2, b = 0.75) per field;
-    with no field given, a case's score is its best field's. Top-k uses a
-    per-request window limit, which Spark applies before the sort."""
-    terms = request_terms(requests, ["ranked"])
-    # Field lengths come from the postings (a field's length is the sum of
-    # its terms' tf); the mean is over all store rows, empty fields included.
-    n_rows = store.count()
-    lengths = post.groupBy("field", "filename").agg(F.sum("tf").alias("dl"))
-    field_stats = post.groupBy("field").agg(
-        F.lit(n_rows).cast("bigint").alias("N"), (F.sum("tf") / F.lit(max(n_rows, 1))).alias("avgdl")
-    )
-    dfs = term_statistics(post).select("field", "term", "df")
-    hits = _hits(post, terms, FIELDS)
-    scored = (
-        hits.join(dfs, ["field", "term"])
-        .join(lengths, ["filename", "field"])
-        .join(F.broadcast(field_stats), "field")
-    )
-    idf = F.log(1 + (F.col("N") - F.col("df") + 0.5) / (F.col("df") + 0.5))
+def field_lengths(post: DataFrame) -> DataFrame:
+    """Tokens per field of each case: (field, filename, dl)."""
+    return post.groupBy("field", "filename").agg(F.sum("tf").alias("dl"))
+
+
+def relevance(post: DataFrame, lengths: DataFrame, n_rows: int, terms: DataFrame, allowed=FIELDS) -> DataFrame:
+    """BM25 (k1 = 1.2, b = 0.75) of each case that holds a term of a request, per field;
+    a case's score is its best field's: (request_id, top_k, filename, score).
+
+    Only the postings of requested terms are counted and scored. A field's mean length
+    is over all ``n_rows`` cases, empty fields included."""
+    hits = _hits(post, terms, allowed)
+    held = post.join(broadcast_if_small(terms.select("term").distinct()), "term", "left_semi")
+    dfs = held.groupBy("field", "term").agg(F.count(F.lit(1)).alias("df"))
+    means = lengths.groupBy("field").agg((F.sum("dl") / F.lit(max(n_rows, 1))).alias("avgdl"))
+    scored = hits.join(dfs, ["field", "term"]).join(lengths, ["filename", "field"]).join(F.broadcast(means), "field")
+    idf = F.log(1 + (F.lit(n_rows) - F.col("df") + 0.5) / (F.col("df") + 0.5))
     tf = F.col("tf").cast("double")
-    norm = tf + K1 * (1 - B + B * F.col("dl") / F.col("avgdl"))
-    part = idf * tf * (K1 + 1) / norm
+    part = idf * tf * (K1 + 1) / (tf + K1 * (1 - B + B * F.col("dl") / F.col("avgdl")))
     per_field = scored.groupBy("request_id", "top_k", "filename", "field").agg(F.sum(part).alias("score"))
-    best = per_field.groupBy("request_id", "top_k", "filename").agg(F.max("score").alias("score")).where(F.col("score") > 0)
+    return per_field.groupBy("request_id", "top_k", "filename").agg(F.max("score").alias("score")).where(F.col("score") > 0)
+
+
+def search_ranked(post: DataFrame, store: DataFrame, requests: DataFrame, lengths: DataFrame | None = None) -> DataFrame:
+    """Top-k cases per ranked request by :func:`relevance`. ``lengths`` are the stored
+    field lengths, if there are any."""
+    lengths = field_lengths(post) if lengths is None else lengths
+    best = relevance(post, lengths, store.count(), request_terms(requests, ["ranked"]))
     w = Window.partitionBy("request_id").orderBy(F.col("score").desc(), F.col("filename").asc())
     # A literal bound (the largest top_k asked for) lets Spark keep only that
     # many rows per request in each task before the window's shuffle, so a
@@ -179,19 +158,57 @@ def search_ranked(post: DataFrame, store: DataFrame, requests: DataFrame) -> Dat
     )
 
 
-def answer_requests(post: DataFrame, store: DataFrame, requests: DataFrame) -> DataFrame:
+def unranked_matches(post: DataFrame, requests: DataFrame) -> DataFrame:
+    """(request_id, filename) of every request that is not ranked."""
+    return search_terms(post, requests).unionByName(search_entities(post, requests)).unionByName(search_phrase(post, requests))
+
+
+def answer_requests(post: DataFrame, store: DataFrame, requests: DataFrame, lengths: DataFrame | None = None) -> DataFrame:
     """Every request of every kind in one result: request_id, kind,
     filename, and rank and score for ranked requests."""
     kinds = requests.select("request_id", "kind")
-    plain = (
-        search_terms(post, requests).unionByName(search_entities(post, requests)).unionByName(search_phrase(post, requests))
-        .join(kinds, "request_id")
-        .select("request_id", "kind", "filename", F.lit(None).cast("int").alias("rank"), F.lit(None).cast("double").alias("score"))
-    )
-    ranked = search_ranked(post, store, requests).join(kinds, "request_id").select("request_id", "kind", "filename", "rank", "score")
+    plain = unranked_matches(post, requests).join(kinds, "request_id").select(
+        "request_id", "kind", "filename", F.lit(None).cast("int").alias("rank"), F.lit(None).cast("double").alias("score"))
+    ranked = search_ranked(post, store, requests, lengths).join(kinds, "request_id").select("request_id", "kind", "filename", "rank", "score")
     return plain.unionByName(ranked)
 
 
+def new_matches(versions: DataFrame, requests: DataFrame) -> DataFrame:
+    """Which requests each version of a case newly matches: (request_id, file_id,
+    filename, batch_id, loaded_at).
+
+    ``versions`` are store rows with their place in the load order; a version counts
+    against the one before it of the same file name. Those with ``stored`` true only
+    serve as predecessors. The requests stand still and the versions come to them: of
+    the versions' terms only those that a request asks for are kept."""
+    asked = requests.withColumn("kind", F.when(F.col("kind") == "ranked", "any").otherwise(F.col("kind")))
+    terms = request_terms(asked, ["any", "all", "phrase", "entity"])
+    post = postings(versions, "file_id", terms).withColumnRenamed("file_id", "filename")
+    found = unranked_matches(post, asked).select("request_id", F.col("filename").alias("file_id"))
+    before = F.lag("file_id").over(Window.partitionBy("filename").orderBy("loaded_at", "batch_id", "file_id"))
+    loads = versions.select("file_id", "filename", "batch_id", "loaded_at", "stored", before.alias("replaced")).where(~F.col("stored"))
+    return found.join(loads, "file_id").join(found.select("request_id", F.col("file_id").alias("replaced")), ["request_id", "replaced"], "left_anti").select(
+        "request_id", "file_id", "filename", "batch_id", "loaded_at")
+
+
+def search_report(post: DataFrame, store: DataFrame, requests: DataFrame, lengths: DataFrame | None = None) -> DataFrame:
+    """Per request, whatever its kind: matches, and the match with the highest
+    relevance (best_filename, best_score). Scores within a relative 1e-9 of the highest
+    tie; the first file name wins."""
+    lengths = field_lengths(post) if lengths is None else lengths
+    n_rows = store.count()
+    scores = relevance(post, lengths, n_rows, request_terms(requests, ["any", "all", "phrase", "ranked"])).unionByName(
+        relevance(post, lengths, n_rows, request_terms(requests, ["entity"]), ENTITY_FIELDS))
+    ranked = scores.join(requests.where(F.col("kind") == "ranked"), "request_id", "left_semi").select("request_id", "filename")
+    matched = scores.join(unranked_matches(post, requests).unionByName(ranked), ["request_id", "filename"], "left_semi").select("request_id", "filename", "score")
+    top = matched.groupBy("request_id").agg(F.count(F.lit(1)).alias("matches"), F.max("score").alias("top"))
+    best = matched.join(top, "request_id").where(F.col("score") >= F.col("top") * (1 - 1e-9)).groupBy("request_id").agg(
+        F.first("matches").alias("matches"), F.min(F.struct("filename", "score")).alias("best"))
+    return requests.select("request_id", "kind").join(best, "request_id", "left").select(
+        "request_id", "kind", F.coalesce("matches", F.lit(0)).cast("bigint").alias("matches"),
+        F.col("best.filename").alias("best_filename"), F.col("best.score").alias("best_score"))
+
+
 def write_answers(answers: DataFrame, path: str) -> None:
     """Write search results clustered by request_id (hash-partitioned, each
     request's rows together and ordered by rank, then file name)."""

@@ -199,117 +199,3 @@ VERSION_SCHEMA = T.StructType(
     [T.StructField("loaded_at", T.TimestampType()), T.StructField("batch_id", T.LongType()),
      T.StructField("file_id", T.LongType())] + list(STORE_SCHEMA.fields)
 )
-
-
-class CaseStore:
-    """A case store kept as Parquet snapshots under one folder.
-
-    Each applied batch writes a new store snapshot and postings snapshot to
-    fresh folders (``store/v=<k>/attempt=<t>``, ``postings/...``), its
-    per-file report and its rejected files; then it publishes the version
-    by writing ``_applied/v=<k>``, which names those folders. Nothing is
-    overwritten or deleted: a crash before publishing leaves the previous
-    version current, and the batch is applied again on the next run into
-    new folders. Batches may be applied in any order: a load never replaces
-    one that comes later in the load order. :meth:`apply_pending` applies
-    the batches not applied yet.
-    """
-
-    POSTINGS_SCHEMA = "field string, term string, filename string, tf bigint, positions array<int>"
-    APPLIED_SCHEMA = "version int, batch_id bigint, store_path string, postings_path string"
-
-    def __init__(self, spark: SparkSession, root: str, phrases: DataFrame):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.phrases = phrases
-
-    def _applied(self):
-        try:
-            return self.spark.read.parquet(f"{self.root}/_applied").select("version", "batch_id", "store_path", "postings_path")
-        except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return None
-            raise
-
-    def _version(self):
-        applied = self._applied()
-        if applied is None:
-            return None
-        return applied.orderBy(F.col("version").desc()).first()
-
-    def _fresh(self, kind: str, key: str) -> str:
-        import time
-
-        return f"{self.root}/{kind}/{key}/attempt={time.time_ns()}"
-
-    def _publish(self, version: int, batch_id: int, store_path: str, postings_path: str) -> None:
-        self.spark.createDataFrame([(version, int(batch_id), store_path, postings_path)], self.APPLIED_SCHEMA) \
-            .write.mode("error").parquet(f"{self.root}/_applied/v={version}")
-
-    def create(self) -> None:
-        """Create an empty store if none exists; an existing one is kept."""
-        if self._version() is None:
-            store_path, postings_path = self._fresh("store", "v=0"), self._fresh("postings", "v=0")
-            self.spark.createDataFrame([], VERSION_SCHEMA).write.mode("error").parquet(store_path)
-            self.spark.createDataFrame([], self.POSTINGS_SCHEMA).write.mode("error").parquet(postings_path)
-            self._publish(0, -1, store_path, postings_path)
-
-    def current(self) -> DataFrame:
-        return self.spark.read.schema(STORE_SCHEMA).parquet(self._version()["store_path"])
-
-    def postings(self) -> DataFrame:
-        return self.spark.read.schema(self.POSTINGS_SCHEMA).parquet(self._version()["postings_path"])
-
-    def reports(self) -> DataFrame:
-        """Per-file outcome of every applied batch (latest attempt each)."""
-        from tessera.streaming.common import read_parts
-
-        return read_parts(self.spark, self.root, "reports",
-                          T._parse_datatype_string("file_id bigint, batch_id bigint, filename string, status string"))
-
-    def apply_batch(self, batch_id: int, batch_files: DataFrame) -> DataFrame:
-        """Apply one batch of case files; returns its ingest report."""
-        from tessera.operators.search import postings as build_postings
-        from tessera.streaming.common import write_part
-
-        self.create()
-        ver = self._version()
-        store = self.spark.read.schema(VERSION_SCHEMA).parquet(ver["store_path"])
-        batch_loads = loads(batch_files).cache()
-        known = store.select("filename", F.lit(True).alias("known"))
-        w = Window.partitionBy("filename").orderBy(*LOAD_ORDER).rowsBetween(Window.unboundedPreceding, -1)
-        earlier_ok = F.coalesce(F.sum(F.when(F.col("status") == "ok", 1).otherwise(0)).over(w), F.lit(0))
-        report = batch_loads.join(known, "filename", "left").select(
-            "file_id", "batch_id", "filename",
-            F.when(F.col("status") != "ok", F.lit("rejected"))
-            .when(F.col("known").isNull() & (earlier_ok == 0), F.lit("created"))
-            .otherwise(F.lit("updated")).alias("status"),
-        )
-        write_part(report, self.root, "reports", batch_id)
-        write_part(batch_loads.where(F.col("status") != "ok").select("file_id", "batch_id", "filename", "xml"),
-                   self.root, "rejected", batch_id)
-        stored = store.select("filename", F.struct(*LOAD_ORDER).alias("stored"))
-        newer = F.col("stored").isNull() | (F.struct(*LOAD_ORDER) > F.col("stored"))
-        latest = current_loads(batch_loads).join(stored, "filename", "left").where(newer).drop("stored")
-        fresh = enrich(latest, self.phrases).select(VERSION_SCHEMA.names).cache()
-        version = int(ver["version"]) + 1
-        store_path, postings_path = self._fresh("store", f"v={version}"), self._fresh("postings", f"v={version}")
-        upsert(store, fresh).write.mode("error").parquet(store_path)
-        old_post = self.postings().join(fresh.select("filename"), "filename", "left_anti")
-        old_post.unionByName(build_postings(fresh)).select("field", "term", "filename", "tf", "positions") \
-            .write.mode("error").parquet(postings_path)
-        self._publish(version, batch_id, store_path, postings_path)
-        batch_loads.unpersist()
-        fresh.unpersist()
-        return report
-
-    def apply_pending(self, case_files: DataFrame) -> None:
-        """Apply, in load order, every batch not applied yet."""
-        self.create()
-        applied = self._applied().select("batch_id")
-        order = (
-            case_files.groupBy("batch_id").agg(F.min("loaded_at").alias("t"))
-            .join(applied, "batch_id", "left_anti").orderBy("t", "batch_id")
-        )
-        for row in order.toLocalIterator():
-            self.apply_batch(int(row["batch_id"]), case_files.where(F.col("batch_id") == row["batch_id"]))

@@ -10,6 +10,8 @@ from tessera.operators import cases as C
 from tessera.operators import entities as E
 from tessera.operators import search as S
 from tessera.operators import store as ST
+from tessera.operators.citations import citation_rank
+from tessera.operators.suggestions import suggest_catchphrases
 from tessera.sources.tables import read_table, spread
 
 
@@ -234,6 +236,29 @@ def answer_search_requests(spark: SparkSession, root: str) -> DataFrame:
     return S.answer_requests(post, store, _requests(spark, root))
 
 
+def case_search_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Which saved searches each load of a case newly matches."""
+    versions = ST.enrich(_loads(spark, root).where("status = 'ok'"), _phrases(spark, root)).withColumn("stored", F.lit(False))
+    return S.new_matches(versions.checkpoint(), _requests(spark, root))
+
+
+def case_search_report(spark: SparkSession, root: str) -> DataFrame:
+    """Matches and best case of each search request, as of the latest load."""
+    store, post = _postings(spark, root)
+    as_of = read_table(spark, root, "case_files").agg(F.max("loaded_at").alias("as_of"))
+    return S.search_report(post, store, _requests(spark, root)).join(F.broadcast(as_of))
+
+
+def case_citation_rank(spark: SparkSession, root: str) -> DataFrame:
+    """How much the current cases rely on each other, by their citations."""
+    return citation_rank(_store(spark, root).checkpoint())
+
+
+def case_catchphrase_suggestions(spark: SparkSession, root: str) -> DataFrame:
+    """Catchphrases of other cases that occur in cases without any."""
+    return suggest_catchphrases(_store(spark, root).checkpoint())
+
+
 def _labelled_tokens(spark, root) -> DataFrame:
     """Tokens and labels of every usable tagger response."""
     from tessera.operators.entities import usable_responses

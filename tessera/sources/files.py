@@ -8,6 +8,8 @@ lines, and an XML drop becomes ``(path, xml)`` like ``case_files``.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,23 +54,29 @@ def read_log_lines(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def read_xml_folder(spark: SparkSession, folder: str, batch_id: int = 0) -> DataFrame:
+def read_xml_folder(spark: SparkSession, folder: str, batch_id: int = 0, loaded_at: datetime | None = None) -> DataFrame:
     """XML case files of one batch folder as ``case_files`` rows. Only
     '.xml' names directly in the folder are read (Spark skips names starting
-    with '_' or '.'). An empty file yields no row."""
-    raw = (
-        spark.read.option("pathGlobFilter", "*.xml")
-        .option("recursiveFileLookup", "false").text(folder, wholetext=True)
-    )
-    return raw.select(
-        F.xxhash64(F.col("_metadata.file_path")).alias("file_id"),
-        F.lit(batch_id).cast("bigint").alias("batch_id"),
-        _decoded_name().alias("path"),
-        F.col("value").alias("xml"),
-        F.col("_metadata.file_modification_time").alias("loaded_at"),
+    with '_' or '.'). An empty file gives a row with an empty text. ``loaded_at``
+    (now by default) is the time of the whole batch."""
+    time = F.lit(loaded_at or datetime.now(timezone.utc))
+    found = spark.read.format("binaryFile").option("pathGlobFilter", "*.xml").option("recursiveFileLookup", "false").load(folder)
+    rows = found.select(_decoded_name().alias("path"), F.make_valid_utf8(F.col("content").cast("string")).alias("xml"))
+    rows = rows.unionByName(spark.createDataFrame([(name, "") for name in _empty_files(spark, folder, ".xml")], "path string, xml string"))
+    return rows.select(
+        F.xxhash64("path", F.lit(folder), F.lit(batch_id), time).alias("file_id"),
+        F.lit(batch_id).cast("bigint").alias("batch_id"), "path", "xml", time.alias("loaded_at"),
     )
 
 
+def _empty_files(spark: SparkSession, folder: str, end: str) -> list[str]:
+    """Names of the empty files directly in ``folder``, which Spark's readers skip."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    listed = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).listStatus(path)
+    empty = [f.getPath().getName() for f in listed if f.getLen() == 0 and f.isFile()]
+    return [n for n in empty if n.endswith(end) and n[0] not in "_."]
+
+
 def write_ngram_report(index: DataFrame, path: str, single_file: bool = True) -> None:
     """Report lines sorted by n-gram, as text; fails if ``path`` exists.
 

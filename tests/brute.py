@@ -148,8 +148,8 @@ def searched(field, allowed):
     return [field] if field in allowed else []
 
 
-def search(root, rows, post):
-    reqs = table(root, "search_requests")
+def search(root, rows, post, reqs=None):
+    reqs = reqs or table(root, "search_requests")
     by_field_term = {}
     for (f, t, fn), ps in post.items():
         by_field_term.setdefault((f, t), {})[fn] = ps

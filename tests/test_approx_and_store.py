@@ -10,7 +10,7 @@ from collections import Counter
 import pytest
 
 from tessera.operators import entities, search, store
-from tessera.operators.store import CaseStore
+from tessera.operators.case_store import CaseStore
 from tessera.plans import cases, corpus, logs
 from tessera.sources.tables import read_table
 from tests import brute
@@ -186,7 +186,6 @@ def test_case_store_batches_are_idempotent_and_resume(spark, data_dir):
 
 def test_case_store_recovers_from_unpublished_batch(spark, data_dir):
     import glob
-    import shutil
 
     root = os.path.join(data_dir, "sf0.01")
     files = read_table(spark, root, "case_files")
@@ -194,9 +193,9 @@ def test_case_store_recovers_from_unpublished_batch(spark, data_dir):
     folder = tempfile.mkdtemp(prefix="tessera-store-crash-")
     cs = CaseStore(spark, f"{folder}/store", phrases)
     cs.apply_pending(files)
-    # Undo the last publish marker, as if the run had stopped just before it.
-    last = sorted(glob.glob(f"{folder}/store/_applied/v=*"), key=lambda p: int(p.rsplit("=", 1)[1]))[-1]
-    shutil.rmtree(last)
+    # Undo the last marker, as if the run had stopped just before it.
+    os.remove(max(glob.glob(f"{folder}/store/applied/*.parquet"), key=os.path.getmtime))
+    assert cs.applied().count() == files.select("batch_id").distinct().count() - 1
     cs.apply_pending(files)
     assert spark_rows(cs.current()) == spark_rows(store.build_store(files, phrases))
     assert spark_rows(cs.reports()) == spark_rows(store.ingest_report(store.loads(files)))

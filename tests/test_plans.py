@@ -5,7 +5,11 @@ import re
 
 import pytest
 
+from tessera.operators import entities, search
+from tessera.operators.cases import case_sentences
+from tessera.operators.store import enrich
 from tessera.plans import cases, corpus, logs
+from tessera.sources.tables import read_table
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF")
 
@@ -27,11 +31,23 @@ def test_ngram_index_has_one_aggregate_exchange(spark, root):
 
 
 def test_default_paths_stay_in_the_jvm(spark, root):
-    for job in (corpus.ngram_index, corpus.frequent_phrases, logs.payload_stats, logs.access_log_quality,
-                cases.index_cases, cases.tag_entities, cases.build_postings):
+    for job in (corpus.ngram_index, corpus.frequent_phrases, logs.payload_stats, logs.access_log_quality):
         assert not any(n in plan(job(spark, root)) for n in PYTHON_NODES), job.__name__
 
 
+def test_cases_are_parsed_once_and_python_does_nothing_else(spark, root):
+    tagged = cases.tag_entities(spark, root)
+    tagged.collect()
+    p = plan(tagged).split("== Initial Plan ==")[0]
+    assert sum(p.count(n) for n in ("ArrowEvalPython", "BatchEvalPython", "MapInPandas")) == 1 and "parse(xml" in p
+    parsed = spark.createDataFrame([], "file_id long, filename string, title string, austlii string, catchphrase array<string>, sentence array<string>")
+    phrases = entities.clean_dictionary(read_table(spark, root, "entity_dictionary"))
+    store = enrich(parsed, phrases)
+    tags = entities.tag_sentences(case_sentences(parsed).withColumnRenamed("pos", "sentence_pos"), phrases)
+    for made in (tags, store, search.postings(store), search.term_statistics(search.postings(store))):
+        assert not any(n in plan(made) for n in PYTHON_NODES)
+
+
 def test_scans_read_only_needed_columns(spark, root):
     p = plan(logs.payload_stats(spark, root))
     assert "request_ts" not in re.search(r"ReadSchema: (struct<[^>]*>)", p).group(1)

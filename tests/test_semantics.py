@@ -231,3 +231,21 @@ def test_payload_stats_of_the_largest_sizes(spark):
     got = {r[0]: (r[3], int(r[4])) for r in logs.payload_stats(spark.createDataFrame(rows, "base_url string, bytes long")).collect()}
     means = {url: sum(sizes) // len(sizes) for url, sizes in groups.items()}
     assert got == {url: (m, sum((x - m) ** 2 for x in groups[url]) // len(groups[url])) for url, m in means.items()}
+
+
+def test_outliers_are_exact_near_the_largest_sizes(spark):
+    """Made-up sizes on both sides of three deviations, where nine variances exceed 38 digits."""
+    from tessera.operators.logs import payload_outliers
+
+    top = 2**63 - 1
+    sizes = {"big": [0] * 5 + [top] * 5, "far": [0] * 30 + [top], "edge": [0] * 9 + [10], "over": [0] * 10 + [11], "same": [7] * 4, "low": [top] * 40 + [3]}
+    rows = [(100 * i + j, url, None, b) for i, (url, group) in enumerate(sizes.items()) for j, b in enumerate(group)]
+    got = payload_outliers(spark.createDataFrame(rows, "log_id long, base_url string, request_ts timestamp, bytes long"))
+    want = set()
+    for log_id, url, _, b in rows:
+        mean = sum(sizes[url]) // len(sizes[url])
+        variance = sum((x - mean) ** 2 for x in sizes[url]) // len(sizes[url])
+        if (b - mean) ** 2 > 9 * variance:
+            want.add((log_id, mean, variance))
+    assert {(r.log_id, r.mean_bytes, int(r.variance)) for r in got.collect()} == want
+    assert len(want) >= 3
