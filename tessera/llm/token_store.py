@@ -42,7 +42,8 @@ SHARD = pa.schema(
         ("payload", pa.binary()),
     ]
 )
-SLOT = np.dtype([("place", "<u4"), ("check", "<u4")])
+# Where a document's ids begin in its shard, how many they are, and the fingerprint of its key.
+SLOT = np.dtype([("start", "<u4"), ("length", "<u4"), ("check", "<u8")])
 
 
 def _hash(keys: np.ndarray, seed: int) -> np.ndarray:
@@ -57,7 +58,8 @@ class KeyIndex:
 
     Level by level, the keys left are hashed into twice as many bits. A bit that
     one key alone takes is set and settles that key; the others go on. A key's
-    slot is the number of set bits before its own.
+    slot is the number of set bits before its own. A slot's fingerprint is a hash
+    that no two keys share, so a lookup needs neither the keys nor the lengths.
     """
 
     def __init__(self, level_words: list[int], bits: np.ndarray, slots: np.ndarray):
@@ -66,7 +68,7 @@ class KeyIndex:
         self.before = np.cumsum(ones) - ones
 
     @classmethod
-    def build(cls, keys: np.ndarray, places: np.ndarray) -> KeyIndex:
+    def build(cls, keys: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> KeyIndex:
         left, words, level_words = keys, [], []
         while len(left):
             n = (2 * len(left) + 63) // 64
@@ -77,8 +79,8 @@ class KeyIndex:
             left = left[~alone[at]]
         index = cls(level_words, np.concatenate([np.zeros(0, "<u8"), *words]), np.zeros(len(keys), SLOT))
         slot = index.slot(keys)
-        index.slots["place"][slot] = places
-        index.slots["check"][slot] = _hash(keys, 1000) >> np.uint64(32)
+        index.slots["start"][slot], index.slots["length"][slot] = starts, lengths
+        index.slots["check"][slot] = _hash(keys, 1000)
         return index
 
     def slot(self, keys: np.ndarray) -> np.ndarray:
@@ -94,13 +96,14 @@ class KeyIndex:
             left, base = left[~hit], base + n
         return out
 
-    def find(self, keys: np.ndarray) -> np.ndarray:
-        """The place of each key; -1 for keys whose fingerprint differs."""
+    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where the ids of each key begin, and how many they are; -1 and 0 for keys
+        that are not stored."""
         slot = self.slot(keys)
         if not len(self.slots):
-            return slot
-        same = (slot >= 0) & (self.slots["check"][slot] == _hash(keys, 1000) >> np.uint64(32))
-        return np.where(same, self.slots["place"][slot].astype(np.int64), -1)
+            return slot, np.zeros(len(keys), np.int64)
+        same = (slot >= 0) & (self.slots["check"][slot] == _hash(keys, 1000))
+        return np.where(same, self.slots["start"][slot].astype(np.int64), -1), np.where(same, self.slots["length"][slot].astype(np.int64), 0)
 
 
 def write_tokens(
@@ -126,7 +129,9 @@ def write_tokens(
             lengths = [len(i) // enc.dtype.itemsize for i in ids]
             named = np.array([k for k in keys if k is not None], dtype=np.int64)
             unique, first = np.unique(named, return_index=True)
-            index = KeyIndex.build(unique, first + len(keys) - len(named))
+            sizes = np.array(lengths, dtype=np.int64)
+            places = first + len(keys) - len(named)
+            index = KeyIndex.build(unique, (np.cumsum(sizes) - sizes)[places], sizes[places])
             row = [part, shard, before, sum(lengths), enc.dtype.itemsize, *([int(named[0]), int(named[-1])] if len(named) else [None] * 2)]
             row += [keys, lengths, index.level_words, index.bits.tobytes(), index.slots.tobytes(), b"".join(ids)]
             shard, before = shard + 1, before + sum(lengths)
@@ -137,7 +142,7 @@ def write_tokens(
             for k, i in zip(b.column("key").to_pylist(), enc.encode(b.column("text")), strict=True):
                 keys.append(k)
                 ids.append(i + end)
-                held += len(i)
+                held += len(ids[-1])
                 if held >= shard_bytes:
                     yield flush()
         if keys:
@@ -168,18 +173,18 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
             for row in (r for i in range(len(b)) for r in b.slice(i, 1).to_pylist()):
                 lengths = np.array(row["lengths"], dtype=np.int64)
                 starts = np.cumsum(lengths) - lengths
-                place = np.arange(len(lengths))
-                named = np.array([k is not None for k in row["keys"]])
+                # The index leads to the first document of a key; null keys come first and have no entry.
                 keys = np.array([k for k in row["keys"] if k is not None], dtype=np.int64)
-                found = _index(row).find(keys)
+                firsts = len(lengths) - len(keys) + np.flatnonzero(np.diff(keys, prepend=keys[:1] - 1))
+                found, sizes = _index(row).find(np.unique(keys))
                 if (found < 0).any():
                     raise ValueError("the index of a shard misses a stored key")
-                place[named] = found + np.arange(len(keys)) - np.searchsorted(keys, keys)
+                starts[firsts], lengths[firsts] = found, sizes
                 ids = np.frombuffer(row["payload"], dtype=f"<u{row['id_bytes']}")
-                crc = [zlib.crc32(ids[starts[p] : starts[p] + lengths[p]].astype("<u4")) for p in place]
-                start = begins[row["part"]] + row["tokens_before"] + starts[place]
+                crc = [zlib.crc32(ids[s : s + n].astype("<u4")) for s, n in zip(starts, lengths, strict=True)]
+                start = begins[row["part"]] + row["tokens_before"] + starts
                 yield pa.record_batch(
-                    [pa.array(row["keys"], pa.int64()), pa.array(start), pa.array(lengths[place]), pa.array(crc, pa.int64())],
+                    [pa.array(row["keys"], pa.int64()), pa.array(start), pa.array(lengths), pa.array(crc, pa.int64())],
                     names=["key", "start", "n_tokens", "ids_crc32"],
                 )
 
@@ -190,25 +195,28 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
 
 def fetch(spark: SparkSession, path: str, keys: list[int]) -> DataFrame:
     """(key, ids) of the stored documents with the given keys; of repeated keys
-    the first document. Unknown keys give no row. Only shards whose key range
-    holds a wanted key are read whole."""
+    the first document. Unknown keys give no row. Only the ids of shards whose key
+    range holds a wanted key are read, and each document is cut out by its slot."""
     wanted = np.unique(np.array(keys, dtype=np.int64))
 
     def run(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in rows:
             for row in (r for i in range(len(b)) for r in b.slice(i, 1).to_pylist()):
-                found = _index(row).find(wanted)
-                ends = np.cumsum(row["lengths"])
+                here = wanted[np.searchsorted(wanted, row["first_key"]) : np.searchsorted(wanted, row["last_key"], "right")]
                 ids = np.frombuffer(row["payload"], dtype=f"<u{row['id_bytes']}")
-                got = [(int(k), ids[ends[p] - row["lengths"][p] : ends[p]].tolist()) for k, p in zip(wanted, found, strict=True) if p >= 0 and row["keys"][p] == k]
+                got = [(int(k), ids[s : s + n].tolist()) for k, s, n in zip(here, *_index(row).find(here), strict=True) if s >= 0]
                 if got:
                     k, i = zip(*got, strict=True)
                     yield pa.record_batch([pa.array(k, pa.int64()), pa.array(i, pa.list_(pa.int64()))], names=["key", "ids"])
 
+    # Key ranges are read first; they name the shards to open.
     shards = spark.read.parquet(path)
-    if len(wanted):
-        shards = shards.filter((F.col("last_key") >= int(wanted[0])) & (F.col("first_key") <= int(wanted[-1])))
-    rows = shards.select("keys", "lengths", "id_bytes", "level_words", "bits", "slots", "payload").mapInArrow(run, "key long, ids array<long>")
+    asked = spark.createDataFrame([(int(k),) for k in wanted], "wanted long")
+    ranges = shards.select("part", "shard", "first_key", "last_key").join(F.broadcast(asked), F.col("wanted").between(F.col("first_key"), F.col("last_key")))
+    named = [(r["part"], r["shard"]) for r in ranges.select("part", "shard").distinct().collect()]
+    chosen = spark.createDataFrame(named, "part int, shard int")
+    shards = shards.filter(F.col("part").isin([p for p, _ in named])).join(F.broadcast(chosen), ["part", "shard"], "left_semi")
+    rows = shards.select("first_key", "last_key", "id_bytes", "level_words", "bits", "slots", "payload").mapInArrow(run, "key long, ids array<long>")
     return rows.groupBy("key").agg(F.first("ids").alias("ids"))
 
 
