@@ -27,11 +27,11 @@ from pyspark.sql import types as T
 
 from tessera.llm.common import carried, durable, text_bytes
 
-# Bounds of the labelled sample and of the lexicon.
+# Bound of the labelled sample.
 LABELLED_DOCUMENTS = 20_000
-LEXICON_SIZE = 5_000
 SAMPLE_TASKS = 8
 # A word beginning joins the lexicon if this share of toxic texts holds it, and toxic texts this many times as often as others.
+# So the lexicon has at most a hundred times as many entries as a toxic text has different beginnings.
 MIN_SHARE = 0.01
 MIN_RATIO = 10.0
 BEGINNINGS = (4, 5, 6, 7, 8)
@@ -146,8 +146,7 @@ def learn_lexicons(labelled: DataFrame) -> tuple[dict[str, float], ...]:
         return F.when((toxic >= max(2, MIN_SHARE * all_toxic)) & (ratio >= MIN_RATIO), F.ln(ratio))
 
     strengths = [strength(h).alias(f"s{i}") for i, h in enumerate([(0,), (1,), (0, 1)])]
-    typical = counts.select("stem", (F.col("n1") + F.col("n3")).alias("toxic"), *strengths).filter("coalesce(s0, s1, s2) is not null")
-    rows = typical.orderBy(F.desc("toxic"), "stem").limit(LEXICON_SIZE).collect()
+    rows = counts.select("stem", *strengths).filter("coalesce(s0, s1, s2) is not null").collect()
     return tuple({r["stem"]: r[f"s{i}"] for r in rows if r[f"s{i}"]} for i in range(3))
 
 
