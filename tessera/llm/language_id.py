@@ -157,9 +157,10 @@ class LanguageModels:
             self.temperature = min(best)[1]
 
 
-def train(docs: DataFrame, key: str = "doc_id", text: str = "text", lang: str = "lang", per_language: int = DOCUMENTS_PER_LANGUAGE) -> LanguageModels:
+def train(docs: DataFrame, key: str = "doc_id", text: str = "text", lang: str = "lang", per_language: int = DOCUMENTS_PER_LANGUAGE) -> LanguageModels | None:
     """Models fitted on about ``per_language`` whole documents of each language,
-    chosen by a hash of the key. Rows with a null text or language are left out."""
+    chosen by a hash of the key. Rows with a null text or language are left out.
+    None if no text with a letter has a known language."""
     known = docs.filter(F.col(text).isNotNull() & F.col(lang).isNotNull()).select(
         F.col(key).cast("string").alias("key"), F.col(text).alias("text"), F.col(lang).alias("lang")
     )
@@ -172,12 +173,14 @@ def train(docs: DataFrame, key: str = "doc_id", text: str = "text", lang: str =
         kept = F.when(same, F.lit(CALIBRATION_SHARE if n >= 8 else 0.0)).otherwise(kept)
     sample = known.withColumn("checks", draw < share * kept).filter(draw < share)
     fitted = sample.filter("not checks")
-    words = fitted.select("lang", F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("word")).filter("word != ''")
+    # As in :func:`letters`, a word is what stands between white space, without its other signs.
+    words = fitted.select("lang", F.explode(F.split(F.lower("text"), r"[\x20\x09-\x0D]+")).alias("word"))
+    words = words.select("lang", F.regexp_replace("word", r"\P{L}+", "").alias("word")).filter("word != ''")
     counts: dict[str, dict[str, int]] = {}
     for row in words.groupBy("lang", "word").count().collect():
         counts.setdefault(row["lang"], {})[row["word"]] = row["count"]
     if not counts:
-        raise ValueError("no text with a known language to learn from")
+        return None
     models = LanguageModels(counts)
     checked = sample.filter("checks").filter(F.col("lang").isin(models.languages))
     entropies = checked.select("text", "lang").mapInArrow(_entropies(models), "lang string, entropies array<double>").collect()
@@ -195,13 +198,16 @@ def _entropies(models: LanguageModels):
     return run
 
 
-def identify(docs: DataFrame, models: LanguageModels, key: str = "doc_id", text: str = "text", min_score: float = 0.5) -> DataFrame:
+def identify(docs: DataFrame, models: LanguageModels | None, key: str = "doc_id", text: str = "text", min_score: float = 0.5) -> DataFrame:
     """(key, lang_pred, score) per row of ``docs``.
 
     ``und`` marks texts that are null, have no letter (both with score 0) or
-    whose confidence is below ``min_score``. Ties go to the first language by
-    name. Repeated rows and null keys are kept; other columns are ignored.
+    whose confidence is below ``min_score``, and without ``models`` every text.
+    Ties go to the first language by name. Repeated rows and null keys are kept;
+    other columns are ignored. An empty table gives no row.
     """
+    if models is None:
+        return docs.select(F.col(key).cast("long").alias("key"), F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"))
     shared = docs.sparkSession.sparkContext.broadcast(models)
 
     def run(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -251,6 +251,8 @@ def test_language_of_held_out_texts(spark, sf001, docs, empty):
     blank = [r.doc_id for r in docs.collect() if not any(map(str.isalpha, r.text or ""))]
     assert len(blank) == 3 and all(odd[k] == ("und", 0) for k in blank)
     assert language_id.identify(empty, models).count() == 0
+    assert language_id.train(empty) is None and language_id.identify(empty, None).count() == 0
+    assert {r.lang_pred for r in language_id.identify(docs, None).collect()} == {"und"}
 
 
 def test_variety_counts_insults_of_the_whole_text():
