@@ -32,8 +32,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without their repeated passages. Texts that lose nothing stay
-    as they are; in others, single spaces separate the words left."""
-    cut = substring_dedup.remove_repeats(docs, carry=docs.columns)
+    as they are; in others, single spaces separate the words left. Documents that
+    lose every word go."""
+    cut = substring_dedup.remove_repeats(docs, carry=docs.columns).filter("n_removed = 0 or n_removed < n_words")
     text = F.when(F.col("n_removed") > 0, F.col("kept")).otherwise(F.col("row.text"))
     new = {"text": text, "n_chars": F.length(text).cast(docs.schema["n_chars"].dataType)}
     return cut.select(*[new.get(c, F.col(f"row.`{c}`")).alias(c) for c in docs.columns])
