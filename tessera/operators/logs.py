@@ -76,7 +76,11 @@ def parsed_requests(log: DataFrame, keep=("request_ts", "source_file")) -> DataF
 def malformed_lines(log: DataFrame) -> DataFrame:
     """Non-empty lines that cannot be used, with the reason: ``no_fields``
     when no field is non-empty, else ``bad_size``."""
-    parsed = with_bytes(parse_access_log(dedup_log(log.select("log_id", "source_file", "line"))))
+    return malformed(with_bytes(parse_access_log(dedup_log(log.select("log_id", "source_file", "line")))))
+
+
+def malformed(parsed: DataFrame) -> DataFrame:
+    """:func:`malformed_lines` of lines that are parsed already."""
     return parsed.where(F.col("base_url").isNull() | F.col("bytes").isNull()).select(
         "log_id", "source_file", "line",
         F.when(F.col("base_url").isNull(), F.lit("no_fields")).otherwise(F.lit("bad_size")).alias("reason"),

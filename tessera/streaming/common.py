@@ -85,6 +85,16 @@ def read_parts(spark: SparkSession, state_dir: str, part: str, schema: T.StructT
     return rows
 
 
+def read_last(spark: SparkSession, state_dir: str, part: str, schema: T.StructType, before: int | None = None) -> DataFrame:
+    """The rows of the last batch of ``part``, for parts that each batch writes anew
+    as a whole. With ``before``, only earlier batches count."""
+    rows = _batch_parts(spark, state_dir, part, schema, None)
+    if before is not None:
+        rows = rows.where(F.col("batch") < before)
+    last = rows.agg(F.max("batch")).first()[0]
+    return rows.where(F.col("batch") == F.lit(last)).select(*schema.names)
+
+
 def compact(spark: SparkSession, state_dir: str, part: str, schema: T.StructType, merge) -> int | None:
     """Fold every partial of ``part`` written so far into one new base with
     ``merge`` (a DataFrame -> DataFrame aggregate that partials combine

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.functions.logs import hour_start, lateness_hours
-from tessera.operators.logs import malformed_lines, payload_stats_from_counts, size_counts, valid_requests
+from tessera.operators.logs import malformed, parse_access_log, payload_stats_from_counts, size_counts, with_bytes
 from tessera.sources.tables import ACCESS_LOG
 from tessera.streaming.common import file_stream, read_parts, run, write_part
 
@@ -41,10 +41,11 @@ def start_stats(spark: SparkSession, source: str, state_dir: str, checkpoint: st
     log = _deduplicated(spark, source, glob, max_files_per_trigger)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        write_part(malformed_lines(batch), state_dir, "malformed", batch_id)
-        write_part(size_counts(valid_requests(batch)), state_dir, "sizes", batch_id)
-        batch.unpersist()
+        # The stream has removed copies; each line is parsed once for both outputs.
+        parsed = with_bytes(parse_access_log(batch)).persist()
+        write_part(malformed(parsed), state_dir, "malformed", batch_id)
+        write_part(size_counts(parsed), state_dir, "sizes", batch_id)
+        parsed.unpersist()
 
     return run(log.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint), available_now)
 
@@ -76,7 +77,7 @@ def start_hourly(spark: SparkSession, source: str, state_dir: str, checkpoint: s
         batch = batch.withColumn("lateness_hours", lateness_hours("request_ts", "source_file")).persist()
         too_late = F.coalesce(F.col("lateness_hours") > max_late_hours, F.lit(False))
         write_part(batch.where(too_late), state_dir, "late", batch_id)
-        kept = valid_requests(batch.where(~too_late).drop("lateness_hours")).where(F.col("request_ts").isNotNull())
+        kept = with_bytes(parse_access_log(batch.where(~too_late & F.col("request_ts").isNotNull()))).where(F.col("bytes").isNotNull())
         hourly = kept.groupBy("base_url", hour_start("request_ts").alias("window_start")).agg(
             F.count(F.lit(1)).alias("requests"),
             F.sum(F.col("bytes").cast("decimal(38,0)")).cast("decimal(38,0)").alias("total_bytes"),

@@ -1,4 +1,9 @@
-"""Bigram index kept current as corpus files arrive."""
+"""Bigram index kept current as corpus files arrive.
+
+After each micro-batch the updated index is published: the one before it, merged
+with the n-grams of the batch. A batch that is replayed after a failure starts from
+the index before it again, so no file counts twice.
+"""
 
 from __future__ import annotations
 
@@ -6,40 +11,33 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tessera.operators.ngrams import corpus_lines, ngram_index_long
+from tessera.operators.ngrams import corpus_lines, ngram_index
 from tessera.sources.tables import CORPUS_FILES
-from tessera.streaming.common import file_stream, read_parts, run, write_part
+from tessera.streaming.common import file_stream, read_last, run, write_part
 
-PARTIAL = T.StructType([
+INDEX = T.StructType([
     T.StructField("ngram", T.StringType()),
-    T.StructField("source", T.StringType()),
     T.StructField("occurrences", T.LongType()),
+    T.StructField("sources", T.ArrayType(T.StringType())),
 ])
 
 
 def start(spark: SparkSession, source: str, state_dir: str, checkpoint: str, n: int = 2, glob: str | None = None,
           max_files_per_trigger: int | None = None, available_now: bool = True):
-    """Run the stream: each batch adds its (n-gram, source, count) rows."""
+    """Run the stream; each batch publishes the index over everything so far."""
     files = file_stream(spark, source, CORPUS_FILES, glob, max_files_per_trigger)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        write_part(ngram_index_long(corpus_lines(batch.select("path", "content")), n), state_dir, "partials", batch_id)
+        new = ngram_index(corpus_lines(batch.select("path", "content")), n)
+        both = read_last(spark, state_dir, "index", INDEX, before=batch_id).unionByName(new)
+        merged = both.groupBy("ngram").agg(
+            F.sum("occurrences").cast("bigint").alias("occurrences"),
+            F.array_sort(F.array_distinct(F.flatten(F.collect_list("sources")))).alias("sources"))
+        write_part(merged, state_dir, "index", batch_id)
 
     return run(files.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint), available_now)
 
 
-def compact_state(spark: SparkSession, state_dir: str):
-    """Fold the partials so far into one (n-gram, source, count) base."""
-    from tessera.streaming.common import compact
-
-    return compact(spark, state_dir, "partials", PARTIAL,
-                   lambda df: df.groupBy("ngram", "source").agg(F.sum("occurrences").cast("bigint").alias("occurrences")))
-
-
 def published(spark: SparkSession, state_dir: str, min_support: int = 1) -> DataFrame:
-    """The index over everything processed so far."""
-    parts = read_parts(spark, state_dir, "partials", PARTIAL)
-    idx = parts.groupBy("ngram").agg(
-        F.sum("occurrences").cast("bigint").alias("occurrences"), F.array_sort(F.collect_set("source")).alias("sources")
-    )
-    return idx.where(F.col("occurrences") >= min_support)
+    """The index as the last batch published it."""
+    return read_last(spark, state_dir, "index", INDEX).where(F.col("occurrences") >= min_support)

@@ -60,8 +60,10 @@ def test_ngram_stream_equals_batch(spark, root, work):
     src, state, ckpt = f"{work}/src", f"{work}/state", f"{work}/ckpt"
     deliver(parts[:2], src)
     ngram_stream.start(spark, src, state, ckpt, max_files_per_trigger=1)
+    # What is published between two runs is the index over the files so far.
+    so_far = ngrams.corpus_lines(spark.read.parquet(*parts[:2]))
+    assert spark_rows(ngram_stream.published(spark, state)) == spark_rows(ngrams.ngram_index(so_far, 2, 1))
     drop_last_commit(ckpt)
-    assert ngram_stream.compact_state(spark, state) == 1
     deliver(parts[2:], src)
     ngram_stream.start(spark, src, state, ckpt, max_files_per_trigger=1)
     lines = ngrams.corpus_lines(read_table(spark, root, "corpus_files"))
