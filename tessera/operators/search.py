@@ -9,7 +9,9 @@ after a size check, the postings side is never shuffled for it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import time
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.text import WORD_TOKEN
@@ -209,6 +211,18 @@ def search_report(post: DataFrame, store: DataFrame, requests: DataFrame, length
         F.col("best.filename").alias("best_filename"), F.col("best.score").alias("best_score"))
 
 
+def keep_report(report: DataFrame, path: str) -> None:
+    """Add the rows of a run's search report, with its ``as_of``, to the history at ``path``."""
+    report.withColumn("run", F.lit(time.time_ns())).write.mode("append").parquet(path)
+
+
+def report_history(spark: SparkSession, path: str) -> DataFrame:
+    """All kept reports. Of several runs with one ``as_of`` the last replaces the others."""
+    rows = spark.read.parquet(path)
+    last = rows.groupBy("as_of").agg(F.max("run").alias("run"))
+    return rows.join(F.broadcast(last), ["as_of", "run"], "left_semi").drop("run")
+
+
 def write_answers(answers: DataFrame, path: str) -> None:
     """Write search results clustered by request_id (hash-partitioned, each
     request's rows together and ordered by rank, then file name)."""

@@ -152,3 +152,13 @@ def test_a_folder_becomes_a_searchable_store(spark):
     assert kept.postings().where("field = 'title'").count() == 1 and kept.alerts().count() == 2
     assert kept.rejected().count() == 2
     assert files.read_xml_folder(spark, f"{folder}/1", 1, datetime(2024, 1, 2)).first().loaded_at == datetime(2024, 1, 2)
+
+
+def test_a_rerun_replaces_its_report(spark, tmp_path):
+    """Made-up reports of two days, the second one run twice."""
+    schema = "request_id long, matches long, as_of timestamp"
+    for day, matches in ((1, [5, 6]), (2, [7, 8]), (2, [7])):
+        report = spark.createDataFrame([(i, n, datetime(2024, 1, day)) for i, n in enumerate(matches)], schema)
+        search.keep_report(report, f"{tmp_path}/history")
+    kept = search.report_history(spark, f"{tmp_path}/history").collect()
+    assert sorted((r.as_of.day, r.request_id, r.matches) for r in kept) == [(1, 0, 5), (1, 1, 6), (2, 0, 7)]
