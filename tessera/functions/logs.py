@@ -16,6 +16,7 @@ UNIT_POWERS = {"B": 0, "KB": 1, "MB": 2, "GB": 3, "TB": 4, "PB": 5}
 SIZE_GRAMMAR = r"\A([0-9]+)([A-Z]+)\z"
 MAX_BYTES = 2**63 - 1
 HOUR_MICROS = 3_600_000_000
+DAY_MICROS = 24 * HOUR_MICROS
 
 
 def _col(c) -> Column:
@@ -64,6 +65,13 @@ def hour_start(ts) -> Column:
     return F.timestamp_micros(micros - F.pmod(micros, F.lit(HOUR_MICROS)))
 
 
+def utc_day(ts) -> Column:
+    """UTC date of a timestamp, independent of the session zone."""
+    micros = F.unix_micros(_col(ts))
+    day = F.call_function("div", micros - F.pmod(micros, F.lit(DAY_MICROS)), F.lit(DAY_MICROS))
+    return F.date_from_unix_date(day.cast("int"))
+
+
 ARRIVAL_PATTERN = r"(?:\A|/)([0-9]{4}-[0-9]{2}-[0-9]{2})/access-([0-9]{2})\.log\z"
 
 
@@ -73,7 +81,7 @@ def arrival_hour(source_file) -> Column:
     s = _col(source_file)
     day = F.try_to_date(F.regexp_extract(s, ARRIVAL_PATTERN, 1), "yyyy-MM-dd")
     hh = F.regexp_extract(s, ARRIVAL_PATTERN, 2)
-    micros = F.unix_date(day).cast("bigint") * F.lit(86_400_000_000) + hh.cast("bigint") * F.lit(HOUR_MICROS)
+    micros = F.unix_date(day).cast("bigint") * F.lit(DAY_MICROS) + hh.cast("bigint") * F.lit(HOUR_MICROS)
     return F.when(s.rlike(ARRIVAL_PATTERN) & (hh.cast("int") < 24), F.timestamp_micros(micros))
 
 

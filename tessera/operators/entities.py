@@ -171,7 +171,8 @@ def labelled_sentences(usable: DataFrame) -> DataFrame:
     return rows.select("file_id", F.col("w.originalText").alias("words"), F.col("w.ner").alias("labels"))
 
 
-def _entity_type(label):
+def entity_type(label):
+    """person, organization or location, as the label says, else NULL."""
     return (
         F.when(label.contains("PERSON"), F.lit("person"))
         .when(label.contains("ORGANIZATION"), F.lit("organization"))
@@ -184,7 +185,7 @@ def entity_mentions(usable: DataFrame) -> DataFrame:
     return (
         usable.select("file_id", F.posexplode_outer("tokens").alias("pos", "t"))
         .where(F.col("pos").isNotNull())
-        .select("file_id", "pos", F.col("t.originalText").alias("token"), _entity_type(F.col("t.ner")).alias("entity_type"))
+        .select("file_id", "pos", F.col("t.originalText").alias("token"), entity_type(F.col("t.ner")).alias("entity_type"))
         .where(F.col("token").isNotNull() & F.col("entity_type").isNotNull())
     )
 
@@ -192,7 +193,7 @@ def entity_mentions(usable: DataFrame) -> DataFrame:
 def response_entity_lists(usable: DataFrame, distinct: bool = True) -> DataFrame:
     """Per file_id, each type's mention tokens in token order, computed
     within the response row (no shuffle)."""
-    typed = F.transform("tokens", lambda t: F.struct(t["originalText"].alias("token"), _entity_type(t["ner"]).alias("ty")))
+    typed = F.transform("tokens", lambda t: F.struct(t["originalText"].alias("token"), entity_type(t["ner"]).alias("ty")))
     cols = []
     for name in ENTITY_TYPES:
         lst = F.transform(F.filter(F.filter("_typed", _field_equals("ty", name)), lambda x: x["token"].isNotNull()),

@@ -11,6 +11,7 @@ from tessera.operators import entities as E
 from tessera.operators import search as S
 from tessera.operators import store as ST
 from tessera.operators.citations import citation_rank
+from tessera.operators.names import entity_names as names_of_responses
 from tessera.operators.suggestions import suggest_catchphrases
 from tessera.sources.tables import read_table, spread
 
@@ -131,6 +132,11 @@ def case_entities_all(spark: SparkSession, root: str) -> DataFrame:
     return E.response_entity_lists(E.usable_responses(_responses(spark, root)), distinct=False)
 
 
+def entity_names(spark: SparkSession, root: str) -> DataFrame:
+    """Whole names per tagged file, with surnames counted under the full name."""
+    return names_of_responses(E.usable_responses(_responses(spark, root), "sentences"))
+
+
 def tagger_response_validation(spark: SparkSession, root: str) -> DataFrame:
     """Status of each stored tagger response."""
     return E.validate_responses(_responses(spark, root))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators import associations, ngrams, similar_files
+from tessera.operators import associations, misspellings, ngrams, similar_files
 from tessera.sources.tables import read_table, spread, table_path
 
 
@@ -104,7 +104,6 @@ def distinct_ngrams_approx(spark: SparkSession, root: str) -> DataFrame:
 
 
 
-
 def corpus_collocations(spark: SparkSession, root: str) -> DataFrame:
     """Word pairs far more frequent than chance would make them."""
     return associations.collocations(ngrams.ngram_counts(_lines(spark, root), 2))
@@ -122,3 +121,9 @@ def ngram_source_cooccurrence(spark: SparkSession, root: str) -> DataFrame:
     texts = spark.read.parquet(table_path(root, "documents"))
     texts = texts.select(F.concat(F.lit("documents/"), F.col("doc_id").cast("string")).alias("source"), F.col("text").alias("content"))
     return similar_files.similar_pairs(spread(files.unionByName(texts)))
+
+
+def corpus_misspellings(spark: SparkSession, root: str) -> DataFrame:
+    """Rare words one typing slip away from a word ten times as frequent."""
+    files = spread(read_table(spark, root, "corpus_files").select("content"))
+    return misspellings.misspellings(misspellings.letter_words(files))

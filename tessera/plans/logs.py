@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators import logs
+from tessera.operators import logs, shifts
 from tessera.sources.tables import read_table, spread
 
 
@@ -112,3 +112,8 @@ def payload_outliers(spark: SparkSession, root: str) -> DataFrame:
 def collector_gaps(spark: SparkSession, root: str) -> DataFrame:
     """Hours for which an edge server delivered no log."""
     return logs.collector_gaps(read_table(spark, root, "access_log"))
+
+
+def payload_shifts(spark: SparkSession, root: str) -> DataFrame:
+    """The day on which each URL's payload sizes changed most, and how likely that is chance."""
+    return shifts.payload_shifts(_valid(spark, root, ("request_ts",)))
