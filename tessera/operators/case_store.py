@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import time
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.storagelevel import StorageLevel
@@ -18,15 +18,18 @@ LENGTHS = "field string, filename string, file_id bigint, dl bigint"
 REPORTS = "file_id bigint, batch_id bigint, filename string, status string"
 REJECTED = "file_id bigint, batch_id bigint, filename string, xml string"
 ALERTS = "request_id bigint, file_id bigint, filename string, batch_id bigint, loaded_at timestamp"
+# What a batch changed: per term, and per field.
+TERMS = "field string, term string, df bigint, cf bigint"
+UPDATES = "loaded_at timestamp, batch_id bigint, applied_at bigint, field string, cases bigint, terms bigint, tokens bigint, added bigint, removed bigint"
 APPLIED = "batch bigint, attempt bigint"
 
 
 class CaseStore:
     """Cases and their search index as Parquet folders that only ever grow.
 
-    A batch writes the case versions it brings, their postings and field lengths, a
-    report per file, rejected files and alerts, each to a folder of its own, and last
-    a marker. What a batch does not change is never written again. Readers take the
+    A batch writes the case versions it brings, their postings and field lengths, how it
+    changes the counts of terms and the size of the index, a report per file, rejected
+    files and alerts, each to a folder of its own, and last a marker. What a batch does not change is never written again. Readers take the
     marked folders and, per file name, the last version in load order, so batches may
     come in any order. A batch that was stopped has no marker: it does not count, and
     is applied again.
@@ -71,6 +74,19 @@ class CaseStore:
     def field_lengths(self) -> DataFrame:
         return self._of_current("lengths", LENGTHS).select("field", "filename", "dl")
 
+    def term_counts(self) -> DataFrame:
+        """Cases that hold each term (df) and its occurrences (cf), per field."""
+        counts = self._read("terms", TERMS).groupBy("field", "term").agg(F.sum("df").alias("df"), F.sum("cf").alias("cf"))
+        return counts.where(F.col("df") > 0)
+
+    def index_updates(self) -> DataFrame:
+        """Per applied batch and field: the index after it (cases, terms, postings,
+        tokens), and the (term, case) entries it added and removed."""
+        so_far = Window.partitionBy("field").orderBy("applied_at", "loaded_at", "batch_id")
+        rows = self._read("updates", UPDATES).withColumn("postings", F.col("added") - F.col("removed"))
+        return rows.select(
+            "loaded_at", "batch_id", "field", *[F.sum(c).over(so_far).alias(c) for c in ("cases", "terms", "postings", "tokens")], "added", "removed")
+
     def reports(self) -> DataFrame:
         """What became of each file of every applied batch."""
         return self._read("reports", REPORTS)
@@ -109,14 +125,45 @@ class CaseStore:
         index = search.postings(fresh).join(ids, "filename").persist(StorageLevel.MEMORY_AND_DISK)
         write(index.select(*T.StructType.fromDDL(POSTINGS).names), "postings")
         write(index.groupBy("field", "filename", "file_id").agg(F.sum("tf").alias("dl")), "lengths")
+        terms = self._changed_terms(stored, fresh, index).persist(StorageLevel.MEMORY_AND_DISK)
+        write(terms.where("df != 0 or cf != 0").select("field", "term", "df", "cf"), "terms")
+        write(self._update(parsed, stored, fresh, terms, attempt), "updates")
         if self.requests is not None:
             versions = good.select(*VERSION_SCHEMA.names, F.lit(False).alias("stored")).unionByName(stored.withColumn("stored", F.lit(True)))
             write(search.new_matches(versions, self.requests).select(*T.StructType.fromDDL(ALERTS).names), "alerts")
         self.spark.createDataFrame([(int(batch_id), attempt)], APPLIED).coalesce(1).write.mode("append").parquet(f"{self.root}/applied")
-        for cached in (parsed, stored, good, fresh, index):
+        for cached in (parsed, stored, good, fresh, index, terms):
             cached.unpersist()
         return self.reports().where(F.col("batch_id") == batch_id)
 
+    @staticmethod
+    def _changed_terms(stored: DataFrame, fresh: DataFrame, index: DataFrame) -> DataFrame:
+        """(field, term, df, cf, added, removed): how the versions of a batch change the
+        entries of the cases they replace. Versions older than the stored one change nothing."""
+        order = F.struct(*LOAD_ORDER)
+        old, new = stored.select("filename", order.alias("old")), fresh.select("filename", order.alias("new"))
+        newer = new.join(old, "filename", "left").where(F.col("old").isNull() | (F.col("new") > F.col("old"))).select("filename")
+        sides = [(index, 1), (search.postings(stored), -1)]
+        after, before = (
+            side.join(newer, "filename", "left_semi").select("field", "term", "filename", (F.col("tf") * sign).alias("tf"), F.lit(sign).alias("entry"))
+            for side, sign in sides)
+        entries = after.unionByName(before).groupBy("field", "term", "filename").agg(F.sum("tf").alias("tf"), F.sum("entry").alias("entry"))
+        return entries.groupBy("field", "term").agg(
+            F.sum("entry").alias("df"), F.sum("tf").alias("cf"), F.count_if(F.col("entry") > 0).alias("added"), F.count_if(F.col("entry") < 0).alias("removed"))
+
+    def _update(self, parsed: DataFrame, stored: DataFrame, fresh: DataFrame, terms: DataFrame, attempt: int) -> DataFrame:
+        """One row per field: by how much a batch changes the size of the index."""
+        known = self.term_counts().select("field", "term", F.col("df").alias("known"))
+        now, then = F.coalesce("known", F.lit(0)) + F.col("df"), F.coalesce("known", F.lit(0))
+        changes = terms.join(known, ["field", "term"], "left").groupBy("field").agg(
+            (F.count_if((now > 0) & (then == 0)) - F.count_if((now == 0) & (then > 0))).alias("terms"),
+            F.sum("cf").alias("tokens"), F.sum("added").alias("added"), F.sum("removed").alias("removed"))
+        cases = fresh.join(stored, "filename", "left_anti").agg(F.count("*").alias("cases"))
+        batch = parsed.groupBy("batch_id").agg(F.max("loaded_at").alias("loaded_at")).withColumn("applied_at", F.lit(attempt))
+        fields = batch.withColumn("field", F.explode(F.array(*map(F.lit, search.FIELDS))))
+        rows = fields.join(changes, "field", "left").join(F.broadcast(cases))
+        return rows.select(*[c if c in fields.columns else F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in T.StructType.fromDDL(UPDATES).names])
+
     def apply_pending(self, case_files: DataFrame) -> None:
         """Apply, in load order, every batch of ``case_files`` not applied yet."""
         batches = case_files.groupBy(F.col("batch_id").alias("batch")).agg(F.min("loaded_at").alias("t"))

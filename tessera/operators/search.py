@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import time
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.text import WORD_TOKEN
@@ -125,8 +125,15 @@ def field_lengths(post: DataFrame) -> DataFrame:
     return post.groupBy("field", "filename").agg(F.sum("tf").alias("dl"))
 
 
+def term_score(n_rows: int, df: Column, tf: Column, dl: Column, avgdl: Column) -> Column:
+    """What a term adds to the BM25 score (k1 = 1.2, b = 0.75) of a field that holds it."""
+    idf = F.log(1 + (F.lit(n_rows) - df + 0.5) / (df + 0.5))
+    tf = tf.cast("double")
+    return idf * tf * (K1 + 1) / (tf + K1 * (1 - B + B * dl / avgdl))
+
+
 def relevance(post: DataFrame, lengths: DataFrame, n_rows: int, terms: DataFrame, allowed=FIELDS) -> DataFrame:
-    """BM25 (k1 = 1.2, b = 0.75) of each case that holds a term of a request, per field;
+    """BM25 score of each case that holds a term of a request, per field;
     a case's score is its best field's: (request_id, top_k, filename, score).
 
     Only the postings of requested terms are counted and scored. A field's mean length
@@ -136,9 +143,7 @@ def relevance(post: DataFrame, lengths: DataFrame, n_rows: int, terms: DataFrame
     dfs = held.groupBy("field", "term").agg(F.count(F.lit(1)).alias("df"))
     means = lengths.groupBy("field").agg((F.sum("dl") / F.lit(max(n_rows, 1))).alias("avgdl"))
     scored = hits.join(dfs, ["field", "term"]).join(lengths, ["filename", "field"]).join(F.broadcast(means), "field")
-    idf = F.log(1 + (F.lit(n_rows) - F.col("df") + 0.5) / (F.col("df") + 0.5))
-    tf = F.col("tf").cast("double")
-    part = idf * tf * (K1 + 1) / (tf + K1 * (1 - B + B * F.col("dl") / F.col("avgdl")))
+    part = term_score(n_rows, F.col("df"), F.col("tf"), F.col("dl"), F.col("avgdl"))
     per_field = scored.groupBy("request_id", "top_k", "filename", "field").agg(F.sum(part).alias("score"))
     return per_field.groupBy("request_id", "top_k", "filename").agg(F.max("score").alias("score")).where(F.col("score") > 0)
 

@@ -10,9 +10,13 @@ from tessera.operators import cases as C
 from tessera.operators import entities as E
 from tessera.operators import search as S
 from tessera.operators import store as ST
+from tessera.operators.case_store import CaseStore
 from tessera.operators.citations import citation_rank
 from tessera.operators.names import entity_names as names_of_responses
+from tessera.operators.related import related_cases
+from tessera.operators.snippets import snippets
 from tessera.operators.suggestions import suggest_catchphrases
+from tessera.session import scratch_folder
 from tessera.sources.tables import read_table, spread
 
 
@@ -255,6 +259,28 @@ def case_search_report(spark: SparkSession, root: str) -> DataFrame:
     return S.search_report(post, store, _requests(spark, root)).join(F.broadcast(as_of))
 
 
+def search_snippets(spark: SparkSession, root: str) -> DataFrame:
+    """The best sentence of each search result, with the words searched for marked."""
+    store, post = _postings(spark, root)
+    requests = _requests(spark, root)
+    return snippets(S.answer_requests(post, store, requests), store, requests)
+
+
+def search_index_updates(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Size and changes of the stored search index after each batch. The store in
+    ``folder`` is brought up to date, from the first batch it does not hold; without a
+    folder a new one is built."""
+    kept = CaseStore(spark, folder or scratch_folder(spark, "case-index"), _phrases(spark, root))
+    kept.apply_pending(_case_files(spark, root))
+    return kept.index_updates()
+
+
+def case_related(spark: SparkSession, root: str) -> DataFrame:
+    """For each current case, the ten others most like it in content."""
+    store, post = _postings(spark, root)
+    return related_cases(post, store.count())
+
+
 def case_citation_rank(spark: SparkSession, root: str) -> DataFrame:
     """How much the current cases rely on each other, by their citations."""
     return citation_rank(_store(spark, root).checkpoint())
