@@ -183,61 +183,50 @@ def distinct_ngrams_approx(lines: DataFrame, ns=(1, 2, 3), rsd: float = 0.005) -
 
 
 def frequent_phrases(lines: DataFrame, min_support: int = 20) -> DataFrame:
-    """Every n-gram, for any n, occurring at least ``min_support`` times.
-
-    Grown level by level (Apriori). Words and bigrams are counted straight
-    from the token arrays (a frequent bigram already implies two frequent
-    words). From then on an (n+1)-gram occurrence at position p exists only
-    where frequent n-grams start at both p and p+1, so each level joins the
-    surviving occurrences with themselves shifted by one instead of
-    re-reading the corpus. Surviving occurrences shrink quickly with n; each
-    level is checkpointed so the plan does not grow with n.
-    Rows: n, ngram, occurrences.
-    """
+    """Every n-gram, for any n, occurring at least ``min_support`` times: n, ngram,
+    occurrences.
+
+    Phrases double in length from round to round, so a frequent phrase of 5,000 words
+    takes 13 rounds. A phrase is named by its first place in the corpus, and one of
+    length 2n by the names of its halves. Lengths between n and 2n need no round: such a
+    phrase is told by the names of its first and last n words, which overlap. Equal
+    lines are counted together, and text is only built for phrases that are frequent."""
     from functools import reduce
 
     from tessera.session import checkpoint_root
 
     checkpoint_root(lines.sparkSession)
-    toks = _with_tokens(lines, "path", "line_no")
-    levels = []
-
-    def frequent(occ):
-        return (
-            occ.groupBy("gram").agg(F.count(F.lit(1)).alias("occurrences"))
-            .where(F.col("occurrences") >= F.lit(min_support))
-            .checkpoint()
-        )
-
-    def level(n, counts):
-        return counts.select(F.lit(n).cast("int").alias("n"), F.col("gram").alias("ngram"), "occurrences")
-
-    words = frequent(toks.select(F.explode(F.col("_t")).alias("gram")))
-    if words.isEmpty():
-        return lines.sparkSession.createDataFrame([], "n int, ngram string, occurrences bigint")
-    levels.append(level(1, words))
-    occ = toks.select("path", "line_no", F.posexplode(word_ngrams(F.col("_t"), 2)).alias("p", "gram"))
-    n = 2
-    while True:
-        counts = frequent(occ)
-        if counts.isEmpty():
-            break
-        levels.append(level(n, counts))
-        kept = occ.join(counts.select("gram"), "gram", "left_semi").checkpoint()
-        a, b = kept.alias("a"), kept.alias("b")
-        occ = a.join(
-            b,
-            (F.col("a.path") == F.col("b.path"))
-            & (F.col("a.line_no") == F.col("b.line_no"))
-            & (F.col("b.p") == F.col("a.p") + 1),
-        ).select(
-            F.col("a.path").alias("path"),
-            F.col("a.line_no").alias("line_no"),
-            F.col("a.p").alias("p"),
-            F.concat(F.col("a.gram"), F.lit(" "), F.substring_index(F.col("b.gram"), " ", -1)).alias("gram"),
-        )
-        n += 1
-    return reduce(lambda x, y: x.unionByName(y), levels)
+    place = F.struct("line", "pos")
+    enough = F.col("occurrences") >= min_support
+    distinct = lines.groupBy("line").agg(F.count("*").alias("copies"))
+    # Written once, so that a repeated task cannot number the lines differently.
+    texts = distinct.select(F.monotonically_increasing_id().alias("line"), tokenize_whitespace("line").alias("words"), "copies").checkpoint()
+
+    def frequent(rows: DataFrame, *same: str) -> DataFrame:
+        return rows.groupBy(*same).agg(F.sum("copies").alias("occurrences"), F.min(place).alias("name")).where(enough)
+
+    def named(rows: DataFrame, *same: str) -> DataFrame:
+        return rows.join(frequent(rows, *same), list(same)).select("line", "pos", "copies", "name", "occurrences").checkpoint()
+
+    def pairs(level: DataFrame, distance) -> DataFrame:
+        """Phrases of one length with those that begin ``distance`` words later."""
+        starts = level.select("line", "pos", "copies", F.col("name").alias("first"), distance.alias("distance")).withColumn("end", F.col("pos") + F.col("distance"))
+        return starts.join(level.select("line", F.col("pos").alias("end"), F.col("name").alias("last")), ["line", "end"])
+
+    words = texts.select(F.explode("words").alias("ngram"), "copies").groupBy("ngram").agg(F.sum("copies").alias("occurrences")).where(enough)
+    found, n = [], 2
+    level = named(texts.select("line", "copies", F.posexplode(word_ngrams("words", 2)).alias("pos", "gram")), "gram")
+    while not level.isEmpty():
+        found.append(level.where(F.col("name") == place).select(F.lit(n).alias("n"), "name", "occurrences"))
+        between = frequent(pairs(level, F.explode(F.sequence(F.lit(1), F.lit(n - 1)))), "distance", "first", "last")
+        found.append(between.select((F.col("distance") + n).alias("n"), "name", "occurrences"))
+        level = named(pairs(level, F.lit(n)), "first", "last")
+        n *= 2
+    words = words.select(F.lit(1).alias("n"), "ngram", "occurrences")
+    if not found:
+        return words
+    phrases = reduce(DataFrame.unionByName, found).select("n", "name.line", "name.pos", "occurrences").join(texts.select("line", "words"), "line")
+    return words.unionByName(phrases.select("n", F.array_join(F.slice("words", F.col("pos") + 1, F.col("n")), " ").alias("ngram"), "occurrences"))
 
 
 def _misra_gries(capacity: int):
