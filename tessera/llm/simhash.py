@@ -91,7 +91,7 @@ def links(fps: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
         near &= F.abs(x - y) <= max_bits
     near &= F.bit_count(F.col("a.fp").bitwiseXOR(F.col("b.fp"))) <= max_bits
     keys = (F.col("a.part") == F.col("b.part")) & (F.col("a.same") == F.col("b.same"))
-    return a.join(b, keys & near).select(F.col("a.fp").alias("a"), F.col("b.fp").alias("b")).distinct()
+    return a.join(b.hint("merge"), keys & near).select(F.col("a.fp").alias("a"), F.col("b.fp").alias("b")).distinct()
 
 
 def near_duplicates(
@@ -108,16 +108,18 @@ def near_duplicates(
     Rows with a null key take part; a group of such rows only has a null
     component. Repeated rows come back as often as they went in. Other columns
     of ``docs`` are ignored. An empty table gives an empty result.
+
+    Joins merge sorted rows: tables that grow with ``docs`` never pass the driver.
     """
     rows = durable(fingerprints(docs, key, text, shingle_words))
     firsts = rows.groupBy("fp").agg(F.min("key").alias("first"))
     roots = durable(components(links(firsts.select("fp"), max_bits)))
-    linked = roots.join(firsts, roots.node == firsts.fp).select("fp", "root", "first")
+    linked = roots.join(firsts.hint("merge"), roots.node == firsts.fp).select("fp", "root", "first")
     smallest = linked.groupBy("root").agg(F.min("first").alias("smallest"))
-    alone = firsts.join(roots, firsts.fp == roots.node, "left_anti")
+    alone = firsts.join(roots.hint("merge"), firsts.fp == roots.node, "left_anti")
     alone = alone.select("fp", F.col("fp").alias("root"), F.col("first").alias("component"))
-    grouped = linked.join(smallest, "root").select("fp", "root", F.col("smallest").alias("component"))
-    return rows.join(alone.unionByName(grouped), "fp").select("key", "fp", "root", "component")
+    grouped = linked.join(smallest.hint("merge"), "root").select("fp", "root", F.col("smallest").alias("component"))
+    return rows.join(alone.unionByName(grouped).hint("merge"), "fp").select("key", "fp", "root", "component")
 
 
 def keep_one_of_each(

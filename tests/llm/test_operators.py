@@ -88,6 +88,12 @@ def test_near_duplicates(docs, texts, empty):
     assert simhash.keep_one_of_each(empty).count() == 0
 
 
+def test_near_duplicates_pass_no_table_through_the_driver(docs):
+    found = simhash.near_duplicates(docs)
+    found.collect()
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_encoder_equals_the_tokenizer(name):
     enc = encoder(tokenizer_file(name))
