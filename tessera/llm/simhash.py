@@ -130,17 +130,17 @@ def keep_one_of_each(
     near = durable(near_duplicates(docs, key, text, shingle_words, max_bits))
     counts = near.groupBy("key").agg(F.count("*").alias("n"), F.first("component").alias("component"))
     single = counts.filter("n = 1 and key = component").select(F.col("key").alias("kept_key"))
-    plain = docs.join(single, docs[key].cast("long") == single.kept_key, "left_semi")
+    plain = docs.join(single.hint("merge"), docs[key].cast("long") == single.kept_key, "left_semi")
     unclear = counts.filter("n > 1 or key is null").select(F.col("key").alias("unclear_key"))
     first = near.filter(F.col("key").eqNullSafe(F.col("component")))
-    groups = first.join(unclear, F.col("key").eqNullSafe(F.col("unclear_key")), "left_semi").select("fp", "root").distinct()
+    groups = first.join(unclear.hint("merge"), F.col("key").eqNullSafe(F.col("unclear_key")), "left_semi").select("fp", "root").distinct()
 
     @F.pandas_udf("long")
     def hashed(texts: pd.Series) -> pd.Series:
         return pd.Series([fingerprint((t or "").encode("utf-8", "replace"), shingle_words) for t in texts], dtype="int64")
 
-    rest = docs.join(unclear, docs[key].cast("long").eqNullSafe(unclear.unclear_key), "left_semi")
+    rest = docs.join(unclear.hint("merge"), docs[key].cast("long").eqNullSafe(unclear.unclear_key), "left_semi")
     rest = rest.select(carried(docs.columns), F.col(key).cast("long").alias("key"), hashed(F.col(text).cast("string")).alias("fp"))
     smallest = near.select("root", "component").distinct()
-    rest = rest.join(groups, "fp").join(smallest, "root").filter(F.col("key").eqNullSafe(F.col("component")))
+    rest = rest.join(groups.hint("merge"), "fp").join(smallest.hint("merge"), "root").filter(F.col("key").eqNullSafe(F.col("component")))
     return plain.unionByName(rest.dropDuplicates(["root"]).select("row.*"))

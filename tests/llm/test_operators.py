@@ -94,6 +94,12 @@ def test_near_duplicates_pass_no_table_through_the_driver(docs):
     assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
 
 
+def test_kept_documents_pass_no_table_through_the_driver(docs):
+    kept = simhash.keep_one_of_each(docs)
+    kept.collect()
+    assert "Broadcast" not in kept._jdf.queryExecution().executedPlan().toString()
+
+
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_encoder_equals_the_tokenizer(name):
     enc = encoder(tokenizer_file(name))
