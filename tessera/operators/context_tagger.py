@@ -52,14 +52,20 @@ def _vectors(rows: DataFrame) -> DataFrame:
     return HashingTF(numFeatures=FEATURES, binary=True, inputCol="features", outputCol="vector").transform(rows).drop("features")
 
 
+def examples(sentences: DataFrame) -> DataFrame:
+    """(vector, label) per word to learn from. Each round of training sends one gradient
+    over all features from every partition, so there are no more of them than cores."""
+    told = F.get("labels", F.col("token_pos"))
+    number = F.coalesce(F.array_position(F.array(*[F.lit(x) for x in LABELS]), told) - 1, F.lit(0))
+    rows = with_context(sentences).withColumn("label", F.greatest(number, F.lit(0)).cast("double"))
+    return _vectors(rows).select("vector", "label").coalesce(sentences.sparkSession.sparkContext.defaultParallelism)
+
+
 def train(sentences: DataFrame) -> LogisticRegressionModel | None:
     """Learn from sentences with ``words`` and their ``labels``, two arrays of equal
     length. Labels other than those of ``LABELS`` count as O. None if there is no
     word to learn from."""
-    told = F.get("labels", F.col("token_pos"))
-    number = F.coalesce(F.array_position(F.array(*[F.lit(x) for x in LABELS]), told) - 1, F.lit(0))
-    rows = with_context(sentences).withColumn("label", F.greatest(number, F.lit(0)).cast("double"))
-    rows = _vectors(rows).select("vector", "label").persist(StorageLevel.MEMORY_AND_DISK)
+    rows = examples(sentences).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         if rows.isEmpty():
             return None

@@ -22,6 +22,15 @@ def test_neighbours_decide(spark):
     assert {r.label for r in context_tagger.label_words(new, None).collect()} == {"O"}
 
 
+def test_training_data_has_no_more_parts_than_cores(spark):
+    """A made-up sentence in many partitions."""
+    told = spark.createDataFrame([(["they", "met"], ["O", "O"])] * 200, "words array<string>, labels array<string>")
+    cores = spark.sparkContext.defaultParallelism
+    found = context_tagger.examples(told.repartition(5 * cores))
+    assert found.rdd.getNumPartitions() <= cores
+    assert found.count() == 400
+
+
 def test_quality_on_files_never_learned_from(spark, data_dir, monkeypatch):
     root = os.path.join(data_dir, "sf0.1")
     learned = []
