@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.text import word_tokens
 from tessera.operators.common import broadcast_if_small
+from tessera.session import checkpoint_root
 
 
 def known_phrases(store: DataFrame) -> DataFrame:
@@ -17,24 +18,34 @@ def known_phrases(store: DataFrame) -> DataFrame:
 
 
 def _starts(words: Column) -> Column:
-    """The distinct single words and pairs of neighbours of a text."""
+    """The single words of a text, then its pairs of neighbours, each in order."""
     n = F.size(words)
     pairs = F.zip_with(F.slice(words, F.lit(1), F.greatest(n - 1, F.lit(0))), F.slice(words, F.lit(2), n), lambda a, b: F.concat(a, F.lit(" "), b))
-    return F.array_distinct(F.concat(words, pairs))
+    return F.concat(words, pairs)
+
+
+def candidate_runs(texts: DataFrame, known: DataFrame) -> DataFrame:
+    """(filename, phrase): the runs of ``words`` in each text that begin like a phrase of
+    ``known`` and are as long. Phrases that share beginning and length give one run, so
+    the runs do not grow with the number of phrases."""
+    words = F.split("phrase", " ")
+    lengths = known.select(F.array_join(F.slice(words, 1, 2), " ").alias("start"), F.size(words).alias("length")).groupBy("start").agg(F.collect_set("length").alias("lengths"))
+    # posexplode_outer: a plain explode adds a size filter that builds the array again.
+    begun = texts.select("filename", "words", F.posexplode_outer(_starts(F.col("words"))).alias("place", "start")).join(broadcast_if_small(lengths), "start")
+    begun = begun.select("filename", "words", (F.pmod("place", F.size("words")) + 1).alias("at"), F.explode("lengths").alias("length"))
+    inside = begun.where(F.col("at") + F.col("length") <= F.size("words") + 1)
+    return inside.select("filename", F.array_join(F.slice("words", F.col("at"), F.col("length")), " ").alias("phrase"))
 
 
 def suggest_catchphrases(store: DataFrame) -> DataFrame:
     """(filename, phrase, occurrences, cases) for each known phrase in the sentences of
     a case without catchphrases.
 
-    A phrase of any length is looked up by its first two words, or its only one, and
-    then confirmed in the sentence; so there is one join, whatever the lengths."""
-    words = F.split("phrase", " ")
-    known = known_phrases(store).select("phrase", "cases", words.alias("tokens"), F.array_join(F.slice(words, 1, 2), " ").alias("start"))
-    silent = store.where(F.size("catchphrase") == 0).select("filename", F.posexplode("sentence").alias("place", "s"))
-    said = silent.select("filename", "place", word_tokens(F.lower("s")).alias("words"))
-    met = said.select("filename", "words", F.explode(_starts(F.col("words"))).alias("start")).join(broadcast_if_small(known), "start")
-    length = F.size("tokens")
-    places = F.filter(F.sequence(F.lit(1), F.size("words")), lambda i: F.slice("words", i, length) == F.col("tokens"))
-    counted = met.select("filename", "phrase", "cases", F.size(places).alias("n")).where(F.col("n") > 0)
-    return counted.groupBy("filename", "phrase").agg(F.sum("n").alias("occurrences"), F.first("cases").alias("cases"))
+    A phrase of any length is looked up by its first two words, or its only one, which
+    tell how long a phrase may be there; the run of that length is then looked up whole."""
+    checkpoint_root(store.sparkSession)
+    known = known_phrases(store).checkpoint()
+    silent = store.where(F.size("catchphrase") == 0).select("filename", F.explode("sentence").alias("s"))
+    runs = candidate_runs(silent.select("filename", word_tokens(F.lower("s")).alias("words")), known)
+    counted = runs.groupBy("filename", "phrase").agg(F.count("*").alias("occurrences"))
+    return counted.join(broadcast_if_small(known), "phrase").select("filename", "phrase", "occurrences", "cases")

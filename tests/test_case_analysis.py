@@ -162,3 +162,12 @@ def test_a_rerun_replaces_its_report(spark, tmp_path):
         search.keep_report(report, f"{tmp_path}/history")
     kept = search.report_history(spark, f"{tmp_path}/history").collect()
     assert sorted((r.as_of.day, r.request_id, r.matches) for r in kept) == [(1, 0, 5), (1, 1, 6), (2, 0, 7)]
+
+
+def test_phrases_that_begin_alike_share_their_runs(spark):
+    """Made-up phrases and one made-up sentence."""
+    from tessera.operators.suggestions import candidate_runs
+
+    known = spark.createDataFrame([(f"duty of {x}", 1) for x in ("care", "trust", "candour", "loyalty")] + [("duty", 1), ("trust", 1)], "phrase string, cases long")
+    texts = spark.createDataFrame([("a.xml", "a duty of care and a duty of".split())], "filename string, words array<string>")
+    assert sorted(r.phrase for r in candidate_runs(texts, known).collect()) == ["duty", "duty", "duty of care"]
