@@ -2,15 +2,15 @@
 
 A case file holds one ``<case>`` root with ``name`` (title), ``AustLII``
 (source URL), ``catchphrases/catchphrase*`` and ``sentences/sentence*``.
-A standard XML parser reads the files, batch by batch; a file that is not a
-single well-formed ``<case>`` document is rejected, never fatal.
+A standard XML parser reads the files one by one, so a task's memory does not
+grow with their number; a file that is not a single well-formed ``<case>``
+document is rejected, never fatal.
 """
 
 from __future__ import annotations
 
 from xml.etree import ElementTree
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -55,7 +55,8 @@ def parse_cases(selected: DataFrame) -> DataFrame:
     Texts keep the text of inline markup; sentences lose characters below
     U+0020; empty catchphrases are dropped; a missing container is []."""
 
-    def fields(xml: str | None) -> tuple:
+    @F.udf(PARSED, useArrow=False)
+    def parse(xml: str | None) -> tuple:
         root = _root(xml)
         if root is None:
             return "rejected", None, None, None, None
@@ -63,10 +64,6 @@ def parse_cases(selected: DataFrame) -> DataFrame:
         return "ok", _text(root.find("name")), _text(root.find("AustLII")), [p for p in phrases if p], [
             _text(e) for e in root.iterfind("sentences/sentence")]
 
-    @F.pandas_udf(PARSED)
-    def parse(xml: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([fields(x) for x in xml], columns=PARSED.names, dtype=object)
-
     # Not repeated where a status filter is pushed down.
     parsed = selected.withColumn("_c", parse.asNondeterministic()("xml"))
     columns = {f: F.col(f"_c.{f}") for f in PARSED.names}
@@ -78,10 +75,10 @@ def catchphrases_by_line(cases: DataFrame) -> DataFrame:
     """Catchphrases as older indexes hold them: the whole text of
     the first container cut at LF, empty pieces dropped, indentation kept."""
 
-    @F.pandas_udf("string")
-    def container(xml: pd.Series) -> pd.Series:
-        roots = map(_root, xml)
-        return pd.Series(["" if r is None else _text(r.find("catchphrases")) for r in roots], dtype=object)
+    @F.udf("string", useArrow=False)
+    def container(xml: str | None) -> str:
+        root = _root(xml)
+        return "" if root is None else _text(root.find("catchphrases"))
 
     return cases.select("*", F.filter(F.split(container("xml"), "\n", -1), lambda x: x != "").alias("catchphrase_lines"))
 

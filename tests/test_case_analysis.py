@@ -171,3 +171,13 @@ def test_phrases_that_begin_alike_share_their_runs(spark):
     known = spark.createDataFrame([(f"duty of {x}", 1) for x in ("care", "trust", "candour", "loyalty")] + [("duty", 1), ("trust", 1)], "phrase string, cases long")
     texts = spark.createDataFrame([("a.xml", "a duty of care and a duty of".split())], "filename string, words array<string>")
     assert sorted(r.phrase for r in candidate_runs(texts, known).collect()) == ["duty", "duty", "duty of care"]
+
+
+def test_case_files_are_parsed_in_small_groups(spark):
+    """Arrow would hand a task thousands of whole files at once."""
+    from tessera.operators.cases import catchphrases_by_line, parse_cases
+
+    files = spark.createDataFrame([("<case><name>A v B</name></case>",)], "xml string")
+    parsed = catchphrases_by_line(parse_cases(files))
+    assert [(r.status, r.title, r.catchphrase_lines) for r in parsed.collect()] == [("ok", "A v B", [])]
+    assert "ArrowEvalPython" not in parsed._jdf.queryExecution().executedPlan().toString()
