@@ -89,19 +89,15 @@ def ngram_index_long(lines: DataFrame, n: int = 2) -> DataFrame:
 def ngram_index_multi(lines: DataFrame, ns=(1, 2, 3), min_support: int = 10) -> DataFrame:
     """One index over several n: rows (n, ngram, occurrences, sources).
 
-    All lengths are generated in one pass and aggregated in one exchange
-    keyed by (n, ngram)."""
-    toks = F.col("_t")
-    per_n = F.array(*[F.struct(F.lit(k).alias("n"), word_ngrams(toks, k).alias("g")) for k in ns])
-    occ = (
-        _with_tokens(lines, "source").select("source", F.explode(per_n).alias("s"))
-        .select("source", F.col("s.n").alias("n"), F.explode("s.g").alias("ngram"))
-    )
+    All lengths are generated in one pass and aggregated in one exchange keyed
+    by the n-gram, whose spaces tell its length."""
+    grams = F.flatten(F.array(*[word_ngrams(F.col("_t"), k) for k in ns]))
+    occ = _with_tokens(lines, "source").select("source", F.explode_outer(grams).alias("ngram")).where(F.col("ngram").isNotNull())
     return (
-        occ.groupBy("n", "ngram")
+        occ.groupBy("ngram")
         .agg(F.count(F.lit(1)).alias("occurrences"), F.array_sort(F.collect_set("source")).alias("sources"))
         .where(F.col("occurrences") >= F.lit(min_support))
-        .select(F.col("n").cast("int").alias("n"), "ngram", "occurrences", "sources")
+        .select(F.size(F.split("ngram", " ")).alias("n"), "ngram", "occurrences", "sources")
     )
 
 

@@ -60,3 +60,14 @@ def test_payload_stats_is_one_partial_aggregate(spark, root):
     assert "Join" not in p and "Window" not in p
     assert "partial_sum" in p
     assert len(re.findall(r"Exchange hashpartitioning\(base_url", p)) == 1
+
+
+def test_lengths_of_ngrams_take_no_part_in_the_exchange(spark):
+    """Made-up lines; the length of an n-gram follows from its words."""
+    from tessera.operators.ngrams import ngram_index_multi
+
+    lines = spark.createDataFrame([("a.txt", "to be or"), ("b.txt", "to be")], "source string, line string")
+    found = ngram_index_multi(lines, (1, 2, 3), 2)
+    assert sorted((r.n, r.ngram, r.occurrences, r.sources) for r in found.collect()) == [
+        (1, "be", 2, ["a.txt", "b.txt"]), (1, "to", 2, ["a.txt", "b.txt"]), (2, "to be", 2, ["a.txt", "b.txt"])]
+    assert "hashpartitioning(ngram#" in found._jdf.queryExecution().executedPlan().toString()
