@@ -2,15 +2,22 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.numbers import nine_digits
+from tessera.operators.common import broadcast_if_small
 from tessera.operators.search import term_score
 from tessera.session import checkpoint_root
 
-# Bounds are compared with this much room, as sums differ in their last digits.
-ROOM = 1e-6
+# What one task holds at a time: terms of the cases searched, and cases that ask.
+TERMS_A_BLOCK = 4_000_000
+CASES_A_PART = 200_000
 
 
 def related_cases(post: DataFrame, n_rows: int, top: int = 10, key_terms: int = 25, min_cases: int = 5) -> DataFrame:
@@ -22,36 +29,68 @@ def related_cases(post: DataFrame, n_rows: int, top: int = 10, key_terms: int =
     in all; the ``key_terms`` with the highest tf x ln(N / df) count. ``post`` are the
     postings of the ``n_rows`` cases.
 
-    Cases do not meet through every shared term. Each term's best ``top`` + 1 weights
-    show a score that the last of a case's results reaches at least. Terms that
-    together stay below it cannot bring in a case on their own, so cases meet through
-    the other terms, and frequent words, whose weights are small, only complete the
-    scores of those found. The result is exact."""
-    checkpoint_root(post.sparkSession)
+    Common terms bring nearly all cases together, so pairs of cases are never rows. The
+    cases are cut into blocks, every case meets each block inside a task, and only its
+    best ``top`` of a block leave it. The result is exact."""
+    spark = post.sparkSession
+    checkpoint_root(spark)
     sentence = post.where(F.col("field") == "sentence").select("filename", "term", "tf")
     lengths = sentence.groupBy("filename").agg(F.sum("tf").alias("dl"))
     mean = lengths.agg((F.sum("dl") / F.lit(max(n_rows, 1))).alias("avgdl"))
     dfs = sentence.groupBy("term").agg(F.count("*").alias("df")).where((F.col("df") >= min_cases) & (F.col("df") < n_rows))
-    weight = term_score(n_rows, F.col("df"), F.col("tf"), F.col("dl"), F.col("avgdl"))
-    weights = sentence.join(dfs, "term").join(lengths, "filename").join(F.broadcast(mean)).select("filename", "term", "tf", "df", weight.alias("w")).checkpoint()
-
-    value = nine_digits(F.col("tf") * F.log(F.lit(float(n_rows)) / F.col("df")))
-    best_terms = Window.partitionBy("filename").orderBy(value.desc(), "term")
-    keys = weights.where(F.col("tf") >= 2).withColumn("r", F.row_number().over(best_terms)).where(F.col("r") <= key_terms).select("filename", "term")
-    # One of the top + 1 cases may be the case itself.
-    ranked = weights.select("term", "w", F.row_number().over(Window.partitionBy("term").orderBy(F.col("w").desc())).alias("r")).where(F.col("r") <= top + 1)
-    bounds = ranked.groupBy("term").agg(F.max("w").alias("most"), F.coalesce(F.min(F.when(F.col("r") == top + 1, F.col("w"))), F.lit(0.0)).alias("reached"))
-    of_case = Window.partitionBy("filename")
-    sure = keys.join(bounds, "term").select(
-        "filename", "term", F.max("reached").over(of_case).alias("reached"), F.sum("most").over(of_case.orderBy("most", "term")).alias("together"))
-    weak = F.col("together") < F.col("reached") * (1 - ROOM)
-    keys = sure.select("filename", "term", "reached", weak.alias("weak"), F.max(F.when(weak, F.col("together"))).over(of_case).alias("rest")).checkpoint()
-
-    others = weights.select("term", F.col("filename").alias("related"), "w")
-    met = keys.where(~F.col("weak")).join(others, "term").where(F.col("filename") != F.col("related")).groupBy("filename", "related").agg(
-        F.sum("w").alias("w"), F.first("reached").alias("reached"), F.first("rest").alias("rest"))
-    met = met.where(F.col("w") + F.coalesce("rest", F.lit(0.0)) >= F.col("reached") * (1 - ROOM)).select("filename", "related", "w").checkpoint()
-    more = met.select("filename", "related").join(keys.where("weak").select("filename", "term"), "filename").join(others, ["term", "related"])
-    scores = met.unionByName(more.select("filename", "related", "w")).groupBy("filename", "related").agg(F.sum("w").alias("score")).where(F.col("score") > 0)
+    # Numbers in the order of the terms, so that they break ties as the terms do.
+    dfs = dfs.orderBy("term").select("term", "df", F.monotonically_increasing_id().alias("t")).checkpoint()
+
+    held = sentence.join(broadcast_if_small(dfs), "term").groupBy("filename").agg(F.collect_list(F.struct("t", "tf", "df")).alias("held"))
+    weight = F.transform("held", lambda h: term_score(n_rows, h.df, h.tf, F.col("dl"), F.col("avgdl")))
+    value = F.transform(F.filter("held", lambda h: h.tf >= 2), lambda h: F.struct((-nine_digits(h.tf * F.log(F.lit(float(n_rows)) / h.df))).alias("v"), h.t.alias("t")))
+    cases = held.join(lengths, "filename").join(F.broadcast(mean)).select(
+        "filename", F.col("held.t").alias("terms"), weight.alias("weights"), F.slice(F.array_sort(value), 1, key_terms)["t"].alias("keys")).checkpoint()
+
+    terms = dfs.agg(F.sum("df")).first()[0] or 0
+    blocks = max(1, math.ceil(terms / TERMS_A_BLOCK))
+    parts = max(math.ceil(n_rows / CASES_A_PART), math.ceil(spark.sparkContext.defaultParallelism / blocks))
+    block, part = (F.pmod(F.xxhash64("filename", F.lit(salt)), F.lit(n)).cast("int") for salt, n in (("block", blocks), ("part", parts)))
+    searched = cases.select(F.col("filename").alias("related"), "terms", "weights", block.alias("block"), F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("part"))
+    asking = cases.where(F.size("keys") > 0).select("filename", "keys", part.alias("part"), F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"))
+    found = asking.groupBy("block", "part").cogroup(searched.groupBy("block", "part")).applyInArrow(_best(top), "filename string, related string, score double")
     order = Window.partitionBy("filename").orderBy(nine_digits(F.col("score")).desc(), "related")
-    return scores.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top).select("filename", "rank", "related", "score")
+    return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top).select("filename", "rank", "related", "score")
+
+
+def _lists(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The values of all lists of a column, and the row of each."""
+    lists = column.combine_chunks()
+    return lists.flatten().to_numpy(), np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
+
+
+def _best(top: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """Finds the ``top`` cases of a block for each case that asks."""
+
+    def run(asking: pa.Table, searched: pa.Table) -> pa.Table:
+        searched = searched.sort_by("related")
+        names = searched["related"].to_pylist()
+        place = {name: i for i, name in enumerate(names)}
+        terms, case = _lists(searched["terms"])
+        by_term = np.argsort(terms, kind="stable")
+        terms, case, weights = terms[by_term], case[by_term], _lists(searched["weights"])[0][by_term]
+        out: tuple[list, list, list] = ([], [], [])
+        for name, keys in zip(asking["filename"].to_pylist(), asking["keys"]):
+            keys = keys.values.to_numpy()
+            scores = np.zeros(len(names))
+            for start, end in zip(np.searchsorted(terms, keys), np.searchsorted(terms, keys, "right")):
+                scores[case[start:end]] += weights[start:end]
+            if name in place:
+                scores[place[name]] = 0
+            found = np.flatnonzero(scores)
+            if len(found) > top:
+                # Scores that may tie with the last one stay until the names decide.
+                found = found[scores[found] >= np.partition(scores[found], -top)[-top] * (1 - 1e-8)]
+            digits = 10.0 ** (8 - np.floor(np.log10(scores[found])))
+            found = found[np.lexsort((found, -np.round(scores[found] * digits) / digits))[:top]]
+            out[0].extend([name] * len(found))
+            out[1].extend(names[i] for i in found)
+            out[2].extend(scores[found])
+        return pa.table([pa.array(out[0], "string"), pa.array(out[1], "string"), pa.array(out[2], "double")], names=["filename", "related", "score"])
+
+    return run

@@ -120,3 +120,18 @@ def test_index_updates(spark, data_dir):
     assert len(want) == 16 and any(r[8] for r in want)
     assert spark_rows(cases.search_index_updates(spark, root, folder)) == want
     assert spark_rows(kept.term_counts()) == spark_rows(cases.term_statistics(spark, root))
+
+
+def test_related_in_blocks(spark, monkeypatch):
+    """Made-up cases with many copies and words that nearly all of them share: blocks
+    and ties between copies change nothing."""
+    monkeypatch.setattr("tessera.operators.related.TERMS_A_BLOCK", 150)
+    monkeypatch.setattr("tessera.operators.related.CASES_A_PART", 20)
+    texts = [f"of of the the {w} {w} {v}" for w in ("vale", "crown", "land") for v in ("court", "sea")]
+    rows = {f"{i:02}.xml": texts[i * i % 7 % 6].split() for i in range(60)} | {"none.xml": ["alone"]}
+    store = [(n, t, "sentence", c) for n, terms in rows.items() for t, c in Counter(terms).items()]
+    got = spark_rows(related_cases(spark.createDataFrame(store, "filename string, term string, field string, tf long"), len(rows), 3))
+    want = expected_related(rows, 3, 5)
+    assert len(want) == 180
+    assert [r[:3] for r in got] == [r[:3] for r in want]
+    assert [r[3] for r in got] == pytest.approx([r[3] for r in want], abs=2e-6)
