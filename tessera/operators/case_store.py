@@ -22,6 +22,8 @@ ALERTS = "request_id bigint, file_id bigint, filename string, batch_id bigint, l
 TERMS = "field string, term string, df bigint, cf bigint"
 UPDATES = "loaded_at timestamp, batch_id bigint, applied_at bigint, field string, cases bigint, terms bigint, tokens bigint, added bigint, removed bigint"
 APPLIED = "batch bigint, attempt bigint"
+# Characters of XML that are applied in one step, or one batch if it is larger.
+STEP_SIZE = 1_000_000_000
 
 
 class CaseStore:
@@ -29,7 +31,8 @@ class CaseStore:
 
     A batch writes the case versions it brings, their postings and field lengths, how it
     changes the counts of terms and the size of the index, a report per file, rejected
-    files and alerts, each to a folder of its own, and last a marker. What a batch does not change is never written again. Readers take the
+    files and alerts, each to a folder of its own, and last a marker. Batches that wait
+    together are written together. What a batch does not change is never written again. Readers take the
     marked folders and, per file name, the last version in load order, so batches may
     come in any order. A batch that was stopped has no marker: it does not count, and
     is applied again.
@@ -105,71 +108,99 @@ class CaseStore:
 
     def apply_batch(self, batch_id: int, batch_files: DataFrame) -> DataFrame:
         """Apply one batch of case files and return its report."""
+        self._apply([int(batch_id)], batch_files.withColumn("batch", F.lit(int(batch_id)).cast("long")))
+        return self.reports().where(F.col("batch_id") == batch_id)
+
+    def apply_pending(self, case_files: DataFrame) -> None:
+        """Apply, in load order, every batch of ``case_files`` not applied yet. Many small
+        batches are applied in one step, and a stop loses the work of one step at most."""
+        files = case_files.withColumn("batch", F.col("batch_id"))
+        batches = files.groupBy("batch").agg(F.min("loaded_at").alias("t"), F.sum(F.length("xml")).alias("size"))
+        step, size = [], 0
+        for row in batches.join(self.applied(), "batch", "left_anti").orderBy("t", "batch").collect():
+            if step and size + (row["size"] or 0) > STEP_SIZE:
+                self._apply(step, files)
+                step, size = [], 0
+            step.append(row["batch"])
+            size += row["size"] or 0
+        if step:
+            self._apply(step, files)
+
+    def _apply(self, batches: list[int], files: DataFrame) -> None:
+        """Apply ``batches`` in this order; ``files`` says of each file its ``batch``."""
         attempt = time.time_ns()
+        turns = self.spark.createDataFrame([(b, i + 1) for i, b in enumerate(batches)], "batch long, turn int")
 
-        def write(rows: DataFrame, part: str) -> None:
-            rows.write.mode("error").parquet(f"{self.root}/{part}/batch={int(batch_id)}/attempt={attempt}")
+        def write(rows: DataFrame, part: str, schema: str | T.StructType) -> None:
+            names = (T.StructType.fromDDL(schema) if isinstance(schema, str) else schema).names
+            # Gathered by batch, so that a batch has few files; a large one is still shared by tasks.
+            rows.select(*names, "batch", F.lit(attempt).alias("attempt")).hint("rebalance", "batch").write.mode("append").partitionBy("batch", "attempt").parquet(f"{self.root}/{part}")
 
-        parsed = loads(batch_files).persist(StorageLevel.MEMORY_AND_DISK)
+        parsed = loads(files.join(F.broadcast(turns), "batch"), "batch", "turn").persist(StorageLevel.MEMORY_AND_DISK)
+        # Stored versions come before all turns.
         stored = self._versions().join(parsed.select("filename").distinct(), "filename", "left_semi").persist(StorageLevel.MEMORY_AND_DISK)
-        # A stored version counts as a load before all others.
         known = stored.select("filename", F.lit("updated").alias("known"))
-        report = ingest_report(parsed).join(known, "filename", "left")
+        report = ingest_report(parsed, "turn", "batch").join(known, "filename", "left")
         status = F.when(F.col("status") == "created", F.coalesce("known", "status")).otherwise(F.col("status"))
-        write(report.select("file_id", "batch_id", "filename", status.alias("status")), "reports")
-        write(parsed.where("status != 'ok'").select("file_id", "batch_id", "filename", "xml"), "rejected")
-        good = enrich(parsed.where("status = 'ok'"), self.phrases).persist(StorageLevel.MEMORY_AND_DISK)
-        fresh = current_loads(good).select(*VERSION_SCHEMA.names).persist(StorageLevel.MEMORY_AND_DISK)
-        write(fresh, "versions")
-        ids = fresh.select("filename", "file_id")
-        index = search.postings(fresh).join(ids, "filename").persist(StorageLevel.MEMORY_AND_DISK)
-        write(index.select(*T.StructType.fromDDL(POSTINGS).names), "postings")
-        write(index.groupBy("field", "filename", "file_id").agg(F.sum("tf").alias("dl")), "lengths")
-        terms = self._changed_terms(stored, fresh, index).persist(StorageLevel.MEMORY_AND_DISK)
-        write(terms.where("df != 0 or cf != 0").select("field", "term", "df", "cf"), "terms")
-        write(self._update(parsed, stored, fresh, terms, attempt), "updates")
+        write(report.withColumn("status", status), "reports", REPORTS)
+        write(parsed.where("status != 'ok'"), "rejected", REJECTED)
+        good = enrich(parsed.where("status = 'ok'").drop("xml"), self.phrases).persist(StorageLevel.MEMORY_AND_DISK)
+        fresh = current_loads(good, "turn")
+        write(fresh, "versions", VERSION_SCHEMA)
+        versions = self._with_successors(fresh.select(*VERSION_SCHEMA.names, "batch", "turn").unionByName(
+            stored.select(*VERSION_SCHEMA.names, F.lit(None).cast("long").alias("batch"), F.lit(0).alias("turn")))).persist(StorageLevel.MEMORY_AND_DISK)
+        index = search.postings(versions, "version").select("field", "term", "version.*", "tf", "positions").persist(StorageLevel.MEMORY_AND_DISK)
+        brought = index.where("turn > 0")
+        write(brought, "postings", POSTINGS)
+        write(brought.groupBy("field", "filename", "file_id", "batch").agg(F.sum("tf").alias("dl")), "lengths", LENGTHS)
+        terms = self._changed_terms(index).join(F.broadcast(turns), "turn").persist(StorageLevel.MEMORY_AND_DISK)
+        write(terms.where("df != 0 or cf != 0"), "terms", TERMS)
+        write(self._updates(parsed, versions, terms, attempt), "updates", UPDATES)
         if self.requests is not None:
-            versions = good.select(*VERSION_SCHEMA.names, F.lit(False).alias("stored")).unionByName(stored.withColumn("stored", F.lit(True)))
-            write(search.new_matches(versions, self.requests).select(*T.StructType.fromDDL(ALERTS).names), "alerts")
-        self.spark.createDataFrame([(int(batch_id), attempt)], APPLIED).coalesce(1).write.mode("append").parquet(f"{self.root}/applied")
-        for cached in (parsed, stored, good, fresh, index, terms):
+            loaded = good.select(*VERSION_SCHEMA.names, F.lit(False).alias("stored")).unionByName(stored.withColumn("stored", F.lit(True)))
+            write(search.new_matches(loaded, self.requests).join(good.select("file_id", "batch").distinct(), "file_id"), "alerts", ALERTS)
+        turns.select("batch", F.lit(attempt).alias("attempt")).coalesce(1).write.mode("append").parquet(f"{self.root}/applied")
+        for cached in (parsed, stored, good, versions, index, terms):
             cached.unpersist()
-        return self.reports().where(F.col("batch_id") == batch_id)
 
     @staticmethod
-    def _changed_terms(stored: DataFrame, fresh: DataFrame, index: DataFrame) -> DataFrame:
-        """(field, term, df, cf, added, removed): how the versions of a batch change the
-        entries of the cases they replace. Versions older than the stored one change nothing."""
+    def _with_successors(versions: DataFrame) -> DataFrame:
+        """Adds ``version``: what its postings need to know of it. ``counts`` says whether it
+        became current in its turn, ``until`` is the turn that replaced it, and ``first``
+        tells a new case. A version older than the current one changes nothing."""
+        of_case = Window.partitionBy("filename").orderBy("turn")
         order = F.struct(*LOAD_ORDER)
-        old, new = stored.select("filename", order.alias("old")), fresh.select("filename", order.alias("new"))
-        newer = new.join(old, "filename", "left").where(F.col("old").isNull() | (F.col("new") > F.col("old"))).select("filename")
-        sides = [(index, 1), (search.postings(stored), -1)]
-        after, before = (
-            side.join(newer, "filename", "left_semi").select("field", "term", "filename", (F.col("tf") * sign).alias("tf"), F.lit(sign).alias("entry"))
-            for side, sign in sides)
-        entries = after.unionByName(before).groupBy("field", "term", "filename").agg(F.sum("tf").alias("tf"), F.sum("entry").alias("entry"))
-        return entries.groupBy("field", "term").agg(
+        best = F.max(order).over(of_case.rowsBetween(Window.unboundedPreceding, -1))
+        placed = versions.withColumn("best", best).withColumn("counts", F.col("best").isNull() | (order > F.col("best")))
+        later = F.min(F.when(F.col("counts"), F.col("turn"))).over(of_case.rowsBetween(1, Window.unboundedFollowing))
+        placed = placed.withColumn("until", later).withColumn("first", F.col("best").isNull() & (F.col("turn") > 0))
+        return placed.withColumn("version", F.struct("filename", "file_id", "batch", "turn", "counts", "until")).drop("best")
+
+    @staticmethod
+    def _changed_terms(index: DataFrame) -> DataFrame:
+        """(turn, field, term, df, cf, added, removed): how the versions of each turn change
+        the entries of the cases they replace."""
+        comes = F.struct("turn", F.col("tf").alias("tf"), F.lit(1).alias("entry"))
+        goes = F.struct(F.col("until").alias("turn"), (-F.col("tf")).alias("tf"), F.lit(-1).alias("entry"))
+        events = index.where("counts").select("field", "term", "filename", F.explode(F.array(comes, goes)).alias("e")).select("field", "term", "filename", "e.*").where("turn > 0")
+        entries = events.groupBy("turn", "field", "term", "filename").agg(F.sum("tf").alias("tf"), F.sum("entry").alias("entry"))
+        return entries.groupBy("turn", "field", "term").agg(
             F.sum("entry").alias("df"), F.sum("tf").alias("cf"), F.count_if(F.col("entry") > 0).alias("added"), F.count_if(F.col("entry") < 0).alias("removed"))
 
-    def _update(self, parsed: DataFrame, stored: DataFrame, fresh: DataFrame, terms: DataFrame, attempt: int) -> DataFrame:
-        """One row per field: by how much a batch changes the size of the index."""
+    def _updates(self, parsed: DataFrame, versions: DataFrame, terms: DataFrame, attempt: int) -> DataFrame:
+        """One row per batch and field: by how much the batch changes the size of the index."""
         known = self.term_counts().select("field", "term", F.col("df").alias("known"))
-        now, then = F.coalesce("known", F.lit(0)) + F.col("df"), F.coalesce("known", F.lit(0))
-        changes = terms.join(known, ["field", "term"], "left").groupBy("field").agg(
+        so_far = F.sum("df").over(Window.partitionBy("field", "term").orderBy("turn"))
+        counted = terms.join(known, ["field", "term"], "left").withColumn("now", F.coalesce("known", F.lit(0)) + so_far)
+        now, then = F.col("now"), F.col("now") - F.col("df")
+        changes = counted.groupBy("turn", "field").agg(
             (F.count_if((now > 0) & (then == 0)) - F.count_if((now == 0) & (then > 0))).alias("terms"),
             F.sum("cf").alias("tokens"), F.sum("added").alias("added"), F.sum("removed").alias("removed"))
-        cases = fresh.join(stored, "filename", "left_anti").agg(F.count("*").alias("cases"))
-        batch = parsed.groupBy("batch_id").agg(F.max("loaded_at").alias("loaded_at")).withColumn("applied_at", F.lit(attempt))
-        fields = batch.withColumn("field", F.explode(F.array(*map(F.lit, search.FIELDS))))
-        rows = fields.join(changes, "field", "left").join(F.broadcast(cases))
-        return rows.select(*[c if c in fields.columns else F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in T.StructType.fromDDL(UPDATES).names])
-
-    def apply_pending(self, case_files: DataFrame) -> None:
-        """Apply, in load order, every batch of ``case_files`` not applied yet."""
-        batches = case_files.groupBy(F.col("batch_id").alias("batch")).agg(F.min("loaded_at").alias("t"))
-        pending = batches.join(self.applied(), "batch", "left_anti").orderBy("t", "batch")
-        for row in pending.collect():
-            self.apply_batch(row["batch"], case_files.where(F.col("batch_id") == row["batch"]))
+        cases = versions.where("first").groupBy("turn").agg(F.count("*").alias("cases"))
+        loaded = parsed.groupBy("batch", "turn", "batch_id").agg(F.max("loaded_at").alias("loaded_at")).withColumn("applied_at", F.lit(attempt) + F.col("turn"))
+        fields = loaded.withColumn("field", F.explode(F.array(*map(F.lit, search.FIELDS))))
+        rows = fields.join(changes, ["turn", "field"], "left").join(cases, "turn", "left")
+        return rows.select("batch", *[c if c in fields.columns else F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in T.StructType.fromDDL(UPDATES).names])
 
     def load_folder(self, folder: str, batch_id: int) -> DataFrame:
         """Bring a folder of XML files into the store as one batch; returns what became

@@ -35,19 +35,19 @@ STORE_SCHEMA = T.StructType([
 ])
 
 
-def loads(case_files: DataFrame) -> DataFrame:
+def loads(case_files: DataFrame, *others: str) -> DataFrame:
     """Every selected file, parsed: file_id, batch_id, filename, loaded_at,
-    status and the content fields."""
+    status, the content fields, xml and the columns ``others``."""
     sel = select_case_files(case_files).where("selected")
-    return parse_cases(sel).select("file_id", "batch_id", "filename", "loaded_at", "status", *CONTENT_FIELDS, "xml")
+    return parse_cases(sel).select("file_id", "batch_id", "filename", "loaded_at", "status", *CONTENT_FIELDS, "xml", *others)
 
 
-def current_loads(all_loads: DataFrame) -> DataFrame:
-    """Per file name, its last well-formed load (whole row), by load order."""
+def current_loads(all_loads: DataFrame, *by: str) -> DataFrame:
+    """Per file name (and ``by``), its last well-formed load (whole row), by load order."""
     cols = [c for c in all_loads.columns]
     return (
         all_loads.where(F.col("status") == "ok")
-        .groupBy("filename")
+        .groupBy("filename", *by)
         .agg(F.max_by(F.struct(*cols), F.struct(*LOAD_ORDER)).alias("r"))
         .select("r.*")
     )
@@ -70,14 +70,15 @@ def upsert_summary(all_loads: DataFrame) -> DataFrame:
     )
 
 
-def ingest_report(all_loads: DataFrame) -> DataFrame:
+def ingest_report(all_loads: DataFrame, *steps: str) -> DataFrame:
     """Per load: 'rejected', 'created' (no earlier well-formed load of the
     name) or 'updated'. A window per file name; partitions are one name's
-    loads, so no key is hot."""
-    w = Window.partitionBy("filename").orderBy(*LOAD_ORDER).rowsBetween(Window.unboundedPreceding, -1)
+    loads, so no key is hot. Loads apply in the order of ``steps``, if given, and then
+    in load order."""
+    w = Window.partitionBy("filename").orderBy(*steps, *LOAD_ORDER).rowsBetween(Window.unboundedPreceding, -1)
     earlier_ok = F.sum(F.when(F.col("status") == "ok", 1).otherwise(0)).over(w)
     return all_loads.select(
-        "file_id", "batch_id", "filename",
+        *steps, "file_id", "batch_id", "filename",
         F.when(F.col("status") != "ok", F.lit("rejected"))
         .when(F.coalesce(earlier_ok, F.lit(0)) == 0, F.lit("created"))
         .otherwise(F.lit("updated")).alias("status"),

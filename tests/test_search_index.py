@@ -4,6 +4,7 @@ import math
 import os
 import tempfile
 from collections import Counter
+from datetime import datetime
 
 import pytest
 
@@ -135,3 +136,21 @@ def test_related_in_blocks(spark, monkeypatch):
     assert len(want) == 180
     assert [r[:3] for r in got] == [r[:3] for r in want]
     assert [r[3] for r in got] == pytest.approx([r[3] for r in want], abs=2e-6)
+
+
+def test_waiting_batches_apply_together(spark):
+    """Made-up cases that come, change, return to an older text and arrive late: one step
+    leaves what batch after batch leaves."""
+    texts = [(1, "a", "Vale Vale"), (1, "b", "Crown"), (1, "d", "land"), (2, "a", "sea"), (2, "b", "Crown of Vale"), (2, "c", None), (2, "d", "land"), (3, "a", "Vale")]
+    rows = [(i, b, f"{n}.xml", f"<case><name>{t}</name></case>" if t else "<case>", datetime(2020, 1, b)) for i, (b, n, t) in enumerate(texts)]
+    rows.append((99, 3, "e.xml", "<case><name>old</name></case>", datetime(2019, 1, 1)))
+    files = spark.createDataFrame(rows, "file_id long, batch_id long, path string, xml string, loaded_at timestamp")
+    phrases = spark.createDataFrame([("vale", "PERSON", 1)], "phrase string, label string, entries long")
+    requests = spark.createDataFrame([(1, "any", "vale", None, None), (2, "all", "crown", None, None)], "request_id long, kind string, query string, field string, top_k int")
+    one, all_ = (CaseStore(spark, tempfile.mkdtemp(prefix="tessera-steps-") + "/store", phrases, requests) for _ in range(2))
+    for batch in (3, 1, 2):
+        one.apply_batch(batch, files.where(files.batch_id == batch))
+    all_.apply_pending(files)
+    assert all_.applied().select("attempt").distinct().count() == 1
+    for part in ("index_updates", "term_counts", "reports", "rejected", "alerts", "postings", "field_lengths", "current"):
+        assert spark_rows(getattr(all_, part)()) == spark_rows(getattr(one, part)()), part
