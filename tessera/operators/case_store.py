@@ -159,7 +159,8 @@ class CaseStore:
         if self.requests is not None:
             loaded = good.select(*VERSION_SCHEMA.names, F.lit(False).alias("stored")).unionByName(stored.withColumn("stored", F.lit(True)))
             write(search.new_matches(loaded, self.requests).join(good.select("file_id", "batch").distinct(), "file_id"), "alerts", ALERTS)
-        turns.select("batch", F.lit(attempt).alias("attempt")).coalesce(1).write.mode("append").parquet(f"{self.root}/applied")
+        # One marker file per batch, in their order, so that each can be applied again alone.
+        turns.select("batch", F.lit(attempt).alias("attempt")).coalesce(1).write.option("maxRecordsPerFile", 1).mode("append").parquet(f"{self.root}/applied")
         for cached in (parsed, stored, good, versions, index, terms):
             cached.unpersist()
 
