@@ -4,11 +4,13 @@ import os
 import random
 import re
 from itertools import combinations
+from pathlib import Path
 
 import pytest
 
 from tessera.operators.similar_files import similar_pairs
 from tessera.plans import corpus
+from tessera.session import checkpoint_root
 from tests.compare import spark_rows
 
 
@@ -47,3 +49,20 @@ def test_tables(spark, data_dir, folder):
     files = [(f"corpus_files/{r.path}", r.content) for r in spark.read.parquet(f"{root}/corpus_files.parquet").collect()]
     files += [(f"documents/{r.doc_id}", r.text) for r in spark.read.parquet(f"{root}/documents.parquet").collect()]
     assert spark_rows(corpus.ngram_source_cooccurrence(spark, root)) == all_pairs(files)
+
+
+def test_long_texts_are_not_stored_whole(spark):
+    """Made-up long texts, half of them parts of others with new words added."""
+    rng = random.Random(5)
+    texts = []
+    for i in range(60):
+        words = [f"w{int(rng.paretovariate(0.4)) % 10**6}" for _ in range(3000)]
+        texts += [" ".join(words), " ".join(words[: 1500 + 25 * i] + [f"x{i}-{j}" for j in range(rng.choice([0, 700]))])]
+    files = [(f"f{i}", t) for i, t in enumerate(texts)]
+    folder = Path(checkpoint_root(spark).removeprefix("file:"))
+    stored = lambda: sum(p.stat().st_size for p in folder.rglob("part-*"))
+    before = stored()
+    found = spark_rows(similar_pairs(spark.createDataFrame(files, "source string, content string")))
+    assert found == all_pairs(files)
+    assert 20 < len(found) < 60
+    assert stored() - before < sum(map(len, texts))
