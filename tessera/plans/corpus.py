@@ -6,13 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import associations, misspellings, ngrams, similar_files
-from tessera.sources.tables import read_table, spread, table_path
+from tessera.sources.tables import read_table, spread, spread_text, table_path
 
 
 def _lines(spark: SparkSession, root: str) -> DataFrame:
     return spread(ngrams.corpus_lines(read_table(spark, root, "corpus_files").select("path", "content")))
 
 
+def _lines_in_small_parts(spark: SparkSession, root: str) -> DataFrame:
+    """The same lines for jobs that hold a row per n-gram and source in memory."""
+    return ngrams.corpus_lines(spread_text(read_table(spark, root, "corpus_files").select("path", "content"), "content"))
+
+
 def corpus_lines(spark: SparkSession, root: str) -> DataFrame:
     """Every line with its path, base name and 1-based line number."""
     return _lines(spark, root)
@@ -55,7 +60,7 @@ def ngram_index_trigram_min5(spark: SparkSession, root: str) -> DataFrame:
 
 def ngram_index_long(spark: SparkSession, root: str) -> DataFrame:
     """Bigram occurrences per (bigram, source)."""
-    return ngrams.ngram_index_long(_lines(spark, root), 2)
+    return ngrams.ngram_index_long(_lines_in_small_parts(spark, root), 2)
 
 
 def ngram_index_multi_n(spark: SparkSession, root: str) -> DataFrame:
@@ -75,7 +80,7 @@ def ngram_top_k(spark: SparkSession, root: str, k: int = 100) -> DataFrame:
 
 def ngram_document_frequency(spark: SparkSession, root: str) -> DataFrame:
     """Bigrams found in at least two sources."""
-    return ngrams.ngram_document_frequency(_lines(spark, root), 2, 2)
+    return ngrams.ngram_document_frequency(_lines_in_small_parts(spark, root), 2, 2)
 
 
 def ngram_report_lines(spark: SparkSession, root: str) -> DataFrame:

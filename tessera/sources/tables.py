@@ -7,8 +7,12 @@ types fails at the scan instead of producing silently different results.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Bytes of text in one task of a job that keeps every n-gram of its task in memory.
+TEXT_A_TASK = 32 << 20
+
 CORPUS_FILES = T.StructType([
     T.StructField("path", T.StringType()),
     T.StructField("content", T.StringType()),
@@ -80,3 +84,11 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     if df.rdd.getNumPartitions() < target:
         return df.repartition(target)
     return df
+
+
+def spread_text(df: DataFrame, column: str) -> DataFrame:
+    """Like :func:`spread`, with about ``TEXT_A_TASK`` bytes of ``column`` in a task at
+    most. The parts of a scan grow with the table, and what a task keeps in memory for
+    each word of its part grows with them."""
+    size = df.agg(F.sum(F.octet_length(column))).first()[0] or 0
+    return spread(df, max(df.sparkSession.sparkContext.defaultParallelism, -(-size // TEXT_A_TASK)))
